@@ -36,3 +36,8 @@ RETENTION_BUDGET_MB = 400
 
 # Assistant SQL results are capped at this many rows.
 ASSISTANT_ROW_CAP = 100
+
+# Default clock of the batch quality jobs. Checks are only reproducible
+# with a fixed clock, so every job takes ``as_of`` as an argument; this
+# default is the end of the recorded window the lake was built from.
+DEFAULT_AS_OF = "2026-05-05 00:00:00"

@@ -116,12 +116,15 @@ def silver_view(silver: DataFrame) -> DataFrame:
 def kept_trades(trades: DataFrame) -> DataFrame:
     """Valid trades, each (symbol, trade_id) once.
 
-    A replayed trade keeps its earliest receipt. The dedup is an aggregate,
-    so exact repeats combine map-side.
+    A replayed trade keeps its earliest receipt; copies received at the same
+    instant prefer one that carries a quantity, then the larger quantity,
+    then the higher price, so the choice never depends on input order. The
+    dedup is an aggregate, so repeats combine map-side.
     """
     valid = trades.where(F.col("price") > 0)
+    order = F.struct("received_at", F.col("qty").isNull(), (-F.col("qty")), (-F.col("price")))
     first = valid.groupBy("symbol", "trade_id").agg(
-        F.min_by(F.struct("price", "qty", "trade_time", "received_at"), "received_at").alias("t"))
+        F.min_by(F.struct("price", "qty", "trade_time", "received_at"), order).alias("t"))
     return first.select("symbol", "trade_id", "t.price", "t.qty", "t.trade_time", "t.received_at")
 
 
