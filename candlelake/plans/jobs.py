@@ -332,3 +332,92 @@ def backtest_report(spark, folder):
 
 def band_scale_fit(spark, folder):
     return backtest.band_scale_fit(_t(spark, folder, "sample_paths"), positions(spark, folder))
+
+
+# Lake refresh, views and SQL ------------------------------------------------
+
+def lake_refresh(spark, folder):
+    """One full refresh into a fresh lake under the shared folder; rows per stage."""
+    from candlelake.plans import refresh
+    from candlelake.sources import lake
+    configure(spark)
+    return refresh.refresh_report(spark, refresh.refresh(spark, folder, lake.new_lake_root(spark)))
+
+
+def built_lake(spark, folder) -> str:
+    from candlelake.plans import refresh
+    from candlelake.sources import lake
+    configure(spark)
+    root = lake.new_lake_root(spark)
+    refresh.refresh(spark, folder, root)
+    return root
+
+
+def lake_views(spark, folder):
+    """Views over a freshly refreshed lake; one row per view and whether it exists."""
+    from candlelake.sources import lake
+    return lake.register_views(spark, built_lake(spark, folder))
+
+
+# An assistant-style question over the views, with a bound parameter.
+RECENT_RETURNS_SQL = (
+    "SELECT symbol, date, close, daily_return, volatility_7d FROM v_asset_daily_metrics "
+    "WHERE symbol = :symbol ORDER BY date DESC")
+
+
+def lake_sql(spark, folder):
+    """Bound-parameter SQL over the lake's views, capped as an assistant query."""
+    from candlelake.sources import lake
+    lake.register_views(spark, built_lake(spark, folder))
+    return lake.lake_sql(spark, RECENT_RETURNS_SQL, {"symbol": "QVELUSDT"}, assistant=True,
+                         cap=config.ASSISTANT_ROW_CAP)
+
+
+# Streams ---------------------------------------------------------------------
+
+def _stream_root(spark):
+    from candlelake.session import run_dir
+    configure(spark)
+    return run_dir(spark, "stream")
+
+
+def stream_silver(spark, folder):
+    """Silver kept current from the envelope stream; the table after the last batch."""
+    from candlelake.sources import lake
+    from candlelake.streaming import lake_stream
+    root = _stream_root(spark)
+    lake_stream.stream_silver(spark, folder, root, f"{root}/_checkpoints/silver",
+                              file_glob="kline_envelopes.parquet").awaitTermination()
+    return candles.silver_view(lake.read_silver(spark, lake.table_path(root, "market_candles")))
+
+
+def stream_gold(spark, folder):
+    """Daily metrics kept in step with the envelope stream; the daily table after the last batch."""
+    from candlelake import schemas
+    from candlelake.sources import lake
+    from candlelake.streaming import lake_stream
+    root = _stream_root(spark)
+    lake_stream.stream_gold(spark, folder, root, f"{root}/_checkpoints/gold", _t(spark, folder, "positions"),
+                            file_glob="kline_envelopes.parquet").awaitTermination()
+    return spark.read.schema(schemas.DAILY).parquet(lake.table_path(root, "asset_daily_metrics")) \
+        .select(*metrics.DAILY_COLUMNS)
+
+
+def stream_quality(spark, folder):
+    """Quality breaks kept current from the envelope stream; the table after the last batch."""
+    from candlelake.sources import lake
+    from candlelake.streaming import lake_stream
+    root = _stream_root(spark)
+    lake_stream.stream_quality(spark, folder, root, f"{root}/_checkpoints/quality",
+                               _t(spark, folder, "instruments"), config.DEFAULT_AS_OF,
+                               file_glob="kline_envelopes.parquet").awaitTermination()
+    return spark.read.parquet(lake.table_path(root, "data_quality_breaks")).select(*quality.BREAK_COLUMNS)
+
+
+def stream_tick_candles(spark, folder):
+    """One-minute candles maintained from the trade stream; the table after the last batch."""
+    from candlelake.streaming import tick_stream
+    root = _stream_root(spark)
+    tick_stream.stream_tick_candles(spark, folder, root, f"{root}/_checkpoints/ticks",
+                                    file_glob="trades.parquet").awaitTermination()
+    return tick_stream.read_candles(spark, root).select(*candles.CANDLE_COLUMNS)
