@@ -421,3 +421,23 @@ def stream_tick_candles(spark, folder):
     tick_stream.stream_tick_candles(spark, folder, root, f"{root}/_checkpoints/ticks",
                                     file_glob="trades.parquet").awaitTermination()
     return tick_stream.read_candles(spark, root).select(*candles.CANDLE_COLUMNS)
+
+
+# Forecaster runs ---------------------------------------------------------------
+
+def forecast_paths(spark, folder):
+    """Sampled and deterministic future paths from every series' newest context."""
+    from candlelake.plans import forecasting
+    return forecasting.live_paths(build_silver(spark, folder))
+
+
+def price_forecasts(spark, folder):
+    """The predictions table built by running the forecaster over all series."""
+    from candlelake.plans import forecasting
+    return forecasting.price_forecasts(build_silver(spark, folder))
+
+
+def walk_forward(spark, folder):
+    """Backtest accuracy per run and series from forecasts at past anchors."""
+    from candlelake.plans import forecasting
+    return forecasting.walk_forward(build_silver(spark, folder))["metrics"]
