@@ -81,11 +81,13 @@ KLINE_ROW = "array<array<string>>"
 def decode_kline_responses(responses: DataFrame) -> DataFrame:
     """Kline REST responses decoded into raw kline fields: array positions
     0-10 are open time, open, high, low, close, volume, close time, quote
-    volume, trade count, taker buy base volume and taker buy quote volume."""
+    volume, trade count, taker buy base volume and taker buy quote volume.
+    Only successful responses with a JSON array body are decoded; the other
+    columns of the response are kept."""
     ok = responses.where((F.col("endpoint") == "/api/v3/klines") & (F.col("http_status") == 200)
                          & F.json_array_length("body").isNotNull())
-    rows = ok.select("response_id", "symbol", "interval", "requested_at",
-                     F.posexplode(F.from_json("body", KLINE_ROW)).alias("pos", "k"))
+    keep = [c for c in responses.columns if c != "body"]
+    rows = ok.select(*keep, F.posexplode(F.from_json("body", KLINE_ROW)).alias("pos", "k"))
     names = ["open_time", "open", "high", "low", "close", "volume", "close_time", "quote_volume",
              "trade_count", "taker_buy_base_volume", "taker_buy_quote_volume"]
     cols = []
@@ -94,4 +96,4 @@ def decode_kline_responses(responses: DataFrame) -> DataFrame:
         if name in ("open_time", "close_time", "trade_count"):
             v = decimal_text(v).cast("long")
         cols.append(v.alias(name))
-    return rows.select("response_id", "symbol", "interval", "requested_at", F.col("pos").cast("int"), *cols)
+    return rows.select(*keep, F.col("pos").cast("int").alias("pos"), *cols)

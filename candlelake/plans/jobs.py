@@ -441,3 +441,43 @@ def walk_forward(spark, folder):
     """Backtest accuracy per run and series from forecasts at past anchors."""
     from candlelake.plans import forecasting
     return forecasting.walk_forward(build_silver(spark, folder))["metrics"]
+
+
+# Exchange sources ----------------------------------------------------------------
+
+def _recorded_series(spark, folder, endpoint):
+    """Series present among recorded responses (bounded by the number of series)."""
+    from pyspark.sql import functions as F
+    rows = _t(spark, folder, "feed_responses").where(F.col("endpoint") == endpoint) \
+        .select("symbol", "interval").distinct().collect()
+    symbols = sorted({r["symbol"] for r in rows if r["symbol"]})
+    intervals = sorted({r["interval"] for r in rows if r["interval"]})
+    return symbols, intervals
+
+
+def source_klines(spark, folder):
+    """Recent klines for every recorded series, read through the exchange
+    source (replaying recorded responses) and decoded into kline fields."""
+    from candlelake.sources import exchange
+    from candlelake.sources.tables import table_path
+    exchange.register(spark)
+    symbols, intervals = _recorded_series(spark, folder, "/api/v3/klines")
+    raw = (spark.read.format("exchange").option("endpoint", "/api/v3/klines")
+           .option("symbols", ",".join(symbols)).option("intervals", ",".join(intervals))
+           .option("transport", "replay").option("replay", table_path(folder, "feed_responses")).load())
+    return feeds.decode_kline_responses(raw)
+
+
+def source_market_feeds(spark, folder):
+    """24-hour tickers, recent trades and exchange info as raw JSON rows,
+    read through the exchange source (replaying recorded responses)."""
+    from candlelake.sources import exchange
+    from candlelake.sources.tables import table_path
+    exchange.register(spark)
+    out = None
+    for endpoint in ("/api/v3/ticker/24hr", "/api/v3/trades", "/api/v3/exchangeInfo"):
+        symbols, _ = _recorded_series(spark, folder, endpoint)
+        df = (spark.read.format("exchange").option("endpoint", endpoint).option("symbols", ",".join(symbols))
+              .option("transport", "replay").option("replay", table_path(folder, "feed_responses")).load())
+        out = df if out is None else out.unionByName(df)
+    return out
