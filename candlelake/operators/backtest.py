@@ -249,7 +249,9 @@ def band_scale_fit(paths: DataFrame, positions: DataFrame, target: float = 0.8)
             .when(a < m, F.when(below != 0, (m - a) / below))
             .otherwise(F.when(above != 0, (a - m) / above)))
     # ``k`` null means infinite: no finite widening reaches the actual.
-    ks = steps.select("interval", need.alias("k"))
+    # Materialised once: the scores feed the counts, the sketch and the
+    # exact selection, and must not re-run the scoring joins each time.
+    ks = steps.select("interval", need.alias("k")).checkpoint(eager=True)
     totals = ks.groupBy("interval").agg(
         F.count(F.lit(1)).alias("n_steps"),
         F.avg(F.coalesce((F.col("k") <= 1).cast("double"), F.lit(0.0))).alias("coverage_at_1"))
