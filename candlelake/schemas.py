@@ -1,33 +1,31 @@
-"""Declared schemas of the stored lake tables.
+"""Declared schemas (DDL strings) of the stored lake tables.
 
 Stored tables are always read with their schema: hive partition folders
 such as ``interval=1d`` would otherwise be inferred as numbers.
 """
 
-from pyspark.sql.types import StructType
-
-SILVER = StructType.fromDDL(
+SILVER = (
     "symbol string, base_asset string, quote_asset string, interval string, open_time_utc timestamp, "
     "close_time_utc timestamp, open double, high double, low double, close double, volume double, "
     "quote_volume double, trade_count bigint, ingestion_time_utc timestamp, landed_path string, pos int, "
     "month string")
 
-DAILY = StructType.fromDDL(
+DAILY = (
     "symbol string, date date, open double, high double, low double, close double, volume double, "
     "quote_volume double, trade_count bigint, daily_return double, high_low_range double, "
     "dollar_volume double, volatility_7d double, volatility_30d double, sma_7 double, sma_30 double, "
     "drawdown double, vwap_approx double, liquidity_proxy double")
 
-INTRADAY = StructType.fromDDL(
+INTRADAY = (
     "symbol string, open_time_utc timestamp, open double, high double, low double, close double, "
     "volume double, intraday_range_pct double, intraday_return_pct double, dollar_volume double, "
     "interval string, month string")
 
-TRADE_LEDGER = StructType.fromDDL(
+TRADE_LEDGER = (
     "symbol string, trade_id bigint, price double, qty double, trade_time timestamp, received_at timestamp, "
     "trade_date date")
 
-MINUTE_CANDLES = StructType.fromDDL(
+MINUTE_CANDLES = (
     "symbol string, interval string, open_time_utc timestamp, close_time_utc timestamp, open double, "
     "high double, low double, close double, volume double, quote_volume double, trade_count bigint, "
     "trade_date date")
