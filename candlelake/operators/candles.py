@@ -14,6 +14,9 @@ KLINE_FIELDS = (
     "quote_volume", "trade_count", "taker_buy_base_volume", "taker_buy_quote_volume",
 )
 
+# The kline fields a candle is built from (the taker volumes are not kept).
+SILVER_KLINE_FIELDS = KLINE_FIELDS[:9]
+
 PRICE_COLUMNS = ("open", "high", "low", "close")
 OHLCV_COLUMNS = PRICE_COLUMNS + ("volume",)
 
@@ -32,33 +35,43 @@ CANDLE_COLUMNS = (
 )
 
 
-def bronze_scan(envelopes: DataFrame) -> DataFrame:
+def bronze_scan(envelopes: DataFrame, fields: tuple[str, ...] = KLINE_FIELDS) -> DataFrame:
     """One row per delivered kline, with the envelope's provenance.
 
     Symbol and interval come from the landing folders, which are always
     present; null or empty ``data`` yields no rows. Kline text is untouched.
+    Only the kline ``fields`` asked for are read: each is taken from the
+    array as its own column, so the scan prunes the rest of the element.
     """
-    flat = envelopes.select(
+    # Project the one metadata field first so the scan prunes the rest of the struct.
+    slim = envelopes.select(
+        "fetch_id", "landed_path",
+        F.col("metadata.ingestion_time_utc").alias("ingestion_time_utc"),
+        F.arrays_zip(*[F.col("data")[f].alias(f) for f in fields]).alias("klines"),
+    )
+    flat = slim.select(
         "fetch_id", "landed_path",
         path_folder_value("landed_path", "symbol").alias("symbol"),
         path_folder_value("landed_path", "interval").alias("interval"),
-        F.col("metadata.ingestion_time_utc").alias("ingestion_time_utc"),
-        F.posexplode("data").alias("pos", "k"),
+        "ingestion_time_utc",
+        F.posexplode("klines").alias("pos", "k"),
     )
     return flat.select(
         "fetch_id", "landed_path", "symbol", "interval", "ingestion_time_utc",
         F.col("pos").cast("int").alias("pos"),
-        *[F.col(f"k.{f}").alias(f) for f in KLINE_FIELDS],
+        *[F.col("k")[f].alias(f) for f in fields],
     )
 
 
 def silver_rejects(envelopes: DataFrame) -> DataFrame:
     """Bronze input that cannot become a candle: klines without an open time,
     and envelopes without a data array."""
-    klines = bronze_scan(envelopes).where(F.col("open_time").isNull()).select(
+    klines = bronze_scan(envelopes, ("open_time",)).where(F.col("open_time").isNull()).select(
         "fetch_id", "landed_path", "symbol", "interval", "pos",
         F.lit("missing_open_time").alias("reason"))
-    no_data = envelopes.where(F.col("data").isNull()).select(
+    # The open-time array is null exactly when the data array is; testing it
+    # reads one leaf column instead of every kline field.
+    no_data = envelopes.where(F.col("data")["open_time"].isNull()).select(
         "fetch_id", "landed_path",
         path_folder_value("landed_path", "symbol").alias("symbol"),
         path_folder_value("landed_path", "interval").alias("interval"),
@@ -105,7 +118,7 @@ def latest_candles(candles: DataFrame) -> DataFrame:
 
 def build_silver(envelopes: DataFrame) -> DataFrame:
     """The deduplicated silver candle table, with lineage columns."""
-    return latest_candles(conform_klines(bronze_scan(envelopes)))
+    return latest_candles(conform_klines(bronze_scan(envelopes, SILVER_KLINE_FIELDS)))
 
 
 def silver_view(silver: DataFrame) -> DataFrame:

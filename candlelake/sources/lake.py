@@ -1,7 +1,7 @@
 """The lake's storage layout, sinks and SQL views.
 
-Silver is Parquet partitioned by interval and event month, sorted by symbol
-and time within files; a write replaces only the partitions it touches.
+Silver is Parquet partitioned by interval and event month, range-split
+across writer tasks and sorted by symbol and time within files; a write replaces only the partitions it touches.
 Gold tables are Parquet folders replaced as a whole. Staged writes go
 through the cluster's shared checkpoint folder, never a machine-local one.
 """
@@ -54,7 +54,11 @@ def write_silver(candles: DataFrame, path: str) -> int:
     staged = with_month(candles).checkpoint(eager=True)
     if staged.isEmpty():
         return 0
-    (staged.repartition(*SILVER_PARTITIONS).sortWithinPartitions("symbol", "open_time_utc")
+    # Range partitioning on (partition, symbol, time) balances writer tasks
+    # even when one month or one symbol holds most rows; each task writes a
+    # sorted run into the few partition folders its range spans.
+    order = (*SILVER_PARTITIONS, "symbol", "open_time_utc")
+    (staged.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SILVER_PARTITIONS).parquet(path))
     return staged.count()

@@ -49,7 +49,7 @@ def merge_silver(spark: SparkSession, envelopes: DataFrame, silver_path: str) ->
     merged and replaced. Returns the touched partitions and symbols (both
     bounded by the batch's series and months, not its rows).
     """
-    new = lake.with_month(candles.conform_klines(candles.bronze_scan(envelopes))).cache()
+    new = lake.with_month(candles.conform_klines(candles.bronze_scan(envelopes, candles.SILVER_KLINE_FIELDS))).cache()
     keys = [(r["interval"], r["month"]) for r in new.select("interval", "month").distinct().collect()]
     symbols = [r["symbol"] for r in new.select("symbol").distinct().collect()]
     if not keys:
