@@ -1,16 +1,6 @@
--- Hourly candles from trades: valid prices, each (symbol, trade_id) once
--- (earliest receipt; among copies received together, one with a quantity,
--- then the larger quantity, then the higher price), UTC-aligned hours.
-WITH valid AS (
-    SELECT * FROM trades WHERE price > 0
-),
-kept AS (
-    SELECT symbol, trade_id, price, qty, trade_time
-    FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_id ORDER BY received_at, qty IS NULL, qty DESC, price DESC) AS rn FROM valid)
-    WHERE rn = 1
-),
-bucketed AS (
-    SELECT *, time_bucket(INTERVAL 1 HOUR, trade_time::TIMESTAMP) AS open_time_utc FROM kept
+-- Hourly candles from kept trades (relation kept_trades), UTC-aligned hours.
+WITH bucketed AS (
+    SELECT *, time_bucket(INTERVAL 1 HOUR, trade_time::TIMESTAMP) AS open_time_utc FROM kept_trades
 )
 SELECT symbol, '1h' AS "interval", open_time_utc,
        open_time_utc + INTERVAL 1 HOUR - INTERVAL 1 MILLISECOND AS close_time_utc,

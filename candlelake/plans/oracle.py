@@ -17,6 +17,14 @@ def daily_metrics_sql() -> str:
     return compose(load("operators", "daily_metrics"), silver_candles=silver_candles_sql())
 
 
+def kept_trades_sql() -> str:
+    return load("operators", "kept_trades")
+
+
+def trade_candles_sql() -> str:
+    return compose(load("operators", "trade_candles"), kept_trades=kept_trades_sql())
+
+
 def _on_daily(name: str, module: str = "plans") -> str:
     return compose(load(module, name), silver_candles=silver_candles_sql(),
                    daily_metrics=load("operators", "daily_metrics"))
@@ -36,7 +44,15 @@ def reference_queries() -> dict[str, str]:
         "price_summary": _on_daily("price_summary"),
         "volume_summary": _on_daily("volume_summary"),
         "max_drawdown": _on_daily("max_drawdown"),
-        "ohlc_resample": load("operators", "trade_candles"),
+        "ohlc_resample": trade_candles_sql(),
+        "tick_daily_metrics": compose(load("operators", "daily_metrics"), silver_candles=trade_candles_sql()),
+        "top_traded_symbols": compose(load("operators", "top_traded_symbols"), kept_trades=kept_trades_sql()),
+        "candle_direction": _on_silver("candle_direction"),
+        "calendar_features": _on_silver("calendar_features"),
+        "price_ticker": _on_silver("price_ticker"),
+        "recent_candles": _on_silver("recent_candles", "plans"),
+        "recent_daily_metrics": _on_daily("recent_daily_metrics"),
+        "portfolio_exposures": _on_daily("portfolio_exposures", "operators"),
         "events_hourly_candles": load("operators", "event_candles"),
         "storage_usage": load("operators", "storage_usage"),
         "forecast_median": load("operators", "forecast_median"),

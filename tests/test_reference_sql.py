@@ -20,6 +20,14 @@ KEYS = {
     "storage_usage": ["layer", "dataset"],
     "forecast_median": ["run_id", "symbol", "interval", "anchor_time", "step"],
     "question_routing": ["question_id"],
+    "tick_daily_metrics": ["symbol", "date"],
+    "top_traded_symbols": ["date", "rank"],
+    "candle_direction": ["symbol", "interval", "open_time_utc"],
+    "calendar_features": ["symbol", "interval", "open_time_utc"],
+    "price_ticker": ["symbol"],
+    "recent_candles": ["open_time_utc"],
+    "recent_daily_metrics": ["date"],
+    "portfolio_exposures": ["position_id"],
 }
 
 
