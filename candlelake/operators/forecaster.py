@@ -123,8 +123,13 @@ def forecast_paths(contexts: DataFrame, forecaster=None) -> DataFrame:
         "symbol string, interval string, mode string, lookback int, temperature double, anchor_micros bigint, "
         "sample int, step int, forecast_micros bigint, pred_open double, pred_high double, pred_low double, "
         "pred_close double, pred_volume double")
-    raw = prepared.select("symbol", "interval", "mode", "lookback", "temperature", "samples", "horizon",
-                          *BAR_FIELDS, "last_micros", "step_micros").mapInPandas(run, raw_schema)
+    # Contexts are few bytes but heavy compute: adaptive execution would pack
+    # them into a handful of tasks by size, so they are spread explicitly over
+    # every core by the context key before inference.
+    cores = contexts.sparkSession.sparkContext.defaultParallelism
+    spread = prepared.repartition(cores, "symbol", "interval", "mode", "lookback", "last_micros")
+    raw = spread.select("symbol", "interval", "mode", "lookback", "temperature", "samples", "horizon",
+                        *BAR_FIELDS, "last_micros", "step_micros").mapInPandas(run, raw_schema)
     return raw.select(
         "symbol", "interval", "mode", "lookback", "temperature",
         F.timestamp_micros("anchor_micros").alias("anchor_time"), "sample", "step",

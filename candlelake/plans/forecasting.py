@@ -73,7 +73,9 @@ def backtest_paths(candles: DataFrame, lookback: int = config.BACKTEST_LOOKBACK,
 def walk_forward(candles: DataFrame, **kwargs) -> dict[str, DataFrame]:
     """Backtest forecasts, per-series metrics and the accuracy-by-step curve
     from one forecast pass."""
-    pos = series_positions(candles.where(F.col("interval").isin(*config.BACKTEST_INTERVALS)))
+    # Positions feed anchors, contexts, actuals and scores; they are built once.
+    pos = series_positions(candles.where(F.col("interval").isin(*config.BACKTEST_INTERVALS))) \
+        .checkpoint(eager=True)
     paths = backtest_paths(candles, positions=pos, **kwargs)
     steps = backtest.scored_steps(paths, pos)
     per_anchor = backtest.anchor_metrics(paths, pos, steps=steps)

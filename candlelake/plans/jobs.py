@@ -133,7 +133,11 @@ def approx_daily_unique_trades(spark, folder):
 # Quality -----------------------------------------------------------------
 
 def breaks(spark, folder, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    return quality.quality_suite(build_silver(spark, folder), _t(spark, folder, "instruments"), as_of)
+    """The suite reads silver five times (row checks, key counts, staleness,
+    day moves, listed symbols); silver is built once and checkpointed to the
+    shared folder so the bronze scan and deduplication shuffle run once."""
+    silver_df = build_silver(spark, folder).checkpoint(eager=True)
+    return quality.quality_suite(silver_df, _t(spark, folder, "instruments"), as_of)
 
 
 def dq_suite(spark, folder):
