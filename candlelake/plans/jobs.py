@@ -284,7 +284,10 @@ def context_zscore(spark, folder):
 # Backtests ---------------------------------------------------------------
 
 def positions(spark, folder) -> DataFrame:
-    return series_positions(build_silver(spark, folder))
+    """Silver bars numbered per series. Scoring reads them in several joins
+    (actuals, anchor closes, history), so they are built once and
+    checkpointed to the shared folder."""
+    return series_positions(build_silver(spark, folder)).checkpoint(eager=True)
 
 
 def select_anchors(spark, folder):
