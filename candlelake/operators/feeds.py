@@ -97,3 +97,39 @@ def decode_kline_responses(responses: DataFrame) -> DataFrame:
             v = decimal_text(v).cast("long")
         cols.append(v.alias(name))
     return rows.select(*keep, F.col("pos").cast("int").alias("pos"), *cols)
+
+
+KLINE_PATH_PREFIX = "bronze/exchange/klines"
+
+
+def land_kline_envelopes(responses: DataFrame) -> DataFrame:
+    """Successful kline responses as bronze envelopes in the landed layout:
+    one envelope per response, with provenance metadata and the klines as
+    an array of text fields, under ``symbol=/interval=/date=`` folders of
+    the request's UTC date. The result reads back through the same bronze
+    scan as landed envelopes."""
+    ok = responses.where((F.col("endpoint") == "/api/v3/klines") & (F.col("http_status") == 200)
+                         & F.json_array_length("body").isNotNull()
+                         & F.col("symbol").isNotNull() & F.col("interval").isNotNull())
+    names = ["open_time", "open", "high", "low", "close", "volume", "close_time", "quote_volume",
+             "trade_count", "taker_buy_base_volume", "taker_buy_quote_volume"]
+
+    def kline(k):
+        fields = []
+        for i, name in enumerate(names):
+            v = F.get(k, i)
+            if name in ("open_time", "close_time", "trade_count"):
+                v = decimal_text(v).cast("long")
+            fields.append(v.alias(name))
+        return F.struct(*fields)
+
+    data = F.transform(F.from_json("body", KLINE_ROW), kline)
+    folder = F.concat(F.lit(f"{KLINE_PATH_PREFIX}/symbol="), F.col("symbol"), F.lit("/interval="),
+                      F.col("interval"), F.lit("/date="), F.date_format("requested_at", "yyyy-MM-dd"))
+    return ok.select(
+        F.col("response_id").alias("fetch_id"),
+        F.concat(folder, F.lit("/part-"), F.col("response_id").cast("string"), F.lit(".json")).alias("landed_path"),
+        F.struct(F.lit("exchange").alias("source"), F.col("endpoint"), F.col("symbol"), F.col("interval"),
+                 F.col("requested_at").alias("ingestion_time_utc"), F.col("request_params"),
+                 F.json_array_length("body").cast("long").alias("response_count")).alias("metadata"),
+        data.alias("data"))

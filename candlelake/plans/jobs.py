@@ -9,6 +9,7 @@ the product serves with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlelake import config
 from candlelake.operators import backtest, candles, feeds, forecast, metrics, portfolio, quality, storage, trading
@@ -49,8 +50,41 @@ def daily(spark, folder) -> DataFrame:
     return metrics.daily_metrics(build_silver(spark, folder))
 
 
+def candle_normalize(spark, folder):
+    """Every delivered kline typed as a candle (UTC times, numbers from
+    decimal text, base and quote asset), before deduplication, with the
+    landing path and array position it came from."""
+    envelopes = _t(spark, folder, "kline_envelopes")
+    return candles.conform_klines(candles.bronze_scan(envelopes, candles.SILVER_KLINE_FIELDS))
+
+
+def kline_decode(spark, folder):
+    """Recorded kline REST responses decoded into one row per kline."""
+    return feeds.decode_kline_responses(_t(spark, folder, "feed_responses"))
+
+
+def land_kline_envelopes(spark, folder):
+    """Recorded kline REST responses landed as bronze envelopes."""
+    return feeds.land_kline_envelopes(_t(spark, folder, "feed_responses"))
+
+
+def snapshot_quarantine(spark, folder):
+    """Ticker and trades responses that cannot be landed, with the reason."""
+    return feeds.snapshot_quarantine(_t(spark, folder, "feed_responses"))
+
+
 # Gold --------------------------------------------------------------------
 
+def daily_ohlcv(spark, folder):
+    """Per symbol and UTC date: first open, high, low, last close and summed
+    volumes of the hourly silver candles, before the windowed metrics."""
+    return metrics.daily_ohlcv(build_silver(spark, folder), "1h")
+
+
+def latest_snapshot(spark, folder):
+    """Daily metrics rows on the table-wide latest date (a lagging symbol drops out)."""
+    return portfolio.on_latest_date(daily(spark, folder))
+
 def daily_metrics(spark, folder):
     """Daily per-symbol metrics from hourly silver candles."""
     return daily(spark, folder)
@@ -136,10 +170,64 @@ def breaks(spark, folder, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """The suite reads silver five times (row checks, key counts, staleness,
     day moves, listed symbols); silver is built once and checkpointed to the
     shared folder so the bronze scan and deduplication shuffle run once."""
-    silver_df = build_silver(spark, folder).checkpoint(eager=True)
+    silver_df = _silver_once(spark, folder)
     return quality.quality_suite(silver_df, _t(spark, folder, "instruments"), as_of)
 
 
+def _silver_once(spark, folder) -> DataFrame:
+    return build_silver(spark, folder).checkpoint(eager=True)
+
+
+def _row_check(spark, folder, check):
+    as_of = config.DEFAULT_AS_OF
+    return quality.row_breaks(build_silver(spark, folder), as_of).where(F.col("check_name") == check)
+
+
+def dq_null_ohlcv(spark, folder):
+    """One break per null open, high, low, close or volume cell of silver."""
+    return _row_check(spark, folder, "null_ohlcv")
+
+
+def dq_negative_price(spark, folder):
+    """One break per negative price cell of silver (zero passes)."""
+    return _row_check(spark, folder, "negative_price")
+
+
+def dq_negative_volume(spark, folder):
+    return _row_check(spark, folder, "negative_volume")
+
+
+def dq_high_low(spark, folder):
+    return _row_check(spark, folder, "high_less_than_low")
+
+
+def dq_open_close_range(spark, folder):
+    return _row_check(spark, folder, "open_close_outside_range")
+
+
+def dq_duplicates(spark, folder):
+    """Candle keys delivered more than once in bronze, with the count.
+    (Silver is deduplicated, so over silver this check only guards the
+    build; over the normalised klines it measures replayed deliveries.)"""
+    return quality.duplicate_breaks(candle_normalize(spark, folder), config.DEFAULT_AS_OF)
+
+
+def dq_stale(spark, folder):
+    """Symbols whose newest candle over all intervals is older than the threshold."""
+    return quality.stale_breaks(build_silver(spark, folder), config.DEFAULT_AS_OF)
+
+
+def dq_return_outlier(spark, folder):
+    """Symbol-days whose last close moved more than the threshold from the first."""
+    return quality.outlier_breaks(build_silver(spark, folder), config.DEFAULT_AS_OF)
+
+
+def dq_missing_symbols(spark, folder):
+    """Listed trading symbols with no candle at all."""
+    return quality.missing_reference_breaks(build_silver(spark, folder), _t(spark, folder, "instruments"),
+                                            config.DEFAULT_AS_OF)
+
+
 def dq_suite(spark, folder):
     """Every data-quality check over silver candles."""
     return breaks(spark, folder)
