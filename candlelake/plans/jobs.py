@@ -50,6 +50,15 @@ def daily(spark, folder) -> DataFrame:
     return metrics.daily_metrics(build_silver(spark, folder))
 
 
+def daily_table(spark, folder) -> DataFrame:
+    """Daily metrics materialised once in the shared checkpoint folder, as
+    the lake stores them. Jobs that read daily rows twice (the latest date
+    as a scalar, then the rows on it; prices and their NAV totals) would
+    otherwise rebuild silver and its deduplication shuffle for each read.
+    The table has one row per symbol and day."""
+    return daily(spark, folder).checkpoint(eager=True)
+
+
 def candle_normalize(spark, folder):
     """Every delivered kline typed as a candle (UTC times, numbers from
     decimal text, base and quote asset), before deduplication, with the
@@ -83,7 +92,7 @@ def daily_ohlcv(spark, folder):
 
 def latest_snapshot(spark, folder):
     """Daily metrics rows on the table-wide latest date (a lagging symbol drops out)."""
-    return portfolio.on_latest_date(daily(spark, folder))
+    return portfolio.on_latest_date(daily_table(spark, folder))
 
 def daily_metrics(spark, folder):
     """Daily per-symbol metrics from hourly silver candles."""
@@ -107,7 +116,7 @@ def price_ticker(spark, folder):
 
 
 def exposures(spark, folder) -> DataFrame:
-    return portfolio.portfolio_exposures(_t(spark, folder, "positions"), daily(spark, folder))
+    return portfolio.portfolio_exposures(_t(spark, folder, "positions"), daily_table(spark, folder))
 
 
 def portfolio_exposures(spark, folder):
@@ -281,27 +290,27 @@ def recent_daily_metrics(spark, folder):
 
 
 def top_volatility(spark, folder):
-    return reports.top_volatility(daily(spark, folder))
+    return reports.top_volatility(daily_table(spark, folder))
 
 
 def top_movers(spark, folder):
-    return reports.top_movers(daily(spark, folder))
+    return reports.top_movers(daily_table(spark, folder))
 
 
 def price_summary(spark, folder):
-    return reports.price_summary(daily(spark, folder))
+    return reports.price_summary(daily_table(spark, folder))
 
 
 def recent_averages(spark, folder):
-    return reports.recent_averages(daily(spark, folder))
+    return reports.recent_averages(daily_table(spark, folder))
 
 
 def max_drawdown(spark, folder):
-    return reports.max_drawdown(daily(spark, folder))
+    return reports.max_drawdown(daily_table(spark, folder))
 
 
 def volume_summary(spark, folder):
-    return reports.volume_summary(daily(spark, folder))
+    return reports.volume_summary(daily_table(spark, folder))
 
 
 def nav_breakdown(spark, folder):
