@@ -77,6 +77,37 @@ def land_kline_envelopes(spark, folder):
     return feeds.land_kline_envelopes(_t(spark, folder, "feed_responses"))
 
 
+def bronze_roundtrip(spark, folder):
+    """Recorded kline responses landed as JSON envelopes in a fresh bronze
+    folder under the shared folder, read back and flattened: one row per
+    kline with the file it was landed in."""
+    from candlelake.sources import lake
+    configure(spark)
+    root = f"{lake.new_lake_root(spark)}/bronze/exchange/klines"
+    lake.write_bronze_klines(feeds.land_kline_envelopes(_t(spark, folder, "feed_responses")), root)
+    return candles.bronze_scan(lake.read_bronze_klines(spark, root))
+
+
+def silver_roundtrip(spark, folder):
+    """Silver written to a fresh lake (partitioned by interval and month)
+    and scanned back with its declared schema."""
+    from candlelake.sources import lake
+    configure(spark)
+    path = lake.table_path(lake.new_lake_root(spark), "market_candles")
+    lake.write_silver(silver(spark, folder), path)
+    return candles.silver_view(lake.read_silver(spark, path))
+
+
+def gold_roundtrip(spark, folder):
+    """Daily metrics written as a gold table in a fresh lake and read back."""
+    from candlelake import schemas
+    from candlelake.sources import lake
+    configure(spark)
+    path = lake.table_path(lake.new_lake_root(spark), "asset_daily_metrics")
+    lake.write_gold(daily(spark, folder), path)
+    return lake.read_or_default(spark, path, schema=schemas.DAILY)
+
+
 def snapshot_quarantine(spark, folder):
     """Ticker and trades responses that cannot be landed, with the reason."""
     return feeds.snapshot_quarantine(_t(spark, folder, "feed_responses"))

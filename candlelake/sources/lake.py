@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from candlelake import schemas
+from candlelake.functions.columns import path_folder_value
 from candlelake.session import run_dir
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,38 @@ def write_silver(candles: DataFrame, path: str) -> int:
     return staged.count()
 
 
+# Bronze kline envelopes as landed JSON: provenance metadata and the kline
+# array, in symbol=/interval=/date= folders (the folders are read back as
+# string partition columns).
+BRONZE_KLINES = (
+    "fetch_id bigint, metadata struct<source: string, endpoint: string, symbol: string, interval: string, "
+    "ingestion_time_utc: timestamp, request_params: string, response_count: bigint>, "
+    "data array<struct<open_time: bigint, open: string, high: string, low: string, close: string, "
+    "volume: string, close_time: bigint, quote_volume: string, trade_count: bigint, "
+    "taker_buy_base_volume: string, taker_buy_quote_volume: string>>, "
+    "symbol string, interval string, date string")
+
+
+def write_bronze_klines(envelopes: DataFrame, bronze_root: str) -> None:
+    """Append envelopes as JSON lines under symbol/interval/ingestion-date
+    folders. Appends never rewrite earlier fetches; the silver build picks
+    the winner among copies."""
+    out = envelopes.select(
+        "fetch_id", "metadata", "data",
+        path_folder_value("landed_path", "symbol").alias("symbol"),
+        path_folder_value("landed_path", "interval").alias("interval"),
+        F.date_format("metadata.ingestion_time_utc", "yyyy-MM-dd").alias("date"))
+    out.write.mode("append").partitionBy("symbol", "interval", "date").json(bronze_root)
+
+
+def read_bronze_klines(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Landed envelopes with the file each came from as ``landed_path``;
+    filters on symbol, interval or date prune folders."""
+    df = spark.read.schema(BRONZE_KLINES).json(bronze_root)
+    return df.select("fetch_id", F.col("_metadata.file_path").alias("landed_path"), "metadata", "data",
+                     "symbol", "interval", "date")
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame | None:
     """Stored silver (with lineage columns), or None when nothing is stored."""
     return read_or_default(spark, path, schema=schemas.SILVER, drop=("month",))

@@ -58,3 +58,17 @@ def test_landed_kline_envelopes_read_back_as_decoded_klines(spark, odd):
     assert silver.count() == back.where(F.col("open_time").isNotNull()) \
         .select("symbol", "interval", "open_time").distinct().count()
     assert metrics.daily_metrics(candles.silver_view(silver)).count() >= 0
+
+
+def test_bronze_json_round_trip_keeps_every_kline(spark, odd, scratch_dir):
+    from candlelake.sources import lake
+    landed = feeds.land_kline_envelopes(read_table(spark, odd, "feed_responses"))
+    root = f"{scratch_dir}/bronze/exchange/klines"
+    lake.write_bronze_klines(landed, root)
+    back = lake.read_bronze_klines(spark, root)
+    cols = ["fetch_id", "symbol", "interval", "pos", *candles.KLINE_FIELDS]
+    assert_frames_match(candles.bronze_scan(back).select(*cols),
+                        candles.bronze_scan(landed).select(*cols).toPandas(), ["fetch_id", "pos"])
+    # Folder filters prune: one symbol's folder holds only that symbol's envelopes.
+    one = landed.select(F.col("metadata.symbol").alias("s")).first().s
+    assert back.where(F.col("symbol") == one).select("metadata.symbol").distinct().collect()[0][0] == one
