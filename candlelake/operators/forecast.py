@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlelake import config
 from candlelake.functions.columns import band_scale, forecast_horizon, interval_seconds, nan_to_null
-from candlelake.operators.series import SERIES, series_positions
+from candlelake.operators.series import SERIES
 
 PRED_COLUMNS = ("pred_open", "pred_high", "pred_low", "pred_close", "pred_volume")
 PATH_KEY = ("run_id", "symbol", "interval", "anchor_time", "step")
@@ -135,12 +135,19 @@ def forecast_grid(candles: DataFrame) -> DataFrame:
 
 def lookback_context(candles: DataFrame, lookback: int = config.BACKTEST_LOOKBACK) -> DataFrame:
     """Each series' newest ``lookback`` candles (all if fewer), numbered
-    from 0 at the oldest; series with fewer than two candles are skipped."""
-    pos = series_positions(candles).where(F.col("n") >= 2)
-    start = F.greatest(F.col("n") - F.lit(lookback), F.lit(0))
-    ctx = pos.where(F.col("pos") >= start)
-    return ctx.select(*SERIES, (F.col("pos") - start).cast("int").alias("pos"), "open_time_utc",
-                      "open", "high", "low", "close", "volume")
+    from 0 at the oldest; series with fewer than two candles are skipped.
+
+    The newest candles are picked with ``row_number() <= lookback``, which
+    Spark plans as a per-task group limit before the shuffle: only about
+    ``lookback`` rows per series and task cross the network, however long
+    the series is. The context length is then counted over those rows.
+    """
+    newest = Window.partitionBy(*SERIES).orderBy(F.col("open_time_utc").desc())
+    kept = candles.select(*SERIES, "open_time_utc", "open", "high", "low", "close", "volume") \
+        .withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= lookback)
+    sized = kept.withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy(*SERIES))).where(F.col("_len") >= 2)
+    return sized.select(*SERIES, (F.col("_len") - F.col("_rn")).cast("int").alias("pos"), "open_time_utc",
+                        "open", "high", "low", "close", "volume")
 
 
 def amount_feature(context: DataFrame) -> DataFrame:

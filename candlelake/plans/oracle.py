@@ -50,6 +50,7 @@ def reference_queries() -> dict[str, str]:
         "candle_direction": _on_silver("candle_direction"),
         "calendar_features": _on_silver("calendar_features"),
         "price_ticker": _on_silver("price_ticker"),
+        "lookback_context": _on_silver("lookback_context"),
         "recent_candles": _on_silver("recent_candles", "plans"),
         "recent_daily_metrics": _on_daily("recent_daily_metrics"),
         "portfolio_exposures": _on_daily("portfolio_exposures", "operators"),

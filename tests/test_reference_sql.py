@@ -25,6 +25,7 @@ KEYS = {
     "candle_direction": ["symbol", "interval", "open_time_utc"],
     "calendar_features": ["symbol", "interval", "open_time_utc"],
     "price_ticker": ["symbol"],
+    "lookback_context": ["symbol", "interval", "pos"],
     "recent_candles": ["open_time_utc"],
     "recent_daily_metrics": ["date"],
     "portfolio_exposures": ["position_id"],
