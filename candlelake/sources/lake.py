@@ -32,6 +32,7 @@ TABLES = {
     "asset_backtest_metrics": ("gold/asset_backtest_metrics", "v_asset_backtest_metrics"),
     "asset_backtest_horizon": ("gold/asset_backtest_horizon", "v_asset_backtest_horizon"),
     "silver_rejects": ("quarantine/silver_rejects", None),
+    "symbol_newest": ("quality/symbol_newest", None),
 }
 
 SILVER_PARTITIONS = ("interval", "month")

@@ -47,14 +47,17 @@ def merge_silver(spark: SparkSession, envelopes: DataFrame, silver_path: str) ->
 
     Only the (interval, month) partitions holding new candles are read,
     merged and replaced. Returns the touched partitions and symbols (both
-    bounded by the batch's series and months, not its rows).
+    bounded by the batch's series and months, not its rows), and each
+    touched symbol's newest open time in the batch.
     """
     new = lake.with_month(candles.conform_klines(candles.bronze_scan(envelopes, candles.SILVER_KLINE_FIELDS))).cache()
     keys = [(r["interval"], r["month"]) for r in new.select("interval", "month").distinct().collect()]
-    symbols = [r["symbol"] for r in new.select("symbol").distinct().collect()]
+    newest = [(r["symbol"], r["newest"]) for r in
+              new.groupBy("symbol").agg(F.max("open_time_utc").alias("newest")).collect()]
+    symbols = [s for s, _ in newest]
     if not keys:
         new.unpersist()
-        return {"partitions": [], "symbols": []}
+        return {"partitions": [], "symbols": [], "newest": []}
     stored = lake.read_or_default(spark, silver_path, schema=schemas.SILVER)
     incoming = new.drop("month")
     if stored is not None:
@@ -62,7 +65,7 @@ def merge_silver(spark: SparkSession, envelopes: DataFrame, silver_path: str) ->
         incoming = existing.unionByName(incoming)
     lake.write_silver(candles.latest_candles(incoming), silver_path)
     new.unpersist()
-    return {"partitions": keys, "symbols": symbols}
+    return {"partitions": keys, "symbols": symbols, "newest": newest}
 
 
 def refresh_gold(spark: SparkSession, lake_root: str, touched: dict, positions: DataFrame) -> None:
@@ -86,11 +89,62 @@ def refresh_gold(spark: SparkSession, lake_root: str, touched: dict, positions:
                     lake.table_path(lake_root, "portfolio_exposures"))
 
 
-def refresh_quality(spark: SparkSession, lake_root: str, instruments: DataFrame, as_of) -> None:
-    """Replace the breaks table with the checks over current silver."""
+NEWEST_SCHEMA = "symbol string, open_time_utc timestamp"
+
+
+def refresh_quality(spark: SparkSession, lake_root: str, instruments: DataFrame, as_of,
+                    touched: dict | None = None) -> None:
+    """Bring the breaks table up to date after a silver merge.
+
+    Only what the merge can change is recomputed: row and duplicate checks
+    for the touched (interval, month) partitions, day-move checks for the
+    touched months (a day's candles of every interval share its month), and
+    the staleness and missing-symbol checks from a small table of each
+    symbol's newest open time, maintained by taking maxima (silver only
+    gains or replaces candles, so a newest time never decreases). Breaks of
+    untouched slices are kept as stored. Without ``touched``, or when the
+    breaks or newest-time tables are not there yet, everything is computed
+    over the whole of silver.
+    """
     silver_df = lake.read_or_default(spark, lake.table_path(lake_root, "market_candles"), schema=schemas.SILVER)
-    lake.write_gold(quality.quality_suite(candles.silver_view(silver_df.drop("month")), instruments, as_of),
-                    lake.table_path(lake_root, "data_quality_breaks"), keep_on_empty=False)
+    breaks_path = lake.table_path(lake_root, "data_quality_breaks")
+    newest_path = lake.table_path(lake_root, "symbol_newest")
+    if silver_df is None:
+        return
+    stored = lake.read_or_default(spark, breaks_path)
+    newest_old = lake.read_or_default(spark, newest_path, schema=NEWEST_SCHEMA)
+    if touched is None or stored is None or newest_old is None:
+        view = candles.silver_view(silver_df.drop("month"))
+        lake.write_gold(view.groupBy("symbol").agg(F.max("open_time_utc").alias("open_time_utc")), newest_path,
+                        keep_on_empty=False)
+        lake.write_gold(quality.quality_suite(view, instruments, as_of), breaks_path, keep_on_empty=False)
+        return
+    if not touched["partitions"]:
+        return
+    batch_newest = spark.createDataFrame(touched["newest"], NEWEST_SCHEMA)
+    newest = newest_old.unionByName(batch_newest).groupBy("symbol").agg(
+        F.max("open_time_utc").alias("open_time_utc"))
+    lake.write_gold(newest, newest_path, keep_on_empty=False)
+    newest = spark.read.schema(NEWEST_SCHEMA).parquet(newest_path)
+
+    months = sorted({m for _, m in touched["partitions"]})
+    parts = silver_df.where(_partition_filter(touched["partitions"])).drop("month")
+    days = silver_df.where(F.col("month").isin(months)).drop("month")
+    fresh = (quality.row_breaks(parts, as_of)
+             .unionByName(quality.duplicate_breaks(parts, as_of))
+             .unionByName(quality.outlier_breaks(days, as_of))
+             .unionByName(quality.stale_breaks(newest, as_of))
+             .unionByName(quality.missing_reference_breaks(newest, instruments, as_of)))
+
+    month_of = F.date_format("event_time_utc", "yyyy-MM")
+    in_parts = reduce(lambda a, b: a | b, [(F.col("interval") == i) & (month_of == m)
+                                           for i, m in touched["partitions"]])
+    recomputed = (
+        ((F.col("dataset") == quality.CANDLES_DATASET) & (F.col("check_name") != "stale_price") & in_parts)
+        | ((F.col("dataset") == quality.DAILY_DATASET) & month_of.isin(months))
+        | F.col("check_name").isin("stale_price", "missing_asset_reference"))
+    kept = stored.select(*quality.BREAK_COLUMNS).where(~F.coalesce(recomputed, F.lit(False)))
+    lake.write_gold(kept.unionByName(fresh), breaks_path, keep_on_empty=False)
 
 
 def start(envelopes: DataFrame, lake_root: str, checkpoint: str,
@@ -124,4 +178,4 @@ def stream_quality(spark: SparkSession, source: str, lake_root: str, checkpoint:
                    as_of=config.DEFAULT_AS_OF, files_per_batch: int | None = None,
                    file_glob: str | None = None) -> StreamingQuery:
     return start(envelope_stream(spark, source, files_per_batch, file_glob), lake_root, checkpoint,
-                 after_merge=lambda touched: refresh_quality(spark, lake_root, instruments, as_of))
+                 after_merge=lambda touched: refresh_quality(spark, lake_root, instruments, as_of, touched))

@@ -143,3 +143,41 @@ def test_trade_estimates_within_bounds(spark, sf01):
             ranks = [i + 1 for i, v in enumerate(prices) if v == p]
             target = -(-frac * n // 1)
             assert any(abs(r - target) <= 0.01 * n for r in ranks)
+
+
+def test_quality_stream_clears_a_corrected_break(spark, sf001):
+    envelopes = read_table(spark, sf001, "kline_envelopes").where(F.size("data") > 0)
+    first = envelopes.orderBy("fetch_id").limit(1)
+    # A made-up bad delivery: the same envelope with high and low swapped.
+    swapped = first.withColumn("data", F.transform("data", lambda k: k.withField("high", F.lit("1"))
+                                                                     .withField("low", F.lit("2"))))
+    fixed = first.withColumn("fetch_id", F.col("fetch_id") + 1_000_000).withColumn(
+        "metadata", F.col("metadata").withField(
+            "ingestion_time_utc", F.col("metadata.ingestion_time_utc") + F.expr("INTERVAL 1 HOUR")))
+    source = tempfile.mkdtemp(prefix="candlelake-src-")
+    swapped.coalesce(1).write.parquet(f"{source}/b1")
+    fixed.coalesce(1).write.parquet(f"{source}/b2")
+    flat = tempfile.mkdtemp(prefix="candlelake-flat-")
+    for i, b in enumerate(("b1", "b2")):
+        for name in os.listdir(f"{source}/{b}"):
+            if name.endswith(".parquet"):
+                os.link(f"{source}/{b}/{name}", f"{flat}/{i:03d}-{name}")
+    instruments = read_table(spark, sf001, "instruments")
+    root = tempfile.mkdtemp(prefix="candlelake-lake-")
+    path = lake.table_path(root, "data_quality_breaks")
+    # First batch alone: the swapped bars break high >= low.
+    one = tempfile.mkdtemp(prefix="candlelake-one-")
+    for name in os.listdir(flat):
+        if name.startswith("000-"):
+            os.link(f"{flat}/{name}", f"{one}/{name}")
+    lake_stream.stream_quality(spark, one, root, f"{root}/_q1", instruments, "2026-05-05 00:00:00") \
+        .awaitTermination()
+    assert spark.read.parquet(path).where("check_name = 'high_less_than_low'").count() > 0
+    # The corrected copy arrives later with a newer ingestion time and clears them.
+    lake_stream.stream_quality(spark, flat, root, f"{root}/_q2", instruments, "2026-05-05 00:00:00") \
+        .awaitTermination()
+    assert spark.read.parquet(path).where("check_name = 'high_less_than_low'").count() == 0
+    silver = candles.silver_view(lake.read_silver(spark, lake.table_path(root, "market_candles")))
+    expected = quality.quality_suite(silver, instruments, "2026-05-05 00:00:00").toPandas()
+    assert_frames_match(spark.read.parquet(path).select(*quality.BREAK_COLUMNS), expected,
+                        ["check_name", "symbol", "interval", "event_time_utc", "field"])
