@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.session import shared_dir
+
 GRID = 1000
 
 
@@ -52,3 +54,31 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, ranks: DataFram
         .where(F.col("_k") == F.col("rank")).select(*keys, F.col("_v").alias("kth"))
     found = picked.unionByName(full)
     return ranks.select(*keys).join(found, keys, "left")
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list, name: str = "rank") -> DataFrame:
+    """``df`` with ``name`` = 1-based position of each row inside its
+    ``keys`` group under ``order`` (which must be a total order within a
+    group, e.g. end with a unique id), like ``row_number()`` over a window.
+    Null keys form a group of their own, as in a window.
+
+    A window would sort a whole group in one task. Here the rows are
+    range-partitioned on (keys, order), so a large group spans several
+    balanced tasks; each task numbers its slice of a group, and a small
+    table of slice sizes per (task, group) gives each slice its offset.
+    The slice of each row is written once to the shared checkpoint folder,
+    so both reads see the same assignment even if tasks are rerun.
+    """
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order) \
+        .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_slice", *keys).orderBy(*order)))
+    sizes = ranged.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("_slice").alias("_o_slice"), *[F.col(k).alias(f"_o_{k}") for k in keys],
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    same = [local["_slice"] == offsets["_o_slice"]] + [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
+    out = local.join(offsets, same).drop("_o_slice", *[f"_o_{k}" for k in keys])
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")) \
+        .drop("_slice", "_local", "_offset")

@@ -30,6 +30,12 @@ def _on_daily(name: str, module: str = "plans") -> str:
                    daily_metrics=load("operators", "daily_metrics"))
 
 
+def _on_exposures(name: str) -> str:
+    return compose(load("plans", name), silver_candles=silver_candles_sql(),
+                   daily_metrics=load("operators", "daily_metrics"),
+                   portfolio_exposures=load("operators", "portfolio_exposures"))
+
+
 def _on_silver(name: str, module: str = "operators") -> str:
     return compose(load(module, name), silver_candles=silver_candles_sql())
 
@@ -54,6 +60,8 @@ def reference_queries() -> dict[str, str]:
         "recent_candles": _on_silver("recent_candles", "plans"),
         "recent_daily_metrics": _on_daily("recent_daily_metrics"),
         "portfolio_exposures": _on_daily("portfolio_exposures", "operators"),
+        "nav_breakdown": _on_exposures("nav_breakdown"),
+        "exposure_listing": _on_exposures("exposure_listing"),
         "events_hourly_candles": load("operators", "event_candles"),
         "storage_usage": load("operators", "storage_usage"),
         "forecast_median": load("operators", "forecast_median"),

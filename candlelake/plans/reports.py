@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.order_stats import rank_within
 from candlelake.operators.metrics import DAILY_COLUMNS
 from candlelake.operators.portfolio import latest_date, on_latest_date
 from candlelake.operators.quality import ranked
@@ -81,11 +82,14 @@ def volume_summary(daily: DataFrame, days: int = 7) -> DataFrame:
 
 
 def nav_breakdown(exposures: DataFrame) -> DataFrame:
-    """Each portfolio's positions by allocation, largest first."""
-    w = Window.partitionBy("portfolio_id").orderBy(F.col("allocation_pct").desc_nulls_last(),
-                                                   F.col("position_id").asc())
-    return exposures.select(
-        "position_id", "portfolio_id", F.row_number().over(w).cast("int").alias("rank"),
+    """Each portfolio's positions by allocation, largest first.
+
+    Ranked with ``rank_within`` rather than one window per portfolio, so a
+    portfolio holding most positions is still numbered across many tasks.
+    """
+    order = [F.col("allocation_pct").desc_nulls_last(), F.col("position_id").asc()]
+    return rank_within(exposures, ["portfolio_id"], order).select(
+        "position_id", "portfolio_id", "rank",
         "symbol", "asset_name", "quantity", "market_value", "allocation_pct", "daily_pnl", "total_nav")
 
 
@@ -93,9 +97,9 @@ def exposure_listing(exposures: DataFrame) -> DataFrame:
     """Positions by allocation with missing numbers shown as zero."""
     zeroed = exposures.fillna(0.0, subset=["quantity", "market_value", "allocation_pct", "daily_pnl",
                                            "total_nav"])
-    w = Window.partitionBy("portfolio_id").orderBy(F.col("allocation_pct").desc(), F.col("position_id").asc())
-    return zeroed.select(
-        "position_id", "portfolio_id", F.row_number().over(w).cast("int").alias("rank"),
+    order = [F.col("allocation_pct").desc(), F.col("position_id").asc()]
+    return rank_within(zeroed, ["portfolio_id"], order).select(
+        "position_id", "portfolio_id", "rank",
         "symbol", "asset_name", "quantity", "market_value", "allocation_pct", "daily_pnl", "total_nav")
 
 

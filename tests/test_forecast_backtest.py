@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from candlelake.functions.order_stats import kth_smallest
+from candlelake.functions.order_stats import kth_smallest, rank_within
 from candlelake.operators import backtest, forecast
 from candlelake.operators.series import series_positions
 from candlelake.plans import routing
@@ -124,6 +124,28 @@ def test_kth_smallest_matches_sorting(spark):
     assert got["d"] is None
 
 
+def test_rank_within_matches_sorting(spark):
+    from pyspark.sql import functions as F
+    rng = random.Random(5)
+    # One hot group with a third of the rows, a null group, null and tied values.
+    rows = []
+    for i in range(3000):
+        g = "hot" if i % 3 == 0 else (None if i % 29 == 0 else f"g{i % 40}")
+        v = None if i % 13 == 0 else float(rng.randint(0, 20))
+        rows.append((i, g, v))
+    df = spark.createDataFrame(rows, "id long, g string, v double").repartition(7)
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = {r.id: r.rank for r in rank_within(df, ["g"], order).collect()}
+    assert len(got) == len(rows)
+    groups = {}
+    for i, g, v in rows:
+        groups.setdefault(g, []).append((i, v))
+    for members in groups.values():
+        members.sort(key=lambda m: (m[1] is None, -(m[1] or 0.0), m[0]))
+        for pos, (i, _) in enumerate(members, start=1):
+            assert got[i] == pos
+
+
 def test_question_routing_cases(spark):
     # Questions made up for the test.
     qs = spark.createDataFrame([(1, "What changed in portfolio NAV?"), (2, "market"), (3, "hello"), (4, None)],

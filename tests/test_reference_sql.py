@@ -29,6 +29,8 @@ KEYS = {
     "recent_candles": ["open_time_utc"],
     "recent_daily_metrics": ["date"],
     "portfolio_exposures": ["position_id"],
+    "nav_breakdown": ["portfolio_id", "rank"],
+    "exposure_listing": ["portfolio_id", "rank"],
 }
 
 
