@@ -181,3 +181,41 @@ def test_quality_stream_clears_a_corrected_break(spark, sf001):
     expected = quality.quality_suite(silver, instruments, "2026-05-05 00:00:00").toPandas()
     assert_frames_match(spark.read.parquet(path).select(*quality.BREAK_COLUMNS), expected,
                         ["check_name", "symbol", "interval", "event_time_utc", "field"])
+
+
+def test_tick_stream_late_and_replayed_batches(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    def at(text):
+        return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+    schema = ("trade_id long, symbol string, price double, qty double, trade_time timestamp, "
+              "is_buyer_maker boolean, received_at timestamp")
+    # Made-up trades for the test.
+    first = spark.createDataFrame([
+        (1, "AAAUSDT", 10.0, 1.0, at("2026-05-01 10:00:05"), True, at("2026-05-01 10:00:06")),
+        (2, "AAAUSDT", 11.0, 2.0, at("2026-05-01 10:00:40"), False, at("2026-05-01 10:00:41")),
+        (3, "AAAUSDT", 9.0, 1.5, at("2026-05-01 23:59:59"), False, at("2026-05-02 00:00:01")),
+        (1, "BBBUSDT", 5.0, 3.0, at("2026-05-01 10:00:00"), True, at("2026-05-01 10:00:00")),
+    ], schema)
+    second = spark.createDataFrame([
+        # Three days late, into a bucket the first batch already built.
+        (4, "AAAUSDT", 12.0, 0.5, at("2026-05-01 10:00:59"), True, at("2026-05-04 08:00:00")),
+        # A replayed copy received later: the first receipt stands.
+        (2, "AAAUSDT", 11.5, 2.0, at("2026-05-01 10:00:40"), False, at("2026-05-04 08:00:01")),
+        # A new bucket on the old day, without a quantity.
+        (5, "AAAUSDT", 8.0, None, at("2026-05-01 10:01:10"), False, at("2026-05-04 08:00:02")),
+        (6, "AAAUSDT", -1.0, 1.0, at("2026-05-04 07:59:00"), False, at("2026-05-04 08:00:03")),
+        (7, "AAAUSDT", 13.0, 1.0, at("2026-05-04 07:59:30"), True, at("2026-05-04 08:00:04")),
+    ], schema)
+    tick_stream.merge_trades(spark, first, scratch_dir)
+    tick_stream.merge_trades(spark, second, scratch_dir)
+    # The same batch again, as after a restart: nothing changes.
+    tick_stream.merge_trades(spark, second, scratch_dir)
+    got = tick_stream.read_candles(spark, scratch_dir).select(*candles.CANDLE_COLUMNS)
+    expected = candles.ohlc_resample(first.unionByName(second), 60, "1m").toPandas()
+    assert_frames_match(got, expected, ["symbol", "open_time_utc"])
+    assert len(expected) == 5
+    bar = got.where((F.col("symbol") == "AAAUSDT")
+                    & (F.col("open_time_utc") == F.lit("2026-05-01 10:00:00").cast("timestamp"))).first()
+    assert (bar.open, bar.high, bar.low, bar.close, bar.volume, bar.trade_count) == (10.0, 12.0, 10.0, 12.0, 3.5, 3)
