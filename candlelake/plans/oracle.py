@@ -44,6 +44,8 @@ def reference_queries() -> dict[str, str]:
     return {
         "build_silver": silver_candles_sql(),
         "daily_metrics": daily_metrics_sql(),
+        "daily_ohlcv": _on_silver("daily_ohlcv"),
+        "latest_snapshot": _on_daily("latest_snapshot"),
         "intraday_metrics": _on_silver("intraday_metrics"),
         "top_volatility": _on_daily("top_volatility"),
         "top_movers": _on_daily("top_movers"),

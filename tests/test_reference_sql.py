@@ -9,6 +9,8 @@ from helpers import assert_frames_match, duck
 KEYS = {
     "build_silver": ["symbol", "interval", "open_time_utc"],
     "daily_metrics": ["symbol", "date"],
+    "daily_ohlcv": ["symbol", "date"],
+    "latest_snapshot": ["symbol", "date"],
     "intraday_metrics": ["symbol", "interval", "open_time_utc"],
     "top_volatility": ["rank"],
     "top_movers": ["rank"],
