@@ -180,8 +180,9 @@ def ohlc_resample(trades: DataFrame, seconds: int = 3600, interval: str = "1h")
 def event_ticks(events: DataFrame) -> DataFrame:
     """Price ticks from the generic events table: the event type names the
     asset (quoted in USDT), ``value`` is the price and ``props.k + 1`` the
-    quantity. The naive timestamps are UTC."""
-    return events.where(F.col("value") > 0).select(
+    quantity. The naive timestamps are UTC. An event without a timestamp
+    falls in no hour and gives no tick."""
+    return events.where((F.col("value") > 0) & F.col("ts").isNotNull()).select(
         F.concat(F.upper("event_type"), F.lit("USDT")).alias("symbol"),
         F.col("value").alias("price"),
         (F.get_json_object("props", "$.k").cast("double") + F.lit(1.0)).alias("qty"),

@@ -1,9 +1,10 @@
 -- Hourly candles from event ticks: upper(event_type) || 'USDT' as the
--- symbol, value as the price, props.k + 1 as the quantity.
+-- symbol, value as the price, props.k + 1 as the quantity. Events without
+-- a timestamp fall in no hour.
 WITH ticks AS (
     SELECT upper(event_type) || 'USDT' AS symbol, value AS price,
            CAST(json_extract(props, '$.k') AS DOUBLE) + 1 AS qty, ts
-    FROM events WHERE value > 0
+    FROM events WHERE value > 0 AND ts IS NOT NULL
 ),
 bucketed AS (
     SELECT *, time_bucket(INTERVAL 1 HOUR, ts) AS open_time_utc FROM ticks

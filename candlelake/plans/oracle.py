@@ -65,6 +65,11 @@ def reference_queries() -> dict[str, str]:
         "nav_breakdown": _on_exposures("nav_breakdown"),
         "exposure_listing": _on_exposures("exposure_listing"),
         "events_hourly_candles": load("operators", "event_candles"),
+        "events_daily_metrics": compose(load("operators", "daily_metrics"),
+                                        silver_candles=load("operators", "event_candles")),
+        "events_top_volatility": compose(load("plans", "top_volatility"),
+                                         silver_candles=load("operators", "event_candles"),
+                                         daily_metrics=load("operators", "daily_metrics")),
         "storage_usage": load("operators", "storage_usage"),
         "forecast_median": load("operators", "forecast_median"),
         "question_routing": load("plans", "question_routing"),

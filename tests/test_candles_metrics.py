@@ -92,3 +92,17 @@ def test_hourly_resample_matches_minute_rollup(spark, sf001):
     assert joined.where((hourly.high != rolled.high) | (hourly.low != rolled.low)
                         | (hourly.trade_count != rolled.trade_count)
                         | hourly.high.isNull() | rolled.high.isNull()).count() == 0
+
+
+def test_event_candles_skip_events_without_time(spark):
+    t = dt.datetime(2026, 1, 1, 10, 15)
+    events = spark.createDataFrame(
+        [("btc", 100.0, '{"k": 1}', t), ("btc", 104.0, '{"k": 0}', t + dt.timedelta(minutes=30)),
+         ("btc", 500.0, '{"k": 9}', None), ("btc", 0.0, '{"k": 2}', t)],
+        "event_type string, value double, props string, ts timestamp")
+    out = candles.events_hourly_candles(events).collect()
+    assert len(out) == 1
+    bar = out[0]
+    assert bar.open_time_utc == dt.datetime(2026, 1, 1, 10, 0)
+    assert (bar.open, bar.high, bar.low, bar.close) == (100.0, 104.0, 100.0, 104.0)
+    assert bar.volume == 3.0 and bar.trade_count == 2

@@ -19,6 +19,8 @@ KEYS = {
     "max_drawdown": ["rank"],
     "ohlc_resample": ["symbol", "open_time_utc"],
     "events_hourly_candles": ["symbol", "open_time_utc"],
+    "events_daily_metrics": ["symbol", "date"],
+    "events_top_volatility": ["rank"],
     "storage_usage": ["layer", "dataset"],
     "forecast_median": ["run_id", "symbol", "interval", "anchor_time", "step"],
     "question_routing": ["question_id"],
