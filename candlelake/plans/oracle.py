@@ -61,6 +61,7 @@ def reference_queries() -> dict[str, str]:
         "lookback_context": _on_silver("lookback_context"),
         "recent_candles": _on_silver("recent_candles", "plans"),
         "recent_daily_metrics": _on_daily("recent_daily_metrics"),
+        "recent_averages": _on_daily("recent_averages"),
         "portfolio_exposures": _on_daily("portfolio_exposures", "operators"),
         "nav_breakdown": _on_exposures("nav_breakdown"),
         "exposure_listing": _on_exposures("exposure_listing"),

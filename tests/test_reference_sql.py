@@ -32,6 +32,7 @@ KEYS = {
     "lookback_context": ["symbol", "interval", "pos"],
     "recent_candles": ["open_time_utc"],
     "recent_daily_metrics": ["date"],
+    "recent_averages": ["symbol", "date"],
     "portfolio_exposures": ["position_id"],
     "nav_breakdown": ["portfolio_id", "rank"],
     "exposure_listing": ["portfolio_id", "rank"],
