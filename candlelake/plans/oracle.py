@@ -65,6 +65,7 @@ def reference_queries() -> dict[str, str]:
         "portfolio_exposures": _on_daily("portfolio_exposures", "operators"),
         "nav_breakdown": _on_exposures("nav_breakdown"),
         "exposure_listing": _on_exposures("exposure_listing"),
+        "nav_change": _on_exposures("nav_change"),
         "events_hourly_candles": load("operators", "event_candles"),
         "events_daily_metrics": compose(load("operators", "daily_metrics"),
                                         silver_candles=load("operators", "event_candles")),

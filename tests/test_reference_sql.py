@@ -36,6 +36,7 @@ KEYS = {
     "portfolio_exposures": ["position_id"],
     "nav_breakdown": ["portfolio_id", "rank"],
     "exposure_listing": ["portfolio_id", "rank"],
+    "nav_change": ["portfolio_id", "rank"],
 }
 
 
