@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.inputs import corpus_table, stored
-from candlelake.llm.shingles import code_lists, shingles, word_codes, words
+from candlelake.llm.shingles import code_lists, content, shingles, word_codes
 
 SIMILAR = 0.8
 
@@ -115,13 +115,6 @@ def shingle_weights(documents: DataFrame, text: str = "text") -> ShingleWeights:
     return ShingleWeights(totals[:-1] / max(totals[-1], 1))
 
 
-def content(text: Column) -> Column:
-    """Digest of a text's words: equal for copies that differ only in case,
-    punctuation and white space. Null for texts without words."""
-    found = F.array_join(words(text), " ")
-    return F.when(found != "", F.unhex(F.md5(found)))
-
-
 def _bands(codes: Column, weights: ShingleWeights) -> Column:
     @F.arrow_udf("array<bigint>")
     def drawn(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -2,25 +2,58 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+WORD = re.compile(r"\w+")
+
+# Distinct words that one Python worker remembers at a time.
+REMEMBERED_WORDS = 500_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words(text: Column) -> Column:
-    """Lower-case words of letters, marks and digits; no words for null."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
+class WordCodes(dict):
+    """64-bit hashes of words; frequent words are looked up."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = code = xxhash.xxh3_64_intdigest(word)
+        return code
+
+    def of(self, text: str | None) -> np.ndarray:
+        words = WORD.findall((text or "").lower())
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 def word_codes(text: Column) -> Column:
-    """A 64-bit hash of each word, as array<bigint>."""
-    return F.transform(words(text), lambda w: F.xxhash64(w))
+    """A hash of each lower-case word, as array<bigint>; no words for null."""
+    @F.arrow_udf("array<bigint>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codes = WordCodes()
+        for batch in batches:
+            yield pa.array([codes.of(t).view(np.int64) for t in batch.to_pylist()], pa.list_(pa.int64()))
+    return coded(text)
+
+
+def content(text: Column) -> Column:
+    """Digest of a text's words: equal for copies that differ only in case,
+    punctuation and white space. Null for texts without words."""
+    @F.arrow_udf("binary")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            words = (" ".join(WORD.findall((t or "").lower())) for t in batch.to_pylist())
+            yield pa.array([hashlib.md5(w.encode()).digest() if w else None for w in words], pa.binary())
+    return digest(text)
 
 
 def code_lists(codes: pa.ListArray) -> list[np.ndarray]:
