@@ -4,14 +4,7 @@ import tempfile
 import pytest
 
 from candlelake.session import build_session
-
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")

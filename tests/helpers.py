@@ -9,6 +9,7 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 from candlelake.sources.tables import RAW_TABLES
 
@@ -85,3 +86,11 @@ def assert_frames_match(spark_df, expected: pd.DataFrame, key: list[str], column
         other = e[k]
         for name, a, b in zip(key + [c for c in columns if c not in key], row, other):
             assert same(a, b), f"{k}: column {name}: {a!r} != {b!r}"
+
+
+def data_root() -> str:
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root

@@ -43,7 +43,7 @@ KEYS = {
 @pytest.mark.parametrize("name", sorted(oracle.reference_queries()))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, name, scale):
-    from conftest import data_root
+    from helpers import data_root
     folder = f"{data_root()}/{scale}"
     got = getattr(jobs, name)(spark, folder)
     expected = duck(folder, oracle.reference_queries()[name])
