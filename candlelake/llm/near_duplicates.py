@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.inputs import corpus_table, stored
-from candlelake.llm.shingles import code_lists, content, shingles, word_codes
+from candlelake.llm.shingles import code_lists, coded_texts, shingles
 
 SIMILAR = 0.8
 
@@ -63,33 +63,53 @@ def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             rng.random(shape, "f4"))
 
 
-@lru_cache(maxsize=4)
-def _usual_draws(log_weight: float) -> np.ndarray:
-    """The sampling's ln a for all slots at the weight that most shingles have."""
-    r, log_c, beta = _variates()
-    return log_c - r * (np.floor(np.float32(log_weight) / r + beta) - beta + 1)
+USUAL_WEIGHT = float(np.log1p(1 / RARE_SHARE))     # of a rare shingle that a text holds once
+
+
+@lru_cache(maxsize=1)
+def _usual_ranks() -> tuple[np.ndarray, np.ndarray]:
+    """For shingles of the usual weight: the rank of each slot's draw within each
+    sample, and the slots in order of their draws."""
+    draws = _draws(np.arange(len(_variates()[0])), np.float32(np.log(USUAL_WEIGHT)))[0]
+    order = draws.argsort(0, kind="stable")
+    return order.argsort(0).astype(np.uint16), order
+
+
+def _draws(slots: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sampling's ln a and its level for shingles of these slots and log weights."""
+    r, log_c, beta = (table[slots] for table in _variates())
+    level = np.floor(logs / r + beta)
+    return log_c - r * (level - beta + 1), level
 
 
 def band_keys(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band for a text's shingles and their weights."""
-    r, log_c, beta = _variates()
-    usual = float(np.float32(np.log(np.log1p(1 / RARE_SHARE))))
-    logs, slots = np.log(weights).astype("f4"), (found >> np.uint64(40)).astype(np.intp) % len(r)
-    least, chosen = np.full(r.shape[1], np.inf, "f4"), np.zeros(r.shape[1], np.intp)
-    for start in range(0, len(found), 4096):
-        part = slots[start:start + 4096]
-        draws = _usual_draws(usual)[part]
-        odd = np.flatnonzero(logs[start:start + 4096] != np.float32(usual))
-        if len(odd):
-            at = part[odd]
-            draws[odd] = log_c[at] - r[at] * (np.floor(logs[start + odd][:, None] / r[at] + beta[at]) - beta[at] + 1)
+    """One 64-bit key per band for a text's shingles and their weights.
+
+    A sample picks the shingle of the least draw. Most shingles have the usual
+    weight, for which the draws are ranked beforehand; only the others are drawn here.
+    """
+    samples = np.arange(BANDS * ROWS)
+    least, chosen, levels = np.full(len(samples), np.inf, "f4"), np.zeros(len(samples), np.uint64), np.zeros(len(samples), "f4")
+    slots = (found >> np.uint64(40)).astype(np.intp) % len(_variates()[0])
+    usual = np.abs(weights - USUAL_WEIGHT) < 1e-6
+    if usual.any():
+        ranks, order = _usual_ranks()
+        held = np.zeros(len(ranks), np.uint64)
+        held[slots[usual][::-1]] = found[usual][::-1]
+        best = order[np.minimum.reduce(ranks[slots[usual]], 0), samples]
+        r, log_c, beta = (table[best, samples] for table in _variates())
+        levels = np.floor(np.float32(np.log(USUAL_WEIGHT)) / r + beta)
+        least, chosen = log_c - r * (levels - beta + 1), held[best]
+    others = np.flatnonzero(~usual)
+    for start in range(0, len(others), 4096):
+        part = others[start:start + 4096]
+        draws, level = _draws(slots[part], np.log(weights[part]).astype("f4")[:, None])
         best = draws.argmin(0)
-        low = draws[best, np.arange(len(best))]
-        chosen = np.where(low < least, best + start, chosen)
-        least = np.minimum(low, least)
-    samples = np.arange(r.shape[1])
-    level = np.floor(logs[chosen] / r[slots[chosen], samples] + beta[slots[chosen], samples]).astype(np.int64)
-    codes = (found[chosen] + level.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)).reshape(BANDS, ROWS)
+        lower = draws[best, samples] < least
+        least = np.where(lower, draws[best, samples], least)
+        chosen = np.where(lower, found[part[best]], chosen)
+        levels = np.where(lower, level[best, samples], levels)
+    codes = (chosen + levels.astype(np.int64).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)).reshape(BANDS, ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in codes.T:
         keys = (keys ^ row) * np.uint64(0x9E3779B97F4A7C15)
@@ -97,8 +117,8 @@ def band_keys(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def shingle_weights(documents: DataFrame, text: str = "text") -> ShingleWeights:
-    """Weights from the document frequencies over all documents."""
+def shingle_weights(coded: DataFrame) -> ShingleWeights:
+    """Weights from the document frequencies over all coded texts."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, texts = np.zeros(COUNTERS, np.int64), 0
         for batch in batches:
@@ -108,7 +128,7 @@ def shingle_weights(documents: DataFrame, text: str = "text") -> ShingleWeights:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], texts))], ["slot", "n"])
 
-    rows = (documents.select(word_codes(F.col(text)).alias("codes")).mapInArrow(counted, "slot long, n long")
+    rows = (coded.select("codes").mapInArrow(counted, "slot long, n long")
             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
     totals = np.zeros(COUNTERS + 1)     # the last one, slot -1, counts texts
     totals[rows["slot"].to_numpy()] = rows["n"].to_numpy()
@@ -203,17 +223,16 @@ def classes(documents: DataFrame, text: str = "text", key: str = "doc_id", simil
     nothing: their class is their own key and their content null. Repeated rows
     are kept; a null key is never a class's least key unless all are null.
     """
-    weights = shingle_weights(documents, text)
-    rows = documents.select(F.col(key).alias("key"), content(F.col(text)).alias("content"), word_codes(F.col(text)).alias("codes"))
-    signed = stored(rows.select("key", "content", _bands(F.col("codes"), weights).alias("bands")), "signed")
-    texts = signed.where("content is not null").groupBy("content").agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
-    entries = stored(texts.select("content", "key", F.explode("bands").alias("band")), "bands")
-    shared = entries.groupBy("band").count().where("count > 1").select("band")
-    members = stored(entries.join(shared, "band"), "members")
-    wanted = members.select("content", "key").distinct()
-    partners = stored(rows.join(wanted, (rows["content"] == wanted["content"]) & rows["key"].eqNullSafe(wanted["key"]), "left_semi")
-                      .select("content", "codes").dropDuplicates(["content"]), "partners")
-    roots = connected(similar_pairs(members.select("band", "content"), partners, weights, similar))
+    coded = stored(coded_texts(documents.select(F.col(key).alias("key"), F.col(text).alias("text"))), "coded")
+    weights = shingle_weights(coded)
+    signed = stored(coded.where("content is not null").select("content", _bands(F.col("codes"), weights).alias("bands"))
+                    .dropDuplicates(["content"]).select("content", F.explode("bands").alias("band")), "bands")
+    shared = signed.groupBy("band").count().where("count > 1").select("band")
+    members = stored(signed.join(shared, "band"), "members")
+    partners = stored(coded.join(members.select("content").distinct(), "content", "left_semi").select("content", "codes")
+                      .dropDuplicates(["content"]), "partners")
+    roots = connected(similar_pairs(members, partners, weights, similar))
+    signed = coded.select("key", "content")
     least = signed.where("content is not null").groupBy("content").agg(F.min("key").alias("key"))
     rooted = least.join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
     named = rooted.groupBy("root").agg(F.min("key").alias("class_id"))
@@ -225,13 +244,12 @@ def classes(documents: DataFrame, text: str = "text", key: str = "doc_id", simil
 
 def distinct_documents(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each class, that with the least key, with all its columns.
-    Documents without words all stay."""
-    found = classes(documents, text, key).where("content is not null")
-    chosen = (found.where(F.col(key).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("content").alias("__content"))
-              .withColumnRenamed("class_id", "__key"))
-    marked = documents.withColumn("__content", content(documents[text]))
-    first = marked.join(chosen, (marked["__content"] == chosen["__content"]) & marked[key].eqNullSafe(chosen["__key"]), "left_semi")
-    return (first.dropDuplicates(["__content", key]).unionAll(marked.where("__content is null"))).drop("__content")
+
+    Documents without words stay. Rows equal in key and text are one document.
+    """
+    marked = documents.withColumn("__row", F.struct(documents[key].alias("key"), F.xxhash64(documents[text]).alias("text")))
+    others = classes(marked, text, "__row").where("class_id != __row").select("__row")
+    return marked.join(others, "__row", "left_anti").dropDuplicates(["__row"]).drop("__row")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 SHINGLE_WORDS = 5
 WORD = re.compile(r"\w+")
@@ -18,21 +19,24 @@ WORD = re.compile(r"\w+")
 # Distinct words that one Python worker remembers at a time.
 REMEMBERED_WORDS = 500_000
 
+# Texts coded at a time, so that a batch of long texts stays small.
+TEXTS_AT_ONCE = 500
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordCodes(dict):
-    """64-bit hashes of words; frequent words are looked up."""
+    """64-bit hashes of the words in runs of text without white space, as bytes;
+    frequent runs are looked up."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, run: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = code = xxhash.xxh3_64_intdigest(word)
-        return code
+        self[run] = codes = b"".join(xxhash.xxh3_64_intdigest(word).to_bytes(8, "little") for word in WORD.findall(run.lower()))
+        return codes
 
     def of(self, text: str | None) -> np.ndarray:
-        words = WORD.findall((text or "").lower())
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").split())), "<u8")
 
 
 def word_codes(text: Column) -> Column:
@@ -45,15 +49,28 @@ def word_codes(text: Column) -> Column:
     return coded(text)
 
 
-def content(text: Column) -> Column:
-    """Digest of a text's words: equal for copies that differ only in case,
-    punctuation and white space. Null for texts without words."""
-    @F.arrow_udf("binary")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def coded_texts(rows: DataFrame) -> DataFrame:
+    """Rows (key, text) as (key, content, codes), read once for all later steps.
+
+    ``codes`` holds a 32-bit hash of each lower-case word. ``content`` is a digest of
+    the words: equal for copies that differ only in case, punctuation and white
+    space, and null for texts without words.
+    """
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordCodes()
         for batch in batches:
-            words = (" ".join(WORD.findall((t or "").lower())) for t in batch.to_pylist())
-            yield pa.array([hashlib.md5(w.encode()).digest() if w else None for w in words], pa.binary())
-    return digest(text)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                found = [words.of(t) for t in part.column(1).to_pylist()]
+                contents = pa.array([hashlib.md5(c.tobytes()).digest() if len(c) else None for c in found], pa.binary())
+                offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                codes = pa.array(np.concatenate(found).astype(np.uint32).view(np.int32))
+                yield pa.RecordBatch.from_arrays([part.column(0), contents, pa.ListArray.from_arrays(offsets, codes)],
+                                                 ["key", "content", "codes"])
+
+    key = rows.schema[0].dataType
+    kinds = StructType([StructField("key", key), StructField("content", BinaryType()), StructField("codes", ArrayType(IntegerType()))])
+    return rows.mapInArrow(coded, kinds)
 
 
 def code_lists(codes: pa.ListArray) -> list[np.ndarray]:
