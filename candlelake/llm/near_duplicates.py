@@ -177,7 +177,7 @@ def similar_pairs(members: DataFrame, texts: DataFrame, weights: ShingleWeights,
             else:
                 links = done.where(F.col("similarity") >= similar)
                 linked = links.select(F.explode(F.array("a", "b")).alias("content"))
-                slot = F.pmod(F.xxhash64("content", F.lit(turn)), F.lit(1 << (turn - 2)))
+                slot = F.pmod(F.xxhash64("content", F.lit(turn)), F.lit(8 ** (turn - 2)))
                 leaders = (members.join(linked, "content", "left_anti")
                            .join(led.withColumnRenamed("leader", "content"), ["band", "content"], "left_anti")
                            .groupBy("band", slot.alias("slot")).agg(F.min("content").alias("leader")).drop("slot"))
