@@ -199,9 +199,10 @@ def events_hourly_candles(events: DataFrame) -> DataFrame:
 def lineitem_daily_candles(lineitem: DataFrame) -> DataFrame:
     """Long daily series from order lines: return flag as symbol, ship date
     as the day, extended price as the price and quantity as the volume.
-    Rows are ordered by order key, line number, then price."""
+    Rows are ordered by order key, line number, then price. Lines without a
+    ship date lie in no day and are left out."""
     order = F.struct("l_orderkey", "l_linenumber", "l_extendedprice")
-    return lineitem.groupBy(
+    return lineitem.where("l_shipdate IS NOT NULL").groupBy(
         F.col("l_returnflag").alias("symbol"),
         F.to_date("l_shipdate").alias("date"),
     ).agg(

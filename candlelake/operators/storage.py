@@ -4,7 +4,7 @@ is deleted here; the plan is a table for an operator to act on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake import config
@@ -21,6 +21,11 @@ def current_files(listing: DataFrame) -> DataFrame:
                          F.coalesce(F.col("w.size_bytes"), F.lit(0)).cast("long").alias("size_bytes"))
 
 
+def _tenths(factor: int, divisor: int) -> Column:
+    """bytes * factor / divisor, rounded half up once, in whole tenths."""
+    return F.expr(f"(cast(bytes as decimal(20,0)) * {20 * factor} + {divisor}) div {2 * divisor}") / 10
+
+
 def storage_usage(listing: DataFrame, limit_mb: int = config.STORAGE_LIMIT_MB) -> DataFrame:
     """Files, bytes, MiB and percent of the limit per layer and dataset
     (rounded half up to one decimal)."""
@@ -28,9 +33,7 @@ def storage_usage(listing: DataFrame, limit_mb: int = config.STORAGE_LIMIT_MB) -
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("long").alias("bytes"))
     return usage.select(
         "layer", "dataset", "files", "bytes",
-        F.round(F.col("bytes").cast("decimal(38,6)") / F.lit(MIB), 1).cast("double").alias("size_mb"),
-        F.round(F.col("bytes").cast("decimal(38,6)") * 100 / F.lit(limit_mb * MIB), 1).cast("double")
-         .alias("pct_of_limit"))
+        _tenths(1, MIB).alias("size_mb"), _tenths(100, limit_mb * MIB).alias("pct_of_limit"))
 
 
 def retention_plan(listing: DataFrame, budget_mb: int = config.RETENTION_BUDGET_MB) -> DataFrame:

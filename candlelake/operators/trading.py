@@ -32,25 +32,15 @@ def trade_price_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFrame
                     F.col("p")[2].alias("p90"))
 
 
-def approx_daily_unique_trades(trades: DataFrame, rsd: float = 0.01, exact_below: int = 10000) -> DataFrame:
-    """Per symbol and UTC date, rows received against the number of distinct
-    trade ids, capped at the rows received.
-
-    Large days use a HyperLogLog++ estimate (relative standard deviation
-    ``rsd``); there one register collision is noise. In a small day a single
-    collision is a large relative error, so days with at most
-    ``exact_below`` rows are counted exactly: their rows are picked with a
-    semi join against the (small) list of such days and deduplicated with a
-    two-level aggregate. The bulk of a hot day's rows never take that path.
+def approx_daily_unique_trades(trades: DataFrame, lg_registers: int = 16) -> DataFrame:
+    """Per symbol and UTC date, rows received against the estimated number of
+    distinct trade ids, never above the rows received.
+
+    One mergeable sketch per day serves days of every size: it counts small
+    sets exactly and has a relative standard deviation of about 0.3% beyond.
     """
-    keyed = trades.select("symbol", F.to_date("trade_time").alias("date"), "trade_id")
-    agg = keyed.groupBy("symbol", "date").agg(
+    daily = trades.groupBy("symbol", F.to_date("trade_time").alias("date")).agg(
         F.count(F.lit(1)).alias("rows_received"),
-        F.approx_count_distinct("trade_id", rsd).alias("_est"))
-    small_days = agg.where(F.col("rows_received") <= exact_below).select("symbol", "date")
-    exact = (keyed.join(small_days, ["symbol", "date"], "left_semi")
-             .groupBy("symbol", "date", "trade_id").agg(F.lit(1).alias("_one"))
-             .groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("_exact")))
-    joined = agg.join(exact, ["symbol", "date"], "left")
-    unique = F.coalesce(F.col("_exact"), F.least(F.col("_est"), F.col("rows_received")))
-    return joined.select("symbol", "date", "rows_received", unique.cast("long").alias("unique_trades"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("trade_id", lg_registers)).alias("estimate"))
+    return daily.select("symbol", "date", "rows_received",
+                        F.least("estimate", "rows_received").cast("long").alias("unique_trades"))

@@ -61,7 +61,7 @@ def refresh(spark: SparkSession, raw_folder: str, lake_root: str, as_of=config.D
     run("silver_candles", silver_stage)
     run("daily_metrics", lambda: lake.write_gold(
         metrics.daily_metrics(stored_silver()).repartition("symbol"),
-        lake.table_path(lake_root, "asset_daily_metrics")) and daily_table().count())
+        lake.table_path(lake_root, "asset_daily_metrics"), partitions=lake.DAILY_PARTITIONS) and daily_table().count())
 
     def intraday_stage():
         out = lake.with_month(metrics.intraday_metrics(stored_silver()))

@@ -40,6 +40,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings to a session someone else built."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return spark
 
 
@@ -48,15 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only when neither is set - a single-machine session such as a test - a
-    private folder is created and registered as the checkpoint folder.
+    private folder is created and registered as the checkpoint folder. A
+    cluster without the setting is an error: its machines share no such folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="candlelake-")
         spark.sparkContext.setCheckpointDir(configured)
-        spark.conf.set("spark.checkpoint.dir", configured)
     return configured.rstrip("/")
 
 

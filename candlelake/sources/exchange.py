@@ -9,7 +9,7 @@ Options:
   endpoint   /api/v3/klines (default), /api/v3/ticker/24hr, /api/v3/trades or /api/v3/exchangeInfo
   symbols    comma-separated symbols (required except for exchangeInfo)
   intervals  comma-separated kline intervals (klines only; default 1h)
-  limit      bars or trades per request, capped at 1000
+  limit      bars or trades per request, at most 1000 (the default)
   transport  "http" (default) or "replay"
   base_url   the exchange's REST root (http transport)
   replay     Parquet file of recorded responses (replay transport): columns
@@ -39,6 +39,14 @@ RESPONSE_SCHEMA = ("endpoint string, symbol string, interval string, request_par
                    "requested_at timestamp, http_status int, body string")
 
 
+def usable(status: int | None, body: str | None) -> bool:
+    """Whether a response succeeded with a complete JSON body."""
+    try:
+        return status == 200 and json.loads(body or "") is not None
+    except ValueError:
+        return False
+
+
 class Request(InputPartition):
     def __init__(self, endpoint: str, symbol: str | None, interval: str | None, params: dict):
         self.endpoint, self.symbol, self.interval, self.params = endpoint, symbol, interval, params
@@ -63,7 +71,9 @@ class ExchangeReader(DataSourceReader):
             raise ValueError(f"unsupported endpoint {self.endpoint}")
         self.symbols = [s for s in options.get("symbols", "").split(",") if s]
         self.intervals = [i for i in options.get("intervals", "1h").split(",") if i]
-        self.limit = min(int(options.get("limit", MAX_LIMIT)), MAX_LIMIT)
+        self.limit = int(options.get("limit", MAX_LIMIT))
+        if not 1 <= self.limit <= MAX_LIMIT:
+            raise ValueError(f"limit must be between 1 and {MAX_LIMIT}, not {self.limit}")
         self.transport = options.get("transport", "http")
         self.base_url = options.get("base_url")
         self.replay = options.get("replay")
@@ -107,13 +117,17 @@ class ExchangeReader(DataSourceReader):
         return (req.endpoint, req.symbol, req.interval, json.dumps(req.params), now, status, body)
 
     def _replayed(self, req: Request):
-        """The latest recorded response to this request."""
+        """The latest usable recorded response to this request, or the latest
+        failed one where none is usable."""
+        import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
         table = pq.read_table(self.replay, columns=["endpoint", "symbol", "interval", "request_params",
                                                     "requested_at", "http_status", "body"],
                               filters=[("endpoint", "=", req.endpoint)])
+        at = table.schema.get_field_index("requested_at")     # files may hold UTC times without a zone
+        table = table.set_column(at, "requested_at", table["requested_at"].cast(pa.timestamp("us", "UTC")))
         mask = pc.equal(table["endpoint"], req.endpoint)
         if req.symbol is not None:
             mask = pc.and_(mask, pc.equal(table["symbol"], req.symbol))
@@ -121,7 +135,7 @@ class ExchangeReader(DataSourceReader):
             mask = pc.and_(mask, pc.equal(table["interval"], req.interval))
         rows = table.filter(mask).to_pylist()
         if rows:
-            latest = max(rows, key=lambda r: r["requested_at"])
+            latest = max(rows, key=lambda r: (usable(r["http_status"], r["body"]), r["requested_at"]))
             yield (req.endpoint, req.symbol, req.interval, latest["request_params"], latest["requested_at"],
                    latest["http_status"], latest["body"])
 

@@ -35,7 +35,9 @@ TABLES = {
     "symbol_newest": ("quality/symbol_newest", None),
 }
 
+# Partition columns. Full rebuilds and streams write a table in this one layout.
 SILVER_PARTITIONS = ("interval", "month")
+DAILY_PARTITIONS = ("symbol",)
 STORED_SCHEMAS = {"market_candles": schemas.SILVER, "asset_daily_metrics": schemas.DAILY,
                   "asset_intraday_metrics": schemas.INTRADAY}
 
@@ -103,13 +105,13 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame | None:
     return read_or_default(spark, path, schema=schemas.SILVER, drop=("month",))
 
 
-def write_gold(df: DataFrame, path: str, keep_on_empty: bool = True) -> int:
-    """Replace a gold table. With ``keep_on_empty`` an empty result leaves
+def write_gold(df: DataFrame, path: str, keep_on_empty: bool = True, partitions: tuple[str, ...] = ()) -> int:
+    """Replace a whole gold table. With ``keep_on_empty`` an empty result leaves
     the stored table as it was; otherwise an empty table is written."""
     staged = df.checkpoint(eager=True)
     if keep_on_empty and staged.isEmpty():
         return 0
-    staged.write.mode("overwrite").parquet(path)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(path)
     return staged.count()
 
 
@@ -125,11 +127,13 @@ def write_partitions(df: DataFrame, path: str, partitions: tuple[str, ...]) -> i
 
 def read_or_default(spark: SparkSession, path: str, default: DataFrame | None = None, schema=None,
                     drop: tuple[str, ...] = ()) -> DataFrame | None:
-    """A stored table, or ``default`` when it does not exist."""
+    """A stored table, or ``default`` when it does not exist. Other faults are raised."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path).drop(*drop)
-    except AnalysisException:
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return default
 
 

@@ -80,7 +80,7 @@ def refresh_gold(spark: SparkSession, lake_root: str, touched: dict, positions:
     silver_df = lake.read_or_default(spark, lake.table_path(lake_root, "market_candles"), schema=schemas.SILVER)
     mine = silver_df.where(F.col("symbol").isin(touched["symbols"]))
     daily_path = lake.table_path(lake_root, "asset_daily_metrics")
-    lake.write_partitions(metrics.daily_metrics(candles.silver_view(mine)), daily_path, ("symbol",))
+    lake.write_partitions(metrics.daily_metrics(candles.silver_view(mine)), daily_path, lake.DAILY_PARTITIONS)
     parts = silver_df.where(_partition_filter(touched["partitions"])).drop("month")
     lake.write_partitions(lake.with_month(metrics.intraday_metrics(parts)),
                           lake.table_path(lake_root, "asset_intraday_metrics"), lake.SILVER_PARTITIONS)

@@ -106,3 +106,9 @@ def test_event_candles_skip_events_without_time(spark):
     assert bar.open_time_utc == dt.datetime(2026, 1, 1, 10, 0)
     assert (bar.open, bar.high, bar.low, bar.close) == (100.0, 104.0, 100.0, 104.0)
     assert bar.volume == 3.0 and bar.trade_count == 2
+
+
+def test_order_lines_without_ship_date_give_no_day(spark):
+    lines = spark.sql("SELECT * FROM VALUES (1L, 1, 10.0D, 2.0D, 'A', DATE'2026-01-05'), (2L, 1, 99.0D, 1.0D, 'A', NULL) "
+                      "AS t(l_orderkey, l_linenumber, l_extendedprice, l_quantity, l_returnflag, l_shipdate)")
+    assert [(r.symbol, r.high) for r in candles.lineitem_daily_candles(lines).collect()] == [("A", 10.0)]

@@ -3,9 +3,12 @@
 import os
 import tempfile
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from candlelake.operators import candles, metrics, quality, trading
+from candlelake import schemas
+from candlelake.operators import candles, metrics, quality, storage, trading
 from candlelake.plans import refresh
 from candlelake.sources import exchange, lake
 from candlelake.sources.tables import read_table
@@ -110,6 +113,51 @@ def test_refresh_twice_is_stable(spark, sf001):
     assert capped.count() == 5
 
 
+def test_stream_after_refresh_keeps_untouched_symbols(spark, sf001):
+    root = tempfile.mkdtemp(prefix="candlelake-lake-")
+    refresh.refresh(spark, sf001, root)
+    daily_path = lake.table_path(root, "asset_daily_metrics")
+    before = _pandas(spark.read.schema(schemas.DAILY).parquet(daily_path), ["symbol", "date"])
+    exposures = spark.read.parquet(lake.table_path(root, "portfolio_exposures")).count()
+    envelopes = read_table(spark, sf001, "kline_envelopes").where("landed_path LIKE '%symbol=QVELUSDT/%'")
+    touched = lake_stream.merge_silver(spark, envelopes, lake.table_path(root, "market_candles"))
+    assert touched["symbols"] == ["QVELUSDT"]
+    lake_stream.refresh_gold(spark, root, touched, read_table(spark, sf001, "positions"))
+    spark.catalog.refreshByPath(daily_path)
+    after = _pandas(spark.read.schema(schemas.DAILY).parquet(daily_path), ["symbol", "date"])
+    assert before["symbol"].nunique() > 1
+    pd.testing.assert_frame_equal(after, before)
+    assert spark.read.parquet(lake.table_path(root, "portfolio_exposures")).count() == exposures
+
+
+def test_exchange_source_prefers_usable_responses(spark, scratch_dir):
+    # Made-up responses: the newest failed, or came back as broken JSON.
+    rows = [("/api/v3/ticker/24hr", "AUSDT", None, "{}", 1, 200, '{"n": 1}'), ("/api/v3/ticker/24hr", "AUSDT", None, "{}", 2, 200, '{"n": '),
+            ("/api/v3/ticker/24hr", "AUSDT", None, "{}", 3, 500, '{"n": 3}'), ("/api/v3/ticker/24hr", "BUSDT", None, "{}", 1, 500, "")]
+    recorded = spark.createDataFrame(rows, "endpoint string, symbol string, interval string, request_params string, t long, http_status int, body string")
+    recorded.withColumn("requested_at", F.timestamp_seconds("t")).drop("t").write.parquet(f"{scratch_dir}/responses")
+    exchange.register(spark)
+    reader = (spark.read.format("exchange").option("endpoint", "/api/v3/ticker/24hr").option("symbols", "AUSDT,BUSDT")
+              .option("transport", "replay").option("replay", f"{scratch_dir}/responses"))
+    assert {(r.symbol, r.http_status, r.body) for r in reader.load().collect()} == {("AUSDT", 200, '{"n": 1}'), ("BUSDT", 500, "")}
+
+
+def test_exchange_source_rejects_too_large_a_limit():
+    with pytest.raises(ValueError, match="limit"):
+        exchange.ExchangeReader({"symbols": "AUSDT", "limit": "1001", "base_url": "https://exchange.example"})
+
+
+def test_trade_estimate_of_a_large_day(spark):
+    trades = spark.range(150_000).selectExpr("'AUSDT' AS symbol", "id AS trade_id", "timestamp'2026-01-05 12:00:00' AS trade_time")
+    row = trading.approx_daily_unique_trades(trades.unionAll(trades)).first()
+    assert row.rows_received == 300_000 and abs(row.unique_trades - 150_000) < 0.05 * 150_000
+
+
+def test_storage_share_is_rounded_once(spark):
+    listing = spark.sql("SELECT 'a' AS path, 'gold' AS layer, 'd' AS dataset, 262143L AS size_bytes, current_timestamp() AS modified_at, 1L AS file_id")
+    assert storage.storage_usage(listing, limit_mb=500).first().pct_of_limit == 0.0
+
+
 def test_exchange_source_replays_latest_response(spark, sf01):
     exchange.register(spark)
     responses = read_table(spark, sf01, "feed_responses").where("endpoint = '/api/v3/klines'")
@@ -117,7 +165,8 @@ def test_exchange_source_replays_latest_response(spark, sf01):
     df = (spark.read.format("exchange").option("symbols", ",".join(sorted({r.symbol for r in series})))
           .option("intervals", ",".join(sorted({r.interval for r in series})))
           .option("transport", "replay").option("replay", f"{sf01}/feed_responses.parquet").load())
-    latest = responses.groupBy("symbol", "interval").agg(F.max("requested_at").alias("t"))
+    usable = F.udf(exchange.usable, "boolean")("http_status", "body")
+    latest = responses.groupBy("symbol", "interval").agg(F.max(F.struct(usable, "requested_at"))["requested_at"].alias("t"))
     assert df.count() == latest.count()
     joined = df.join(latest, ["symbol", "interval"])
     assert joined.where(F.col("requested_at") != F.col("t")).count() == 0
