@@ -3,8 +3,9 @@
 A text is a weighted set of five-word shingles. Improved consistent weighted
 sampling draws samples that two texts share with a probability equal to their
 weighted Jaccard similarity. Texts that agree on a whole band of samples meet
-in a bucket. There they are compared with leaders of the bucket, not with each
-other, so a group of copies costs its size and not its square.
+in a bucket. There they are compared with leaders of the bucket until no two
+classes of it are left uncompared. Members of one class need no comparison, so
+a group of copies costs about its size and not its square.
 """
 
 from __future__ import annotations
@@ -154,45 +155,59 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights) -> Da
     return stored(both.select("a", "b", similarity("codes_a", "codes_b").alias("similarity")), "compared")
 
 
-def similar_pairs(members: DataFrame, texts: DataFrame, weights: ShingleWeights, similar: float = SIMILAR) -> DataFrame:
-    """Verified links (a, b) among the members (band, content) of buckets.
+def _merged(named: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (content, root) after joining those that the links (a, b) connect, stored."""
+    ends = (links.join(named.select(F.col("content").alias("a"), F.col("root").alias("root_a")), "a")
+            .join(named.select(F.col("content").alias("b"), F.col("root").alias("root_b")), "b"))
+    roots = connected(ends.where("root_a != root_b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return stored(named.withColumnRenamed("root", "node").join(roots, "node", "left")
+                  .select("content", F.coalesce("root", "node").alias("root")), "classes")
 
-    Each round names leaders and compares all members of a bucket with them:
-    first one member, then the member closest to it, which lies nearer to the
-    middle of a group of copies, then ever more of those that have no link yet,
-    until each of them has led. A text without a link has thus met all of its buckets.
+
+def linked_classes(members: DataFrame, texts: DataFrame, weights: ShingleWeights, similar: float = SIMILAR) -> DataFrame:
+    """(content, root) for every member (band, content) of the buckets: the least text
+    of its class. Two members of a bucket that are similar are always in one class.
+
+    Each round names leaders, compares them with the members of their bucket that are
+    in other classes, and joins classes by the links found. The first leader is any
+    member, the second the one closest to it, which lies nearer to the middle of a group
+    of copies. Then ever more members lead, linked or not, until those of a bucket that
+    have not led are all in one class: every pair of a bucket has then been compared or
+    is in one class. The largest class of a bucket can wait for the others to lead.
     """
+    named = stored(members.select("content", F.col("content").alias("root")).distinct(), "classes")
     compared: list[DataFrame] = []
     led: DataFrame | None = None
     turn = 0
     while True:
+        placed = members.join(named, "content")
         if turn == 0:
             leaders = members.groupBy("band").agg(F.min("content").alias("leader"))
+        elif turn == 1:
+            met = members.join(led, "band").where("content != leader").select(
+                "band", "content", F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b"))
+            leaders = met.join(compared[0], ["a", "b"]).groupBy("band").agg(F.max_by("content", "similarity").alias("leader"))
         else:
-            done = reduce(DataFrame.unionAll, compared)
-            if turn == 1:
-                met = members.join(led, "band").where("content != leader").select(
-                    "band", "content", F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b"))
-                leaders = met.join(done, ["a", "b"]).groupBy("band").agg(F.max_by("content", "similarity").alias("leader"))
-            else:
-                links = done.where(F.col("similarity") >= similar)
-                linked = links.select(F.explode(F.array("a", "b")).alias("content"))
-                slot = F.pmod(F.xxhash64("content", F.lit(turn)), F.lit(8 ** (turn - 2)))
-                leaders = (members.join(linked, "content", "left_anti")
-                           .join(led.withColumnRenamed("leader", "content"), ["band", "content"], "left_anti")
-                           .groupBy("band", slot.alias("slot")).agg(F.min("content").alias("leader")).drop("slot"))
+            waiting = placed.join(led.withColumnRenamed("leader", "content"), ["band", "content"], "left_anti")
+            largest = (waiting.groupBy("band", "root").count()
+                       .groupBy("band").agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("classes"))
+                       .where("classes > 1").select("band", F.col("most.root").alias("largest")))
+            slot = F.pmod(F.xxhash64("content", F.lit(turn)), F.lit(8 ** (turn - 2)))
+            leaders = (waiting.join(largest, "band").where("root != largest")
+                       .groupBy("band", slot.alias("slot")).agg(F.min("content").alias("leader")).drop("slot"))
         leaders = stored(leaders, "leaders")
         if turn > 1 and leaders.isEmpty():
-            break
-        pairs = (members.join(leaders, "band").where("content != leader")
+            return named
+        leading = leaders.join(named.select(F.col("content").alias("leader"), F.col("root").alias("leader_root")), "leader")
+        pairs = (placed.join(leading, "band").where("root != leader_root")
                  .select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct())
         if compared:
-            pairs = pairs.join(done, ["a", "b"], "left_anti")
+            pairs = pairs.join(reduce(DataFrame.unionAll, compared), ["a", "b"], "left_anti")
         found = _compared(pairs, texts, weights)
+        named = _merged(named, found.where(F.col("similarity") >= similar))
         compared.append(found)
         led = leaders if led is None else led.unionAll(leaders)
         turn += 1
-    return reduce(DataFrame.unionAll, compared).where(F.col("similarity") >= similar).select("a", "b")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -231,10 +246,10 @@ def classes(documents: DataFrame, text: str = "text", key: str = "doc_id", simil
     members = stored(signed.join(shared, "band"), "members")
     partners = stored(coded.join(members.select("content").distinct(), "content", "left_semi").select("content", "codes")
                       .dropDuplicates(["content"]), "partners")
-    roots = connected(similar_pairs(members, partners, weights, similar))
+    roots = linked_classes(members, partners, weights, similar)
     signed = coded.select("key", "content")
     least = signed.where("content is not null").groupBy("content").agg(F.min("key").alias("key"))
-    rooted = least.join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
+    rooted = least.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     named = rooted.groupBy("root").agg(F.min("key").alias("class_id"))
     by_text = rooted.join(named, "root").select("content", "class_id")
     return (signed.where("content is not null").select("key", "content").join(by_text, "content")

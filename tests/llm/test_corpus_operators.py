@@ -38,6 +38,18 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in near_duplicates.distinct_documents(documents).collect()) == [2, 5, 7, 8]
 
 
+def test_copies_of_copies_share_a_class(spark):
+    rng = np.random.default_rng(3)
+    texts = [[f"w{i}" for i in rng.integers(0, 5000, 200)]]
+    while len(texts) < 400:     # each is an earlier one with three words changed
+        words = list(texts[rng.integers(len(texts))])
+        for at in rng.integers(0, 200, 3):
+            words[at] = f"w{rng.integers(0, 5000)}"
+        texts.append(words)
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.classes(documents).collect()} == {0}
+
+
 def test_leaked_items_are_found(spark):
     item = " ".join(WORDS[:30])
     documents = spark.createDataFrame([(1, "before " + item + " after"), (2, " ".join(WORDS[100:150])), (3, None)], "doc_id long, text string")
