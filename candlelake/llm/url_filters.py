@@ -30,6 +30,12 @@ def targets(url: Column) -> Column:
     return F.when(host(url) != "", F.array_distinct(F.concat(F.array(address(url)), domains))).otherwise(F.array().cast("array<string>"))
 
 
+def listed(target: Column) -> Column:
+    """A list's target with its host in lower case. Paths keep their case, as in ``address``."""
+    name = F.substring_index(target, "/", 1)
+    return F.concat(F.lower(name), F.substr(target, F.length(name) + 1))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """(list_name, target, valid_from, valid_to) from entries (list_name, target, listed_at, blocked).
 
@@ -38,7 +44,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     repeat the state before them are merged into it. Entries without a target or time are void.
     """
     states = (entries.where("target is not null and listed_at is not null and blocked is not null")
-              .groupBy("list_name", F.lower("target").alias("target"), "listed_at").agg(F.max("blocked").alias("blocked")))
+              .groupBy("list_name", listed(F.col("target")).alias("target"), "listed_at").agg(F.max("blocked").alias("blocked")))
     history = Window.partitionBy("list_name", "target").orderBy("listed_at")
     changes = states.withColumn("before", F.lag("blocked", 1, False).over(history)).where("blocked != before")
     return (changes.withColumn("valid_to", F.lead("listed_at").over(history)).where("blocked")

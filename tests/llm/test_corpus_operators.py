@@ -1,9 +1,11 @@
 """Small checks of the corpus operators; all texts are made up for the tests."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
-from candlelake.llm import archives, decontamination, near_duplicates, page_text, token_files
+from candlelake.llm import archives, decontamination, near_duplicates, page_text, token_files, url_filters
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -58,6 +60,15 @@ def test_leaked_items_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(documents, items).collect()) == [2, 3]
 
 
+def test_listed_paths_match_in_their_case(spark):
+    time = datetime(2026, 1, 2)
+    captures = spark.createDataFrame([(1, "https://Example.com/Story", time), (2, "https://example.com/story", time),
+                                      (3, "https://sub.other.org/A", time)], "page_id long, url string, fetched_at timestamp")
+    entries = spark.createDataFrame([("a", "EXAMPLE.com/Story", datetime(2026, 1, 1), True), ("a", "Other.org", datetime(2026, 1, 1), True)],
+                                    "list_name string, target string, listed_at timestamp, blocked boolean")
+    assert {r.page_id: r.blocked for r in url_filters.judge_captures(captures, entries).collect()} == {1: True, 2: False, 3: True}
+
+
 def test_main_text_of_new_pages():
     model, rng = page_text.train_on_composed_pages(pages=150), np.random.default_rng(99)
     same = 0
