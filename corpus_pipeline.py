@@ -24,8 +24,12 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the learned languages; null texts and those without a letter go."""
-    labelled = label_languages(_packed(docs), fit_language_model(docs))
+    """Documents in one of the learned languages; null texts and those without a letter go.
+    Where no document has a language label, none is learned, and all other texts stay."""
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    labelled = label_languages(_packed(docs), model)
     return labelled.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from candlelake.llm import archives, decontamination, near_duplicates, page_text, token_files, url_filters
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -77,3 +78,9 @@ def test_main_text_of_new_pages():
         truth = np.array([1.0, *(float(page.main[i]) for i in range(1, len(page.nodes)))])
         same += page.text(model.chances(page.features())) == page.text(truth)
     assert same >= 45
+
+
+def test_unlabelled_documents_stay(spark):
+    documents = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 + 3", None), (4, None, None)],
+                                      "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, documents, "").collect()) == [1, 2]
