@@ -191,7 +191,7 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-total))
 
 
-def train(rows: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 4, rate: float = 0.3) -> BoostedTrees:
+def train(rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 4, rate: float = 0.3) -> BoostedTrees:
     """Boosting with logistic loss; splits are searched at quantiles of each feature."""
     cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 18)[:-1])) for column in rows.T]
     bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, rows.T)])
@@ -274,7 +274,7 @@ class _LabelledPage(Page):
             self.main[before] = tag in ("html", "body") or any(k == "data-main" for k, _ in attrs)
 
 
-def train_on_composed_pages(pages: int = 300, seed: int = 5) -> BoostedTrees:
+def train_on_composed_pages(pages: int = 500, seed: int = 5) -> BoostedTrees:
     rng = np.random.default_rng(seed)
     made = [_LabelledPage(composed_page(rng)) for _ in range(pages)]
     return train(np.concatenate([p.features()[1:] for p in made]), np.array([p.main[i] for p in made for i in range(1, len(p.nodes))], float))

@@ -84,3 +84,12 @@ def test_unlabelled_documents_stay(spark):
     documents = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 + 3", None), (4, None, None)],
                                       "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, documents, "").collect()) == [1, 2]
+
+
+def test_footer_of_a_short_page_is_dropped():
+    links = "".join(f"<li><a href='/{word}'>{word}</a></li>" for word in ("Home", "News", "Weather", "Sport", "Travel", "About"))
+    page = page_text.Page(f"<html><body><nav><ul>{links}</ul></nav><div class='ad'>Buy one of these and get another one.</div>"
+                          "<article><h1>A short title of a very short page here.</h1><p><b>A short title of a very short page here.<br></article>"
+                          "<footer>&copy; www.pages.example.com &middot; Imprint of the whole site. Terms apply.</footer></body></html>")
+    text = page.text(page_text.train_on_composed_pages().chances(page.features()))
+    assert "A short title" in text and "Imprint" not in text
