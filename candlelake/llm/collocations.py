@@ -26,7 +26,7 @@ _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"ab
 
 # Bytes of text hashed at a time, and bytes of short texts counted together.
 HASHED_AT_ONCE = 1 << 20
-COUNTED_AT_ONCE = 1 << 23
+COUNTED_AT_ONCE = 1 << 21
 
 # The filter has this many bits at every size of the corpus: 8 MB.
 FILTER_BITS = 26
@@ -108,7 +108,7 @@ class Words:
 
 
 class PhraseHashes:
-    """Fingerprints of phrases, and a second, independent hash. Equal phrases of two languages differ."""
+    """Fingerprints of phrases, and a second, independent hash of 31 bits. Equal phrases of two languages differ."""
 
     def __init__(self, bits: int):
         self.narrow = np.uint64(64 - bits)
@@ -124,7 +124,7 @@ class PhraseHashes:
         return (self._hashed(0, words, firsts, length, seed) >> self.narrow) << self.narrow
 
     def second(self, words: Words, firsts: np.ndarray, length: int, seed: np.uint64) -> np.ndarray:
-        return self._hashed(1, words, firsts, length, seed)
+        return (self._hashed(1, words, firsts, length, seed) >> np.uint64(33)).astype(np.int32)
 
 
 def _language_seed(language: str) -> np.uint64:
@@ -162,7 +162,7 @@ def fingerprint_counts(texts: DataFrame, length: int, shorter: FrequentFilter |
                     continue
                 found = hashes.first(words, firsts, length, seed)
                 order = np.argsort(found)
-                found, second = found[order], hashes.second(words, firsts, length, seed)[order].view(np.int64)
+                found, second = found[order], hashes.second(words, firsts, length, seed)[order]
                 starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
                 rows = pa.array(joined[np.searchsorted(ends, words.starts[firsts[order[starts]]], side="right")])
                 yield pa.RecordBatch.from_arrays(
@@ -172,23 +172,25 @@ def fingerprint_counts(texts: DataFrame, length: int, shorter: FrequentFilter |
                     ["lang", "fingerprint", "count", "doc_id", "least", "most"])
 
     key = texts.schema["doc_id"].dataType.simpleString()
-    found = texts.mapInArrow(counted, f"lang string, fingerprint bigint, count bigint, doc_id {key}, least bigint, most bigint")
+    found = texts.mapInArrow(counted, f"lang string, fingerprint bigint, count bigint, doc_id {key}, least int, most int")
     return found.groupBy("lang", "fingerprint").agg(
         F.sum("count").alias("count"), F.min("doc_id").alias("doc_id"), F.min("least").alias("least"), F.max("most").alias("most"))
 
 
 def phrases_at(texts: DataFrame, pointers: DataFrame, bits: int) -> DataFrame:
-    """The words behind pointers (lang, least, length, count, doc_id): (lang, phrase, length, count). Phrases
-    are told by their second hash, as another phrase of the document may have the fingerprint."""
+    """The words behind pointers (lang, fingerprint, least, length, count, doc_id): (lang, phrase, length,
+    count). Phrases are told by both hashes, as another one in the document may have the fingerprint."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = PhraseHashes(bits)
         for batch in batches:
             for lang, text, asked in zip(batch.column("lang"), batch.column("text"), batch.column("asked")):
                 words, lang, asked = Words(text.as_py() or b"", hashes), lang.as_py(), asked.values
-                wanted, lengths, counts = (asked.field(c).to_numpy() for c in ("least", "length", "count"))
+                seed = _language_seed(lang)
+                wanted, lengths, counts = (asked.field(c).to_numpy() for c in ("both", "length", "count"))
                 for length in np.unique(lengths).tolist():
                     firsts = words.phrases(length)
-                    found, at = np.unique(hashes.second(words, firsts, length, _language_seed(lang)).view(np.int64), return_index=True)
+                    both = hashes.first(words, firsts, length, seed).view(np.int64) ^ hashes.second(words, firsts, length, seed)
+                    found, at = np.unique(both, return_index=True)
                     _, held, place = np.intersect1d(found, wanted[lengths == length], assume_unique=True, return_indices=True)
                     phrases = [words.written(first, length) for first in firsts[at[held]].tolist()]
                     yield pa.RecordBatch.from_arrays(
@@ -197,7 +199,7 @@ def phrases_at(texts: DataFrame, pointers: DataFrame, bits: int) -> DataFrame:
                         ["lang", "phrase", "length", "count"])
 
     grouped = pointers.groupBy(F.col("lang").alias("of"), F.col("doc_id").alias("id")).agg(
-        F.collect_list(F.struct("least", "length", "count")).alias("asked"))
+        F.collect_list(F.struct(F.col("fingerprint").bitwiseXOR(F.col("least")).alias("both"), "length", "count")).alias("asked"))
     held = texts.join(grouped, texts["doc_id"].eqNullSafe(grouped["id"]) & (texts["lang"] == grouped["of"]))
     found = held.select("lang", "text", "asked").mapInArrow(read, "lang string, phrase string, length bigint, count bigint")
     # Rows that share a doc_id may both hold a phrase.
