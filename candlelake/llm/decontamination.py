@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.inputs import corpus_table, stored
+from candlelake.llm.inputs import as_one_column, corpus_table, stored
 from candlelake.llm.shingles import SHINGLE_WORDS, code_lists, shingles, word_codes
 
 COVERED = 0.8
@@ -102,18 +102,18 @@ def _item_seeds(codes: Column) -> Column:
 
 
 def _searched(documents: DataFrame, benchmark: DataFrame, text: str, item_text: str) -> tuple[DataFrame, DataFrame]:
-    """Documents with ``__seeds``, those they may share with an item; and the
+    """Documents with ``seeds``, those they may share with an item; and the
     stored items (item, codes, seeds)."""
-    items = stored(benchmark.select(F.struct(*benchmark.columns).alias("item"), word_codes(F.col(item_text)).alias("codes"))
+    items = stored(benchmark.select(F.struct(*[benchmark[f"`{c}`"] for c in benchmark.columns]).alias("item"), word_codes(benchmark[item_text]).alias("codes"))
                    .withColumn("seeds", _item_seeds(F.col("codes"))).withColumn("number", F.monotonically_increasing_id()), "items")
     used = items.select(F.explode("seeds").alias("seed")).select(F.pmod("seed", F.lit(SEED_BITS)).cast("int").alias("slot")).distinct().toPandas()["slot"]
     flags = np.zeros(SEED_BITS, bool)
     flags[used.to_numpy(np.intp)] = True
-    return documents.withColumn("__seeds", _known_seeds(word_codes(documents[text]), np.packbits(flags))), items
+    return documents.withColumn("seeds", _known_seeds(word_codes(documents[text]), np.packbits(flags))), items
 
 
 def _leaks(suspects: DataFrame, items: DataFrame, text: str, covered: float) -> DataFrame:
-    """(__row, item, coverage, tiles) for the stored suspects and the items they leak."""
+    """(row, item, coverage, tiles) for the stored suspects and the items they leak."""
     @F.arrow_udf("array<struct<item_start: int, text_start: int, words: int>>")
     def tiled(item: pa.Array, codes: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_start", pa.int32()), ("text_start", pa.int32()), ("words", pa.int32())]))
@@ -122,14 +122,14 @@ def _leaks(suspects: DataFrame, items: DataFrame, text: str, covered: float) ->
 
     seeds = items.select("number", F.size("codes").alias("words"), F.explode("seeds").alias("seed"))
     # No tile lies outside the seeds, so items with too few of them are settled here.
-    pairs = (suspects.select("__row", F.explode("__seeds").alias("seed")).join(seeds, "seed").groupBy("__row", "number")
+    pairs = (suspects.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").groupBy("row", "number")
              .agg(F.count("*").alias("shared"), F.first("words").alias("words"))
-             .where(F.col("shared") * SHINGLE_WORDS >= F.lit(covered) * F.col("words")).select("__row", "number"))
-    both = (pairs.join(suspects.select("__row", word_codes(F.col(text)).alias("text_codes")), "__row")
+             .where(F.col("shared") * SHINGLE_WORDS >= F.lit(covered) * F.col("words")).select("row", "number"))
+    both = (pairs.join(suspects.select("row", word_codes(F.col(text)).alias("text_codes")), "row")
             .join(items.select("number", "item", "codes"), "number"))
     share = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["words"]) / F.size("codes")
     return (both.withColumn("tiles", tiled("codes", "text_codes")).withColumn("coverage", share)
-            .where(F.col("coverage") >= covered).select("__row", "item", "coverage", "tiles"))
+            .where(F.col("coverage") >= covered).select("row", "item", "coverage", "tiles"))
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text",
@@ -140,17 +140,18 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, text: str = "text",
     null ones included, match nothing. Repeated documents and items each give their own rows.
     """
     searched, items = _searched(documents.select(key, text), benchmark, text, item_text)
-    suspects = stored(searched.where(F.size("__seeds") > 0).withColumn("__row", F.monotonically_increasing_id()), "suspects")
-    return suspects.select("__row", key).join(_leaks(suspects, items, text, covered), "__row").drop("__row")
+    suspects = stored(searched.where(F.size("seeds") > 0).withColumn("row", F.monotonically_increasing_id()), "suspects")
+    return suspects.select("row", key).join(_leaks(suspects, items, text, covered), "row").drop("row")
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text",
                   covered: float = COVERED) -> DataFrame:
     """The documents that leak no item. Only documents that share a seed with one are shuffled."""
-    searched, items = _searched(documents, benchmark, text, item_text)
-    suspects = stored(searched.where(F.size("__seeds") > 0).withColumn("__row", F.monotonically_increasing_id()), "suspects")
-    cleared = suspects.join(_leaks(suspects, items, text, covered), "__row", "left_anti").drop("__row", "__seeds")
-    return searched.where(F.size("__seeds") == 0).drop("__seeds").unionAll(cleared)
+    text = f"document.{text}"
+    searched, items = _searched(as_one_column(documents, "document"), benchmark, text, item_text)
+    suspects = stored(searched.where(F.size("seeds") > 0).withColumn("row", F.monotonically_increasing_id()), "suspects")
+    cleared = suspects.join(_leaks(suspects, items, text, covered), "row", "left_anti").select("document")
+    return searched.where(F.size("seeds") == 0).select("document").unionAll(cleared).select("document.*")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

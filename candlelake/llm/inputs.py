@@ -37,6 +37,19 @@ def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int, max_
     return labelled.where(draw < F.coalesce(share[F.col(label)], F.lit(0.0)))
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A column name that the rows do not have: ``name``, with underscores added if needed."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def as_one_column(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a single struct column, so that columns added beside it can't clash with theirs."""
+    return rows.select(F.struct(*[rows[f"`{c}`"] for c in rows.columns]).alias(name))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """The rows, written once as Parquet in the cluster's shared folder.
 

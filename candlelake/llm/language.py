@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.inputs import corpus_table, fold, sample_per_class
+from candlelake.llm.inputs import corpus_table, fold, sample_per_class, spare_name
 
 UNDETERMINED = "und"
 
@@ -198,13 +198,14 @@ def train(texts: list[str], labels: list[str], steps: int = 550, batch: int = 25
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                       per_language: int = TEXTS_PER_LANGUAGE) -> ByteLanguageModel:
-    """Train on about ``per_language`` texts of each language, drawn by key hash.
-    From each, a stretch of ``CHARS_PER_TEXT`` characters is read."""
+                       per_language: int = TEXTS_PER_LANGUAGE, max_languages: int = 256,
+                       per_text: int = CHARS_PER_TEXT) -> ByteLanguageModel:
+    """Train on about ``per_language`` texts of each of the ``max_languages`` most frequent
+    languages, drawn by key hash. From each, a stretch of ``per_text`` characters is read."""
     rows = labelled.where(F.length(text) > 0).select(F.col(key).alias("k"), F.col(lang).alias("label"), F.col(text).alias("t"))
-    spare = F.greatest(F.length("t") - CHARS_PER_TEXT, F.lit(1))
-    part = F.substring("t", F.lit(1) + F.pmod(F.xxhash64("k"), spare).cast("int"), F.lit(CHARS_PER_TEXT))
-    sample = sample_per_class(rows, "label", "k", per_language).select("k", "label", part.alias("t")).collect()
+    spare = F.greatest(F.length("t") - per_text, F.lit(1))
+    part = F.substring("t", F.lit(1) + F.pmod(F.xxhash64("k"), spare).cast("int"), F.lit(per_text))
+    sample = sample_per_class(rows, "label", "k", per_language, max_languages).select("k", "label", part.alias("t")).collect()
     sample.sort(key=lambda r: (str(r.k), r.label, r.t))
     return train([r.t for r in sample], [r.label for r in sample])
 
@@ -229,10 +230,8 @@ def label_languages(documents: DataFrame, model: ByteLanguageModel, text: str =
                 scores[known] = np.clip(chances.max(1), 0, 1)
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    kept = [documents[f"`{c}`"] for c in documents.columns if c not in ("lang_pred", "score")]
-    return (documents.select(*kept, labelled(documents[text]).alias("__label"))
-            .select(*[F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score")],
-                    "__label.lang_pred", "__label.score"))
+    kept, label = [f"`{c}`" for c in documents.columns if c not in ("lang_pred", "score")], spare_name(documents, "label")
+    return documents.select(*kept, labelled(documents[text]).alias(label)).select(*kept, f"{label}.lang_pred", f"{label}.score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

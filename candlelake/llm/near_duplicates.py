@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.inputs import corpus_table, stored
+from candlelake.llm.inputs import corpus_table, spare_name, stored
 from candlelake.llm.shingles import code_lists, coded_texts, shingles
 
 SIMILAR = 0.8
@@ -262,9 +262,10 @@ def distinct_documents(documents: DataFrame, text: str = "text", key: str = "doc
 
     Documents without words stay. Rows equal in key and text are one document.
     """
-    marked = documents.withColumn("__row", F.struct(documents[key].alias("key"), F.xxhash64(documents[text]).alias("text")))
-    others = classes(marked, text, "__row").where("class_id != __row").select("__row")
-    return marked.join(others, "__row", "left_anti").dropDuplicates(["__row"]).drop("__row")
+    row = spare_name(documents, "row")
+    marked = documents.withColumn(row, F.struct(documents[key].alias("key"), F.xxhash64(documents[text]).alias("text")))
+    others = classes(marked, text, row).where(F.col("class_id") != F.col(row)).select(row)
+    return marked.join(others, row, "left_anti").dropDuplicates([row]).drop(row)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

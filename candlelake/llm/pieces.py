@@ -47,7 +47,7 @@ def marked_words(text: str) -> list[str]:
     """The marked words of a text, each without its first marker."""
     if not text:
         return []
-    if MARK in text or "  " in text or text[-1] == " ":
+    if MARK in text or "  " in text or " " in (text[0], text[-1]):
         return MARKED_WORD.findall(" " + text)
     return text.split(" ")   # the same for single spaces, and faster
 

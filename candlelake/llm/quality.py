@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.inputs import corpus_table, stored
+from candlelake.llm.inputs import corpus_table, spare_name, stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -34,12 +34,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 # second on it votes bad, and between them it abstains. Without a first bound
 # the rule only finds faults: a text that lacks the fault gets no vote from it.
 RULES: dict[str, tuple[Callable[[], Column], float | None, float]] = {
-    "symbols": (lambda: F.col("n_symbols") / F.col("n_words"), 0.05, 0.2),
-    "odd_words": (lambda: 1 - F.col("n_plain_words") / F.col("n_words"), 0.15, 0.4),
-    "word_length": (lambda: F.abs(F.col("word_chars") / F.col("n_words") - 6.5), 2.5, 5.0),
-    "repeated_words": (lambda: F.col("n_repeat_words") / F.col("n_words"), None, 0.35),
-    "repeated_lines": (lambda: F.col("n_dup_lines") / F.col("n_lines"), None, 0.4),
-    "capitals": (lambda: F.col("n_capitals") / F.col("word_chars"), None, 0.4),
+    "symbols": (lambda: F.try_divide("n_symbols", "n_words"), 0.05, 0.2),
+    "odd_words": (lambda: 1 - F.try_divide("n_plain_words", "n_words"), 0.15, 0.4),
+    "word_length": (lambda: F.abs(F.try_divide("word_chars", "n_words") - 6.5), 2.5, 5.0),
+    "repeated_words": (lambda: F.try_divide("n_repeat_words", "n_words"), None, 0.35),
+    "repeated_lines": (lambda: F.try_divide("n_dup_lines", "n_lines"), None, 0.4),
+    "capitals": (lambda: F.try_divide("n_capitals", "word_chars"), None, 0.4),
 }
 
 # Where the estimates start: the share of good texts, and how often a rule votes
@@ -62,23 +62,17 @@ def repeated_words(words: Column) -> Column:
     positions, so that equal windows become neighbours. The cost is at most
     that of a sort, for any text.
     """
-    low, high = F.lit((1 << 24) - 1), F.lit(-(1 << 24))
-
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda at, i: F.when(i == 0, F.lit(3)).otherwise(F.least(F.lit(3), at - starts[i - 1])))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + step)
 
     def repeats(hashes: Column) -> Column:
-        def equal(here: Column, there: Column) -> Column:
-            return ((here.bitwiseAND(high) == there.bitwiseAND(high))
-                    & (hashes[here.bitwiseAND(low).cast("int")] == hashes[there.bitwiseAND(low).cast("int")]))
-
         def starts(order: Column) -> Column:
-            same = F.filter(order, lambda x, i: ((i > 0) & equal(x, order[F.greatest(i - 1, F.lit(0))]))
-                            | ((i < F.size(order) - 1) & equal(x, order[F.least(i + 1, F.size(order) - 1)])))
-            return F.sort_array(F.transform(same, lambda x: x.bitwiseAND(low)))
+            same = F.filter(order, lambda x, i: ((i > 0) & (x["hash"] == order[F.greatest(i - 1, F.lit(0))]["hash"]))
+                            | ((i < F.size(order) - 1) & (x["hash"] == order[F.least(i + 1, F.size(order) - 1)]["hash"])))
+            return F.sort_array(F.transform(same, lambda x: x["at"]))
 
-        keyed = F.transform(hashes, lambda h, i: h.bitwiseAND(high).bitwiseOR(i.cast("long")))
+        keyed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
         return (F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long"))
                 .otherwise(_with(_with(F.sort_array(keyed), starts), covered)))
 
@@ -93,6 +87,7 @@ def repeated_words(words: Column) -> Column:
 def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents with the ``MEASURES`` of each whole text, all bigint.
     A null text measures as an empty one. Input columns of these names are replaced."""
+    words, split_lines = spare_name(documents, "words"), spare_name(documents, "lines")
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in MEASURES]
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
@@ -100,13 +95,13 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     def without(pattern: str) -> Column:
         return F.length(whole) - F.length(F.regexp_replace(whole, pattern, ""))
 
-    split = documents.select(*kept, F.array_remove(F.split(whole, SPACES), "").alias("__words"), lines.alias("__lines"),
+    split = documents.select(*kept, F.array_remove(F.split(whole, SPACES), "").alias(words), lines.alias(split_lines),
                              without(SYMBOLS).alias("n_symbols"), without(r"\p{Lu}+").alias("n_capitals"),
                              F.regexp_count(whole, F.lit(PLAIN_WORD)).alias("n_plain_words"))
     numbers = {
-        "n_words": F.size("__words"), "word_chars": F.length(F.array_join("__words", "")), "n_symbols": F.col("n_symbols"),
-        "n_dup_lines": F.size("__lines") - F.size(F.array_distinct("__lines")),
-        "n_repeat_words": repeated_words(F.col("__words")), "n_lines": F.size("__lines"),
+        "n_words": F.size(words), "word_chars": F.length(F.array_join(words, "")), "n_symbols": F.col("n_symbols"),
+        "n_dup_lines": F.size(split_lines) - F.size(F.array_distinct(split_lines)),
+        "n_repeat_words": repeated_words(F.col(words)), "n_lines": F.size(split_lines),
         "n_capitals": F.col("n_capitals"), "n_plain_words": F.col("n_plain_words"),
     }
     return split.select(*kept, *[numbers[name].cast("long").alias(name) for name in MEASURES])

@@ -35,7 +35,7 @@ MAGIC = b"IDS8"
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 ESCAPE = len(COUNTS)
 
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 17
 FILE_BYTES = 64 << 20
 
 MANIFEST = "path string, part long, number long, documents long, ids long"

@@ -8,6 +8,7 @@ only document labels, yet the fitted model also tells which sentences offend.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,11 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.inputs import corpus_table, fold, sample_per_class
+from candlelake.llm.inputs import corpus_table, fold, sample_per_class, spare_name
 
-# Labelled texts drawn per class for training, and the longest text drawn.
+# Labelled texts drawn per class for training, and the characters read of each.
 TEXTS_PER_CLASS = 4000
-LONGEST_TRAINING_TEXT = 20_000
+CHARS_PER_TEXT = 20_000
+
+# Features whose weights are summed at a time in training.
+FEATURES_AT_ONCE = 1 << 20
 
 # Words and word beginnings must occur in this many sampled texts to get a weight.
 LEAST_TEXTS = 5
@@ -77,30 +81,39 @@ def train(texts: list[str], toxic: list[int], rounds: int = 300, rate: float = 0
     """
     if len(set(toxic)) < 2:
         return SentenceModel({}, 40.0 if set(toxic) == {1} else -40.0)
-    bags = [[[f for word in WORD.findall(s.lower()) for f in word_features(word)] for s in SENTENCE.findall(text)]
-            or [[]] for text in texts]
-    seen = Counter(word for bag in bags for word in {w for sentence in bag for w in sentence})
-    index = {word: i for i, word in enumerate(sorted(w for w, n in seen.items() if n >= LEAST_TEXTS))}
-    words, sentence_of, document_of = [], [], []
-    for at, bag in enumerate(bags):
-        for sentence in bag:
-            known = [index[w] for w in sentence if w in index]
-            words.extend(known)
-            sentence_of.extend([len(document_of)] * len(known))
-            document_of.append(at)
-    words, sentence_of, document_of = (np.array(x, np.int64) for x in (words, sentence_of, document_of))
+    seen = Counter(feature for text in texts for feature in
+                   {f for sentence in SENTENCE.findall(text) for word in WORD.findall(sentence.lower()) for f in word_features(word)})
+    index = {feature: i for i, feature in enumerate(sorted(f for f, n in seen.items() if n >= LEAST_TEXTS))}
+    del seen
+    # Numbers of the known features, how many each sentence has, and how many sentences each text has.
+    features, lengths, sentences = array("i"), array("i"), array("i")
+    for text in texts:
+        before = len(lengths)
+        for sentence in SENTENCE.findall(text) or [""]:
+            known = [index[f] for word in WORD.findall(sentence.lower()) for f in word_features(word) if f in index]
+            features.extend(known)
+            lengths.append(len(known))
+        sentences.append(len(lengths) - before)
+    features = np.frombuffer(features, np.int32) if features else np.empty(0, np.int32)
+    sentence_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    document_of = np.repeat(np.arange(len(texts)), sentences)
+    parts = [slice(start, start + FEATURES_AT_ONCE) for start in range(0, len(features), FEATURES_AT_ONCE)]
     answer = np.array(toxic) == 1
     share = np.where(answer, 0.5 / answer.sum(), 0.5 / (~answer).sum())
     theta = np.zeros(len(index) + 1)
     theta[-1] = -6.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
-        odds = theta[-1] + np.bincount(sentence_of, theta[words], len(document_of))
+        odds = np.full(len(document_of), theta[-1])
+        for part in parts:
+            odds += np.bincount(sentence_of[part], theta[features[part]], len(document_of))
         chance = 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
         clean = np.exp(np.bincount(document_of, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(texts)))
         pull = np.where(answer, -clean / np.maximum(1 - clean, 1e-12), 1.0) * share
         slope = pull[document_of] * chance
-        slopes = np.append(np.bincount(words, slope[sentence_of], len(index)), slope.sum())
+        slopes = np.append(np.zeros(len(index)), slope.sum())
+        for part in parts:
+            slopes[:-1] += np.bincount(features[part], slope[sentence_of[part]], len(index))
         first += 0.1 * (slopes - first)
         second += 0.01 * (slopes ** 2 - second)
         pace = rate / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)
@@ -110,8 +123,8 @@ def train(texts: list[str], toxic: list[int], rounds: int = 300, rate: float = 0
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
-                       label: str = "toxic", per_class: int = TEXTS_PER_CLASS) -> SentenceModel:
-    """Train on about ``per_class`` labelled texts of each class.
+                       label: str = "toxic", per_class: int = TEXTS_PER_CLASS, per_text: int = CHARS_PER_TEXT) -> SentenceModel:
+    """Train on about ``per_class`` labelled texts of each class, and on the first ``per_text`` characters of each.
 
     A document labelled more than once counts as toxic if any label says so.
     The drawn labels are few by that parameter, so they are broadcast to the
@@ -119,8 +132,8 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, text: str = "tex
     """
     marked = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("k")).agg(F.max(label).alias("y"))
     drawn = sample_per_class(marked, "y", "k", per_class)
-    rows = (documents.where(F.length(text).between(1, LONGEST_TRAINING_TEXT))
-            .select(F.col(key).alias("k"), F.col(text).alias("t"))
+    rows = (documents.where(F.length(text) > 0)
+            .select(F.col(key).alias("k"), F.substring(text, 1, per_text).alias("t"))
             .join(F.broadcast(drawn), "k").collect())
     rows.sort(key=lambda r: (r.k, r.t))
     return train([r.t for r in rows], [r.y for r in rows])
@@ -145,9 +158,8 @@ def score_toxicity(documents: DataFrame, model: SentenceModel, text: str = "text
                               for i in np.flatnonzero(chances >= 0.5)])
             yield pd.DataFrame({"score": scores, "toxic_sentences": found})
 
-    kept = [c for c in documents.columns if c not in ("score", "toxic_sentences")]
-    return (documents.select(*[documents[f"`{c}`"] for c in kept], scored(documents[text]).alias("__scored"))
-            .select(*[F.col(f"`{c}`") for c in kept], "__scored.score", "__scored.toxic_sentences"))
+    kept, found = [f"`{c}`" for c in documents.columns if c not in ("score", "toxic_sentences")], spare_name(documents, "found")
+    return documents.select(*kept, scored(documents[text]).alias(found)).select(*kept, f"{found}.score", f"{found}.toxic_sentences")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,10 @@ from collections.abc import Callable
 import numpy as np
 
 # Distinct words that one Python worker remembers at a time.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+
+# New words given to the tokenizer at a time; its results take far more room than the ids.
+WORDS_AT_ONCE = 4_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,6 +40,8 @@ class WordTable:
         if len(self.ids) + len(new) > REMEMBERED_WORDS:
             self.ids.clear()
             new = list(set().union(*split))
-        self.ids.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode(new))))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            self.ids.update(zip(part, (np.array(ids, "<u4").tobytes() for ids in self.encode(part))))
         known = self.ids.__getitem__
         return [b"".join(map(known, words)) for words in split]

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows sent to Python at a time. Texts are long, so the usual 10,000 take much memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 

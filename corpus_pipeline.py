@@ -11,31 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.decontamination import without_leaks
-from candlelake.llm.inputs import corpus_table, stored
+from candlelake.llm.inputs import as_one_column, corpus_table, stored
 from candlelake.llm.language import UNDETERMINED, fit_language_model, label_languages
 from candlelake.llm.near_duplicates import distinct_documents
 from candlelake.llm.pieces import encode_documents
 from candlelake.llm.quality import judge, measure
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """The text, and the whole row beside it, so that no added column can clash."""
-    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"), docs["text"])
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the learned languages; null texts and those without a letter go.
     Where no document has a language label, none is learned, and all other texts stay."""
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    labelled = label_languages(_packed(docs), model)
+    labelled = label_languages(as_one_column(docs, "document"), model, "document.text")
     return labelled.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and are more likely good than bad."""
-    return judge(stored(measure(_packed(docs)).drop("text"), "measured")).where("kept").select("document.*")
+    return judge(stored(measure(as_one_column(docs, "document"), "document.text"), "measured")).where("kept").select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
