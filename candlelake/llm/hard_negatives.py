@@ -29,6 +29,9 @@ CODEBOOK_ROWS = 10_000
 # Rows scored together, from as many cells as it takes.
 ROWS_AT_ONCE = 1024
 
+# Each search of a block has a fixed cost, so that small blocks don't pay.
+LEAST_BLOCK_ROWS = 16_384
+
 _LOWEST, _HIGHEST = -(2 ** 63), 2 ** 63 - 1
 
 
@@ -151,8 +154,8 @@ class Miner:
     def __init__(self, vectors: DataFrame):
         size = vectors.agg(F.count("vec_id").alias("rows"), F.max(F.size("vector")).alias("width")).first()
         self.width = max(size["width"] or 0, 2)
-        # A block has ten times the root of all rows: blocks and the rows of each grow alike.
-        self.blocks = max(1, math.ceil(math.sqrt(size["rows"]) / 10))
+        # Beyond the least size, a block has ten times the root of all rows: blocks and the rows of each grow alike.
+        self.blocks = max(1, math.ceil(size["rows"] / max(LEAST_BLOCK_ROWS, 10 * math.sqrt(size["rows"]))))
         filled = F.concat("vector", F.array_repeat(F.lit(0), F.lit(self.width) - F.size("vector")))
         self.rows = vectors.select("vec_id", "label", filled.alias("vector"),
                                    F.pmod(F.xxhash64("vec_id"), F.lit(self.blocks)).cast("int").alias("block"))

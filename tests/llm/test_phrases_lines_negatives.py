@@ -32,7 +32,8 @@ def negatives_by_hand(rows):
 
 
 @pytest.mark.parametrize("scale", [0.2, 1e5])
-def test_hard_negatives_equal_a_full_search(spark, scale):
+def test_hard_negatives_equal_a_full_search(spark, scale, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LEAST_BLOCK_ROWS", 100)    # several blocks
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(4, 6))
     rows = [(i, int(rng.integers(4)), [float(x) for x in scale * (centres[i % 4] + rng.normal(size=6))]) for i in range(600)]
