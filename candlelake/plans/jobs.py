@@ -534,7 +534,7 @@ def stream_gold(spark, folder):
     root = _stream_root(spark)
     lake_stream.stream_gold(spark, folder, root, f"{root}/_checkpoints/gold", _t(spark, folder, "positions"),
                             file_glob="kline_envelopes.parquet").awaitTermination()
-    return spark.read.schema(schemas.DAILY).parquet(lake.table_path(root, "asset_daily_metrics")) \
+    return lake.read_or_default(spark, lake.table_path(root, "asset_daily_metrics"), schema=schemas.DAILY) \
         .select(*metrics.DAILY_COLUMNS)
 
 
@@ -546,7 +546,7 @@ def stream_quality(spark, folder):
     lake_stream.stream_quality(spark, folder, root, f"{root}/_checkpoints/quality",
                                _t(spark, folder, "instruments"), config.DEFAULT_AS_OF,
                                file_glob="kline_envelopes.parquet").awaitTermination()
-    return spark.read.parquet(lake.table_path(root, "data_quality_breaks")).select(*quality.BREAK_COLUMNS)
+    return lake.read_or_default(spark, lake.table_path(root, "data_quality_breaks")).select(*quality.BREAK_COLUMNS)
 
 
 def stream_tick_candles(spark, folder):

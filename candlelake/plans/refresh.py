@@ -39,7 +39,7 @@ def refresh(spark: SparkSession, raw_folder: str, lake_root: str, as_of=config.D
         return candles.silver_view(stored)
 
     def daily_table() -> DataFrame:
-        return spark.read.schema(schemas.DAILY).parquet(lake.table_path(lake_root, "asset_daily_metrics"))
+        return lake.read_or_default(spark, lake.table_path(lake_root, "asset_daily_metrics"), schema=schemas.DAILY)
 
     def run(stage, fn):
         try:

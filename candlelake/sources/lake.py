@@ -2,8 +2,8 @@
 
 Silver is Parquet partitioned by interval and event month, range-split
 across writer tasks and sorted by symbol and time within files; a write replaces only the partitions it touches.
-Gold tables are Parquet folders replaced as a whole. Staged writes go
-through the cluster's shared checkpoint folder, never a machine-local one.
+Gold tables are replaced as a whole. Readers never see a half-replaced table
+(see :mod:`candlelake.sources.versions`).
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from candlelake import schemas
 from candlelake.functions.columns import path_folder_value
 from candlelake.session import run_dir
+from candlelake.sources import versions
 
 log = logging.getLogger(__name__)
 
@@ -53,19 +53,13 @@ def with_month(candles: DataFrame) -> DataFrame:
 
 def write_silver(candles: DataFrame, path: str) -> int:
     """Write silver candles, replacing only the (interval, month) partitions
-    present in ``candles``; nothing is written for empty input. The rows are
-    staged in a checkpoint first, so the source may be the table itself."""
-    staged = with_month(candles).checkpoint(eager=True)
-    if staged.isEmpty():
-        return 0
+    present in ``candles``; nothing is written for empty input."""
     # Range partitioning on (partition, symbol, time) balances writer tasks
     # even when one month or one symbol holds most rows; each task writes a
     # sorted run into the few partition folders its range spans.
     order = (*SILVER_PARTITIONS, "symbol", "open_time_utc")
-    (staged.repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*SILVER_PARTITIONS).parquet(path))
-    return staged.count()
+    return versions.write(with_month(candles).repartitionByRange(*order).sortWithinPartitions(*order), path,
+                          SILVER_PARTITIONS, versions.REPLACE_PARTITIONS)
 
 
 # Bronze kline envelopes as landed JSON: provenance metadata and the kline
@@ -108,33 +102,19 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame | None:
 def write_gold(df: DataFrame, path: str, keep_on_empty: bool = True, partitions: tuple[str, ...] = ()) -> int:
     """Replace a whole gold table. With ``keep_on_empty`` an empty result leaves
     the stored table as it was; otherwise an empty table is written."""
-    staged = df.checkpoint(eager=True)
-    if keep_on_empty and staged.isEmpty():
-        return 0
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(path)
-    return staged.count()
+    return versions.write(df, path, partitions, keep_on_empty=keep_on_empty)
 
 
 def write_partitions(df: DataFrame, path: str, partitions: tuple[str, ...]) -> int:
-    """Replace only the partitions present in ``df`` (staged first)."""
-    staged = df.checkpoint(eager=True)
-    if staged.isEmpty():
-        return 0
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*partitions).parquet(path)
-    return staged.count()
+    """Replace only the partitions present in ``df``."""
+    return versions.write(df, path, partitions, versions.REPLACE_PARTITIONS)
 
 
 def read_or_default(spark: SparkSession, path: str, default: DataFrame | None = None, schema=None,
                     drop: tuple[str, ...] = ()) -> DataFrame | None:
     """A stored table, or ``default`` when it does not exist. Other faults are raised."""
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path).drop(*drop)
-    except AnalysisException as fault:
-        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return default
+    stored = versions.read(spark, path, schema)
+    return default if stored is None else stored.drop(*drop)
 
 
 def register_views(spark: SparkSession, lake_root: str) -> DataFrame:

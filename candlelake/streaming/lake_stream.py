@@ -84,7 +84,7 @@ def refresh_gold(spark: SparkSession, lake_root: str, touched: dict, positions:
     parts = silver_df.where(_partition_filter(touched["partitions"])).drop("month")
     lake.write_partitions(lake.with_month(metrics.intraday_metrics(parts)),
                           lake.table_path(lake_root, "asset_intraday_metrics"), lake.SILVER_PARTITIONS)
-    daily_df = spark.read.schema(schemas.DAILY).parquet(daily_path)
+    daily_df = lake.read_or_default(spark, daily_path, schema=schemas.DAILY)
     lake.write_gold(portfolio.portfolio_exposures(positions, daily_df),
                     lake.table_path(lake_root, "portfolio_exposures"))
 
@@ -125,7 +125,7 @@ def refresh_quality(spark: SparkSession, lake_root: str, instruments: DataFrame,
     newest = newest_old.unionByName(batch_newest).groupBy("symbol").agg(
         F.max("open_time_utc").alias("open_time_utc"))
     lake.write_gold(newest, newest_path, keep_on_empty=False)
-    newest = spark.read.schema(NEWEST_SCHEMA).parquet(newest_path)
+    newest = lake.read_or_default(spark, newest_path, schema=NEWEST_SCHEMA)
 
     months = sorted({m for _, m in touched["partitions"]})
     parts = silver_df.where(_partition_filter(touched["partitions"])).drop("month")

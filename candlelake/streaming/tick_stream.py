@@ -57,7 +57,7 @@ def merge_trades(spark: SparkSession, batch: DataFrame, root: str, seconds: int
     merged = kept_trades(combined).withColumn("trade_date", F.to_date("trade_time"))
     lake.write_partitions(merged, ledger_path, ("trade_date",))
 
-    ledger = spark.read.schema(schemas.TRADE_LEDGER).parquet(ledger_path).where(_dates_filter(dates))
+    ledger = lake.read_or_default(spark, ledger_path, schema=schemas.TRADE_LEDGER).where(_dates_filter(dates))
     touched = new.select("symbol", bucket_start("trade_time", seconds).alias("open_time_utc")).distinct()
     ticks = ledger.withColumn("open_time_utc", bucket_start("trade_time", seconds)) \
         .join(touched, ["symbol", "open_time_utc"], "left_semi").drop("open_time_utc")
@@ -83,4 +83,4 @@ def stream_tick_candles(spark: SparkSession, source: str, root: str, checkpoint:
 
 
 def read_candles(spark: SparkSession, root: str, interval: str = "1m") -> DataFrame:
-    return spark.read.schema(schemas.MINUTE_CANDLES).parquet(f"{root}/candles_{interval}").drop("trade_date")
+    return lake.read_or_default(spark, f"{root}/candles_{interval}", schema=schemas.MINUTE_CANDLES, drop=("trade_date",))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlelake import schemas
 from candlelake.operators import candles, metrics, quality, storage, trading
 from candlelake.plans import refresh
-from candlelake.sources import exchange, lake
+from candlelake.sources import exchange, lake, versions
 from candlelake.sources.tables import read_table
 from candlelake.streaming import lake_stream, tick_stream
 
@@ -69,13 +69,13 @@ def test_gold_and_quality_streams_follow_silver(spark, sf01):
     instruments = read_table(spark, sf01, "instruments")
     lake_stream.stream_gold(spark, source, root, f"{root}/_g", positions, files_per_batch=1).awaitTermination()
     silver = candles.silver_view(candles.build_silver(envelopes))
-    daily = spark.read.schema(lake.schemas.DAILY).parquet(lake.table_path(root, "asset_daily_metrics"))
+    daily = lake.read_or_default(spark, lake.table_path(root, "asset_daily_metrics"), schema=schemas.DAILY)
     assert_frames_match(daily.select(*metrics.DAILY_COLUMNS), metrics.daily_metrics(silver).toPandas(),
                         ["symbol", "date"])
     root2 = tempfile.mkdtemp(prefix="candlelake-lake-")
     lake_stream.stream_quality(spark, source, root2, f"{root2}/_q", instruments, "2026-05-05 00:00:00",
                                files_per_batch=1).awaitTermination()
-    breaks = spark.read.parquet(lake.table_path(root2, "data_quality_breaks"))
+    breaks = lake.read_or_default(spark, lake.table_path(root2, "data_quality_breaks"))
     expected = quality.quality_suite(silver, instruments, "2026-05-05 00:00:00").toPandas()
     assert_frames_match(breaks.select(*quality.BREAK_COLUMNS), expected,
                         ["check_name", "symbol", "interval", "event_time_utc", "field"])
@@ -117,17 +117,16 @@ def test_stream_after_refresh_keeps_untouched_symbols(spark, sf001):
     root = tempfile.mkdtemp(prefix="candlelake-lake-")
     refresh.refresh(spark, sf001, root)
     daily_path = lake.table_path(root, "asset_daily_metrics")
-    before = _pandas(spark.read.schema(schemas.DAILY).parquet(daily_path), ["symbol", "date"])
-    exposures = spark.read.parquet(lake.table_path(root, "portfolio_exposures")).count()
+    before = _pandas(lake.read_or_default(spark, daily_path, schema=schemas.DAILY), ["symbol", "date"])
+    exposures = lake.read_or_default(spark, lake.table_path(root, "portfolio_exposures")).count()
     envelopes = read_table(spark, sf001, "kline_envelopes").where("landed_path LIKE '%symbol=QVELUSDT/%'")
     touched = lake_stream.merge_silver(spark, envelopes, lake.table_path(root, "market_candles"))
     assert touched["symbols"] == ["QVELUSDT"]
     lake_stream.refresh_gold(spark, root, touched, read_table(spark, sf001, "positions"))
-    spark.catalog.refreshByPath(daily_path)
-    after = _pandas(spark.read.schema(schemas.DAILY).parquet(daily_path), ["symbol", "date"])
+    after = _pandas(lake.read_or_default(spark, daily_path, schema=schemas.DAILY), ["symbol", "date"])
     assert before["symbol"].nunique() > 1
     pd.testing.assert_frame_equal(after, before)
-    assert spark.read.parquet(lake.table_path(root, "portfolio_exposures")).count() == exposures
+    assert lake.read_or_default(spark, lake.table_path(root, "portfolio_exposures")).count() == exposures
 
 
 def test_exchange_source_prefers_usable_responses(spark, scratch_dir):
@@ -221,14 +220,14 @@ def test_quality_stream_clears_a_corrected_break(spark, sf001):
             os.link(f"{flat}/{name}", f"{one}/{name}")
     lake_stream.stream_quality(spark, one, root, f"{root}/_q1", instruments, "2026-05-05 00:00:00") \
         .awaitTermination()
-    assert spark.read.parquet(path).where("check_name = 'high_less_than_low'").count() > 0
+    assert lake.read_or_default(spark, path).where("check_name = 'high_less_than_low'").count() > 0
     # The corrected copy arrives later with a newer ingestion time and clears them.
     lake_stream.stream_quality(spark, flat, root, f"{root}/_q2", instruments, "2026-05-05 00:00:00") \
         .awaitTermination()
-    assert spark.read.parquet(path).where("check_name = 'high_less_than_low'").count() == 0
+    assert lake.read_or_default(spark, path).where("check_name = 'high_less_than_low'").count() == 0
     silver = candles.silver_view(lake.read_silver(spark, lake.table_path(root, "market_candles")))
     expected = quality.quality_suite(silver, instruments, "2026-05-05 00:00:00").toPandas()
-    assert_frames_match(spark.read.parquet(path).select(*quality.BREAK_COLUMNS), expected,
+    assert_frames_match(lake.read_or_default(spark, path).select(*quality.BREAK_COLUMNS), expected,
                         ["check_name", "symbol", "interval", "event_time_utc", "field"])
 
 
@@ -268,3 +267,30 @@ def test_tick_stream_late_and_replayed_batches(spark, scratch_dir):
     bar = got.where((F.col("symbol") == "AAAUSDT")
                     & (F.col("open_time_utc") == F.lit("2026-05-01 10:00:00").cast("timestamp"))).first()
     assert (bar.open, bar.high, bar.low, bar.close, bar.volume, bar.trade_count) == (10.0, 12.0, 10.0, 12.0, 3.5, 3)
+
+
+def test_readers_keep_the_old_rows_until_the_switch(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/table"
+    def rows(first, last, part):
+        return spark.range(first, last).select("id", F.lit(part).alias("part"))
+
+    assert versions.read(spark, path) is None
+    assert versions.write(rows(0, 10, "a:1").unionByName(rows(10, 20, "b")), path, ("part",)) == 20
+    # A writer that stops between its write and its commit leaves the old rows, complete.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versions._Files, "publish", lambda *args: None)
+        versions.write(rows(0, 3, "b"), path, ("part",), versions.REPLACE_PARTITIONS)
+    before = versions.read(spark, path, "id long, part string")
+    assert before.count() == 20
+    versions.write(rows(20, 25, "b"), path, ("part",), versions.REPLACE_PARTITIONS)
+    # The frame read before the switch still gives the old rows, a new one the new rows.
+    assert before.agg(F.sum("id")).first()[0] == sum(range(20))
+    after = versions.read(spark, path, "id long, part string")
+    assert {(r.id, r.part) for r in after.collect()} == {(i, "a:1") for i in range(10)} | {(i, "b") for i in range(20, 25)}
+    assert versions.write(after.where("id < 5"), path, ("part",), versions.REPLACE_PARTITIONS) == 5     # from itself
+    assert versions.write(rows(0, 0, "a:1"), path, ("part",)) == 0
+    assert versions.write(rows(50, 52, "c"), path, ("part",), versions.APPEND) == 2
+    assert versions.read(spark, path).count() == 12
+    with pytest.raises(RuntimeError):
+        monkeypatch.setattr(versions._Files, "newest", lambda files: 1)
+        versions.write(rows(0, 1, "a"), path, ("part",))
