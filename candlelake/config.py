@@ -41,3 +41,12 @@ ASSISTANT_ROW_CAP = 100
 # with a fixed clock, so every job takes ``as_of`` as an argument; this
 # default is the end of the recorded window the lake was built from.
 DEFAULT_AS_OF = "2026-05-05 00:00:00"
+
+# The exchange returns at most this many candles per request.
+REQUEST_BARS = 1000
+
+# The recorded window starts here; missing candles are fetched again from this time on.
+HISTORY_START = "2026-01-05 00:00:00"
+
+# Fee share of a simulated trade, for its entry and exit together.
+ROUND_TRIP_FEE = 0.002

@@ -74,29 +74,44 @@ def anchor_bars(keys: DataFrame, positions: DataFrame) -> DataFrame:
     return keys.join(bars, [*SERIES, "anchor_time"])
 
 
-def anchor_actuals(paths: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each backtest forecast step with the close that actually followed:
-    the candle ``step`` positions after the anchor bar (gaps included)."""
-    steps = clean_paths(backtest_paths(paths)).groupBy(*PATH_KEY).agg(
-        F.min("forecast_time").alias("forecast_time"))
+def path_positions(candles: DataFrame, paths: DataFrame) -> DataFrame:
+    """Numbered bars of the series that have backtest paths; no others are numbered."""
+    series = backtest_paths(paths).select(*SERIES).distinct()
+    return series_positions(candles.join(series, list(SERIES), "left_semi"))
+
+
+def with_actuals(steps: DataFrame, positions: DataFrame) -> DataFrame:
+    """Forecast steps with the anchor bar's close and the candle that actually
+    followed, ``step`` positions after the anchor bar (gaps included)."""
     at = anchor_bars(steps, positions).withColumn("pos", F.col("i") + F.col("step"))
     later = positions.select(*SERIES, "pos", F.col("open_time_utc").alias("actual_time"),
                              F.col("close").alias("actual_close"))
-    out = at.join(later, [*SERIES, "pos"])
-    return out.select("run_id", "symbol", "interval", "anchor_time", F.col("step").cast("int").alias("step"),
-                      "forecast_time", "actual_time", "actual_close")
+    return at.join(later, [*SERIES, "pos"]).drop("pos", "i", "n")
+
+
+def anchor_actuals(paths: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each backtest forecast step with the close that actually followed."""
+    steps = clean_paths(backtest_paths(paths)).groupBy(*PATH_KEY).agg(
+        F.min("forecast_time").alias("forecast_time"))
+    return with_actuals(steps, positions).select(
+        "run_id", "symbol", "interval", "anchor_time", F.col("step").cast("int").alias("step"),
+        "forecast_time", "actual_time", "actual_close")
 
 
 def scored_steps(paths: DataFrame, positions: DataFrame, widen: bool = True) -> DataFrame:
     """Backtest steps with a band and a usable (non-null, non-zero) actual close."""
-    band = forecast_band(backtest_paths(paths), widen=widen).select(
-        *PATH_KEY, F.col("pred_close").alias("pred"), F.col("pred_close_low").alias("lo"),
-        F.col("pred_close_high").alias("hi"), "q_low", "q_high")
-    actual = anchor_actuals(paths, positions).where(
-        F.col("actual_close").isNotNull() & (F.col("actual_close") != 0))
-    return actual.join(band, list(PATH_KEY)).select(
-        *PATH_KEY, "forecast_time", "pred", "lo", "hi", "q_low", "q_high",
-        F.col("actual_close").alias("actual"))
+    steps = with_actuals(forecast_band(backtest_paths(paths), widen=widen), positions)
+    return steps.where(F.col("actual_close").isNotNull() & (F.col("actual_close") != 0)).select(
+        *PATH_KEY, "forecast_time", "anchor_close", F.col("pred_close").alias("pred"),
+        F.col("pred_close_low").alias("lo"), F.col("pred_close_high").alias("hi"), "q_low", "q_high",
+        "actual_time", F.col("actual_close").alias("actual"))
+
+
+def backtest_forecasts(steps: DataFrame) -> DataFrame:
+    """The served table of scored steps."""
+    return steps.select("run_id", *SERIES, "anchor_time", "anchor_close", F.col("step").cast("int").alias("step"),
+                        "forecast_time", F.col("pred").alias("pred_close"), F.col("lo").alias("pred_close_low"),
+                        F.col("hi").alias("pred_close_high"), F.col("actual").alias("actual_close"))
 
 
 def _step_scores(steps: DataFrame) -> DataFrame:
@@ -110,16 +125,17 @@ def anchor_metrics(paths: DataFrame, positions: DataFrame, widen: bool = True,
     predicted and actual moves from the anchor close agree; flat matches only
     flat), mean absolute percentage error and band coverage, as fractions."""
     steps = _step_scores(steps if steps is not None else scored_steps(paths, positions, widen))
-    per = steps.groupBy(*ANCHOR_KEY).agg(
+    if "anchor_close" not in steps.columns:
+        steps = anchor_bars(steps, positions)
+    per = steps.groupBy(*ANCHOR_KEY, "anchor_close").agg(
         F.count(F.lit(1)).alias("scored_steps"),
         F.max_by(F.struct("pred", "actual"), "step").alias("_last"),
         F.avg("_ape").alias("mape"),
         F.avg("_in").alias("coverage"))
-    with_bar = anchor_bars(per, positions)
     hit = F.signum(F.col("_last.pred") - F.col("anchor_close")) == F.signum(F.col("_last.actual")
                                                                            - F.col("anchor_close"))
-    return with_bar.select(*ANCHOR_KEY, "anchor_close", "scored_steps",
-                           F.when(F.col("anchor_close").isNotNull(), hit).alias("dir"), "mape", "coverage")
+    return per.select(*ANCHOR_KEY, "anchor_close", "scored_steps",
+                      F.when(F.col("anchor_close").isNotNull(), hit).alias("dir"), "mape", "coverage")
 
 
 def run_attributes(paths: DataFrame) -> DataFrame:

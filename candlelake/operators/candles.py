@@ -3,7 +3,7 @@ deduplication, and resampling ticks into OHLCV bars."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.columns import (base_asset, bucket_close, bucket_start, decimal_text,
@@ -26,7 +26,7 @@ SILVER_COLUMNS = (
 )
 # Stored silver also keeps where each candle came from, so a later merge can
 # apply the same winner rule as a full rebuild.
-SILVER_LINEAGE = ("landed_path", "pos")
+SILVER_LINEAGE = ("response_id", "landed_path", "pos")
 CANDLE_KEY = ("symbol", "interval", "open_time_utc")
 
 CANDLE_COLUMNS = (
@@ -80,9 +80,11 @@ def silver_rejects(envelopes: DataFrame) -> DataFrame:
     return klines.unionByName(no_data)
 
 
-def conform_klines(bronze: DataFrame) -> DataFrame:
+def conform_klines(bronze: DataFrame, response_id: Column | None = None) -> DataFrame:
     """Typed candle rows from bronze klines, one per delivered kline with an
-    open time; malformed numbers become null for the quality checks."""
+    open time; malformed numbers become null for the quality checks.
+    ``response_id`` names the response of klines ingested from the exchange."""
+    response_id = F.lit(None) if response_id is None else response_id
     return bronze.where(F.col("open_time").isNotNull()).select(
         "symbol",
         base_asset("symbol").alias("base_asset"),
@@ -94,21 +96,23 @@ def conform_klines(bronze: DataFrame) -> DataFrame:
         decimal_text("quote_volume").alias("quote_volume"),
         F.col("trade_count").cast("long").alias("trade_count"),
         "ingestion_time_utc",
-        "landed_path", "pos",
+        response_id.cast("long").alias("response_id"), "landed_path", "pos",
     )
 
 
 def latest_candles(candles: DataFrame) -> DataFrame:
     """Keep one candle per (symbol, interval, open time).
 
-    The winner has the latest ingestion time (a missing time is oldest),
-    then the greatest landing path, then the greatest array position. The
+    The winner has the latest ingestion time (a missing time is oldest); an
+    ingested response then wins over an envelope, then the greatest response
+    id or landing path, then the greatest array position. The
     choice is an aggregate, so repeated copies collapse map-side before the
     shuffle and a hot key never gathers all its copies in one task.
     """
     payload = [c for c in candles.columns if c not in CANDLE_KEY]
     order = F.struct(F.col("ingestion_time_utc").isNotNull().alias("has_time"),
                      F.col("ingestion_time_utc").alias("t"),
+                     F.col("response_id").alias("r"),    # null sorts first
                      F.col("landed_path").alias("p"), F.col("pos").alias("i"))
     won = candles.groupBy(*CANDLE_KEY).agg(
         F.max_by(F.struct(*payload), order).alias("w"))

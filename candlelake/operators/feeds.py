@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.columns import base_asset, decimal_text, quote_asset
+from candlelake.functions.columns import base_asset, decimal_text, quote_asset, ratio
 from candlelake.operators.candles import SILVER_COLUMNS
 
 FEED_COLUMNS = SILVER_COLUMNS + ("origin",)
@@ -40,6 +40,21 @@ def feed_fallback_all(primary: DataFrame, fallback: DataFrame) -> DataFrame:
         fallback.where(~primary.exists()).select(*SILVER_COLUMNS, F.lit("fallback").alias("origin")))
 
 
+def feed_reconciliation(primary: DataFrame, secondary: DataFrame) -> DataFrame:
+    """Per series, how many candles each feed has and how far their closes differ,
+    as a fraction of the primary close. Both sides have one candle per open time."""
+    key = ["symbol", "interval", "open_time_utc"]
+    ours = primary.select(*key, F.col("close").alias("ours"), F.lit(True).alias("in_primary"))
+    theirs = secondary.select(*key, F.col("close").alias("theirs"), F.lit(True).alias("in_secondary"))
+    both = F.col("in_primary") & F.col("in_secondary")
+    # Null unless both closes are there and the primary one is not 0.
+    difference = ratio(F.abs(F.col("theirs") - F.col("ours")), F.abs("ours"))
+    return ours.join(theirs, key, "full").groupBy("symbol", "interval").agg(
+        F.count("in_primary").alias("primary_bars"), F.count("in_secondary").alias("secondary_bars"),
+        F.count_if(both).alias("matched_bars"), F.count(difference).alias("compared_bars"),
+        F.avg(difference).alias("mean_close_diff"), F.max(difference).alias("max_close_diff"))
+
+
 SNAPSHOT_ENDPOINTS = {"/api/v3/ticker/24hr": "object", "/api/v3/trades": "array"}
 
 
@@ -63,12 +78,6 @@ def classify_snapshots(responses: DataFrame) -> DataFrame:
          .alias("payload"))
 
 
-def land_feed_snapshots(responses: DataFrame) -> DataFrame:
-    """Usable ticker and trades responses as bronze envelopes."""
-    ok = classify_snapshots(responses).where(F.col("reason").isNull())
-    return ok.select("fetch_id", "endpoint", "symbol", "ingestion_time_utc", "response_count", "payload")
-
-
 def snapshot_quarantine(responses: DataFrame) -> DataFrame:
     """Ticker and trades responses that cannot be landed, with the reason."""
     bad = classify_snapshots(responses).where(F.col("reason").isNotNull())
@@ -102,15 +111,15 @@ def decode_kline_responses(responses: DataFrame) -> DataFrame:
 KLINE_PATH_PREFIX = "bronze/exchange/klines"
 
 
-def land_kline_envelopes(responses: DataFrame) -> DataFrame:
-    """Successful kline responses as bronze envelopes in the landed layout:
-    one envelope per response, with provenance metadata and the klines as
-    an array of text fields, under ``symbol=/interval=/date=`` folders of
-    the request's UTC date. The result reads back through the same bronze
-    scan as landed envelopes."""
-    ok = responses.where((F.col("endpoint") == "/api/v3/klines") & (F.col("http_status") == 200)
-                         & F.json_array_length("body").isNotNull()
-                         & F.col("symbol").isNotNull() & F.col("interval").isNotNull())
+def classify_klines(responses: DataFrame) -> DataFrame:
+    """Kline responses in the landed envelope layout, each with the ``reason``
+    why it cannot be used, or null.
+
+    An envelope has provenance metadata and the klines as an array of text
+    fields, under ``symbol=/interval=/date=`` folders of the request's UTC date,
+    and reads back through the same bronze scan as landed envelopes. The series
+    is the one asked for.
+    """
     names = ["open_time", "open", "high", "low", "close", "volume", "close_time", "quote_volume",
              "trade_count", "taker_buy_base_volume", "taker_buy_quote_volume"]
 
@@ -123,13 +132,28 @@ def land_kline_envelopes(responses: DataFrame) -> DataFrame:
             fields.append(v.alias(name))
         return F.struct(*fields)
 
-    data = F.transform(F.from_json("body", KLINE_ROW), kline)
+    def asked(name):
+        return F.coalesce(F.get_json_object("request_params", f"$.{name}"), F.col(name))
+
+    asks = responses.where(F.col("endpoint") == "/api/v3/klines").select(
+        "response_id", "endpoint", "http_status", "requested_at", "request_params", "body",
+        asked("symbol").alias("symbol"), asked("interval").alias("interval"),
+        F.json_array_length("body").cast("long").alias("size"), F.from_json("body", KLINE_ROW).alias("rows"))
+    reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
+              .when(F.col("size").isNull(), F.lit("not_json_array"))
+              .when(F.col("rows").isNull() | F.exists("rows", lambda r: r.isNull()), F.lit("not_kline_rows"))
+              .when(F.col("symbol").isNull() | F.col("interval").isNull(), F.lit("no_series")))
     folder = F.concat(F.lit(f"{KLINE_PATH_PREFIX}/symbol="), F.col("symbol"), F.lit("/interval="),
                       F.col("interval"), F.lit("/date="), F.date_format("requested_at", "yyyy-MM-dd"))
-    return ok.select(
+    return asks.select(
         F.col("response_id").alias("fetch_id"),
         F.concat(folder, F.lit("/part-"), F.col("response_id").cast("string"), F.lit(".json")).alias("landed_path"),
         F.struct(F.lit("exchange").alias("source"), F.col("endpoint"), F.col("symbol"), F.col("interval"),
                  F.col("requested_at").alias("ingestion_time_utc"), F.col("request_params"),
-                 F.json_array_length("body").cast("long").alias("response_count")).alias("metadata"),
-        data.alias("data"))
+                 F.col("size").alias("response_count")).alias("metadata"),
+        F.transform("rows", kline).alias("data"), "http_status", reason.alias("reason"), "body")
+
+
+def land_kline_envelopes(responses: DataFrame) -> DataFrame:
+    """Usable kline responses as bronze envelopes, one per response."""
+    return classify_klines(responses).where(F.col("reason").isNull()).select("fetch_id", "landed_path", "metadata", "data")

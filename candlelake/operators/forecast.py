@@ -43,10 +43,10 @@ def forecast_band(paths: DataFrame, widen: bool = True, q_low: float = config.BA
     ``m - s*(m - Q(q_low))`` to ``m + s*(Q(q_high) - m)`` where ``s`` is the
     interval's band scale (1.0 when ``widen`` is false); it is not floored.
     """
-    clean = clean_paths(paths).where(F.col("pred_close").isNotNull())
-    q = clean.groupBy(*PATH_KEY).agg(
+    q = clean_paths(paths).groupBy(*PATH_KEY).agg(
         F.min("forecast_time").alias("forecast_time"),
-        F.percentile("pred_close", F.array(F.lit(q_low), F.lit(0.5), F.lit(q_high))).alias("q"))
+        F.percentile("pred_close", F.array(F.lit(q_low), F.lit(0.5), F.lit(q_high))).alias("q")) \
+        .where(F.col("q").isNotNull())
     s = band_scale("interval") if widen else F.lit(1.0)
     m = F.col("q")[1]
     return q.select(

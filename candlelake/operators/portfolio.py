@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.columns import decimal_text, ratio
@@ -63,6 +63,50 @@ def portfolio_exposures(positions: DataFrame, daily: DataFrame) -> DataFrame:
     ).select(*EXPOSURE_COLUMNS)
 
 
+def nav_history(positions: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each portfolio's net asset value and profit on every date of the daily table.
+
+    Positions bought by one portfolio in one symbol are added up first, and their totals
+    kept as changes: work grows with the symbols that a portfolio holds, not with its
+    positions. Both the totals and each symbol's closes stay in force until the next
+    change. Cash and assets without a close so far are worth 1.0 a unit. The
+    profit counts what was held and priced on the date before, too; it is null on a
+    portfolio's first date.
+    """
+    # One row per day, so that windows over all of them are small.
+    days = daily.select("date").distinct().select("date", F.row_number().over(Window.orderBy("date")).alias("day"))
+    end = days.select(F.max("day") + 1).scalar()
+    bought = positions.select(F.col("entry_date").cast("date").alias("date")).distinct().join(days, "date", "full") \
+        .select("date", F.min("day").over(Window.orderBy(F.desc("date"))).alias("day")).where(F.col("day").isNotNull())
+
+    def in_force(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+        """A row for each day from the first change on, with the values of the day and of the day before."""
+        by_day = Window.partitionBy(*keys).orderBy("day")
+        spans = changes.select("*", *[F.lag(v).over(by_day).alias(f"{v}_before") for v in values],
+                               F.coalesce(F.lead("day").over(by_day), end).alias("until")) \
+            .withColumn("on", F.explode(F.sequence(F.col("day"), F.col("until") - 1)))
+        starts = F.col("on") == F.col("day")
+        return spans.select(*keys, F.col("on").alias("day"), *values, *[
+            F.when(starts, F.col(f"{v}_before")).otherwise(F.col(v)).alias(f"{v}_before") for v in values])
+
+    owned = ["portfolio_id", "symbol"]
+    so_far = Window.partitionBy(*owned).orderBy("day")
+    lots = positions.groupBy(*owned, F.col("entry_date").cast("date").alias("date")).agg(
+        F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lots")).join(bought, "date") \
+        .groupBy(*owned, "day").agg(F.sum("quantity").alias("quantity"), F.sum("lots").alias("lots")) \
+        .select(*owned, "day", F.sum("quantity").over(so_far).alias("quantity"), F.sum("lots").over(so_far).alias("lots"))
+    closes = daily.where(F.col("close").isNotNull() & (F.col("symbol") != CASH)).join(days, "date") \
+        .select("symbol", "day", "close")
+    valued = in_force(lots, owned, ["quantity", "lots"]).join(in_force(closes, ["symbol"], ["close"]), ["symbol", "day"], "left")
+    gain = F.col("quantity_before") * (F.col("close") - F.col("close_before"))
+    unpriced = F.col("close").isNull() & (F.col("symbol") != CASH)
+    totals = valued.groupBy("portfolio_id", "day").agg(
+        F.sum("lots").alias("positions"), F.sum(F.when(unpriced, F.col("lots")).otherwise(0)).alias("unpriced"),
+        F.sum(F.col("quantity") * F.coalesce("close", F.lit(1.0))).alias("nav"),
+        F.when(F.count("lots_before") > 0, F.coalesce(F.sum(gain), F.lit(0.0))).alias("daily_pnl"))
+    return totals.join(days, "day").select("portfolio_id", "date", "positions", "unpriced", "nav", "daily_pnl")
+
+
 def asset_catalog(positions: DataFrame, instruments: DataFrame) -> DataFrame:
     """Reference attributes for every symbol held, with defaults for cash and
     for symbols the exchange does not list."""

@@ -93,6 +93,34 @@ def row_breaks(candles: DataFrame, as_of, row_id: str | None = None) -> DataFram
     return _finish(out, as_of, tuple(keep))
 
 
+def break_history(deliveries: DataFrame) -> DataFrame:
+    """Incidents of the per-cell and per-candle checks over all versions of each candle.
+
+    ``deliveries`` are typed klines before deduplication. The versions of a candle are
+    numbered in the order of precedence, so that the last one is the candle in
+    silver. An incident is an unbroken run of versions that fail the same check; it is open
+    if no version follows it. Its times are the ingestion times of its first
+    version and of the one that follows it.
+    """
+    key = ["symbol", "interval", "open_time_utc"]
+    order = Window.partitionBy(*key).orderBy("ingestion_time_utc", "response_id", "landed_path", "pos")
+    numbered = deliveries.select(
+        *key, "open", "high", "low", "close", "volume", F.struct(
+            F.row_number().over(order).alias("version"), F.col("ingestion_time_utc").alias("time"),
+            F.lead("ingestion_time_utc").over(order).alias("next_time"),
+            F.lead(F.lit(True)).over(order).isNull().alias("is_last")).alias("at"))
+    failed = row_breaks(numbered, None, "at").select(
+        "symbol", "interval", F.col("event_time_utc").alias("open_time_utc"), "check_name", "field", "severity", "at.*")
+    check = [*key, "check_name", "field"]
+    # Within a run, version and row number grow together.
+    run = F.col("version") - F.row_number().over(Window.partitionBy(*check).orderBy("version"))
+    return failed.withColumn("run", run).groupBy(*check, "severity", "run").agg(
+        F.min("version").alias("first_version"), F.max("version").alias("last_version"),
+        F.min_by("time", "version").alias("opened_at"), F.max_by("next_time", "version").alias("resolved_at"),
+        F.max_by("is_last", "version").alias("is_open")).select(
+        *check, "first_version", "last_version", "severity", "opened_at", "resolved_at", "is_open")
+
+
 def duplicate_breaks(candles: DataFrame, as_of, row_id: str | None = None) -> DataFrame:
     """One break per candle key present on two or more rows."""
     dup = candles.groupBy("symbol", "interval", F.col("open_time_utc").alias("event_time_utc")) \

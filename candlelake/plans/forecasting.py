@@ -79,11 +79,8 @@ def walk_forward(candles: DataFrame, **kwargs) -> dict[str, DataFrame]:
     paths = backtest_paths(candles, positions=pos, **kwargs)
     steps = backtest.scored_steps(paths, pos)
     per_anchor = backtest.anchor_metrics(paths, pos, steps=steps)
-    forecasts = backtest.anchor_actuals(paths, pos).join(
-        forecast.forecast_band(paths).select(*forecast.PATH_KEY, "pred_close", "pred_close_low", "pred_close_high"),
-        list(forecast.PATH_KEY))
     return {
-        "forecasts": forecasts,
+        "forecasts": backtest.backtest_forecasts(steps),
         "metrics": backtest.backtest_metrics(paths, pos, per_anchor=per_anchor),
         "horizon": backtest.horizon_curve(paths, pos, steps=steps),
     }

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import config
-from candlelake.operators import backtest, candles, feeds, forecast, metrics, portfolio, quality, storage, trading
+from candlelake.operators import (backfill, backtest, candles, feeds, forecast, metrics, portfolio, quality, simulation,
+                                  storage, trading)
 from candlelake.operators.series import series_positions
 from candlelake.plans import reports, routing
 from candlelake.session import configure
@@ -64,7 +65,7 @@ def candle_normalize(spark, folder):
     decimal text, base and quote asset), before deduplication, with the
     landing path and array position it came from."""
     envelopes = _t(spark, folder, "kline_envelopes")
-    return candles.conform_klines(candles.bronze_scan(envelopes, candles.SILVER_KLINE_FIELDS))
+    return candles.conform_klines(candles.bronze_scan(envelopes, candles.SILVER_KLINE_FIELDS)).drop("response_id")
 
 
 def kline_decode(spark, folder):
@@ -155,6 +156,11 @@ def portfolio_exposures(spark, folder):
     return exposures(spark, folder)
 
 
+def portfolio_nav_history(spark, folder):
+    """Net asset value and profit of every portfolio, day by day."""
+    return portfolio.nav_history(_t(spark, folder, "positions"), daily_table(spark, folder))
+
+
 def asset_catalog(spark, folder):
     return portfolio.asset_catalog(_t(spark, folder, "positions"), _t(spark, folder, "instruments"))
 
@@ -273,6 +279,12 @@ def dq_suite(spark, folder):
     return breaks(spark, folder)
 
 
+def break_history(spark, folder):
+    """When each candle-level break was delivered, and when it was corrected."""
+    return quality.break_history(candles.conform_klines(
+        candles.bronze_scan(_t(spark, folder, "kline_envelopes"), candles.SILVER_KLINE_FIELDS)))
+
+
 def bar_feed_checks(spark, folder):
     return quality.bar_feed_checks(_t(spark, folder, "bar_feed"), _t(spark, folder, "instruments"),
                                    config.DEFAULT_AS_OF)
@@ -307,7 +319,34 @@ def feed_fallback_all(spark, folder):
 
 
 def land_feed_snapshots(spark, folder):
-    return feeds.land_feed_snapshots(_t(spark, folder, "feed_responses"))
+    """Ticker and trades responses landed in a fresh lake's bronze; the envelopes read back."""
+    from candlelake.sources import lake, landing
+    configure(spark)
+    root = lake.new_lake_root(spark)
+    landing.land_snapshots(_t(spark, folder, "feed_responses"), root)
+    return landing.read_snapshots(spark, root).select(
+        "fetch_id", "endpoint", "symbol", "ingestion_time_utc", "response_count", "payload")
+
+
+def exchange_ingest(spark, folder):
+    """Fetched kline responses landed beside the bronze data so far, and silver brought up to date."""
+    from candlelake.plans import ingest
+    from candlelake.sources import lake
+    configure(spark)
+    root = lake.new_lake_root(spark)
+    lake.write_silver(silver(spark, folder), lake.table_path(root, "market_candles"))
+    ingest.ingest_klines(spark, _t(spark, folder, "feed_responses"), root)
+    return ingest.ingested_candles(spark, root)
+
+
+def feed_reconciliation(spark, folder):
+    """Candle counts and close differences of the secondary feed per series."""
+    return feeds.feed_reconciliation(build_silver(spark, folder), feeds.latest_feed_bars(_t(spark, folder, "bar_feed")))
+
+
+def backfill_plan(spark, folder):
+    """Exchange requests that would fetch every missing candle of the listed symbols."""
+    return backfill.backfill_plan(build_silver(spark, folder), _t(spark, folder, "instruments"))
 
 
 # Reports -----------------------------------------------------------------
@@ -411,11 +450,12 @@ def context_zscore(spark, folder):
 
 # Backtests ---------------------------------------------------------------
 
-def positions(spark, folder) -> DataFrame:
-    """Silver bars numbered per series. Scoring reads them in several joins
-    (actuals, anchor closes, history), so they are built once and
-    checkpointed to the shared folder."""
-    return series_positions(build_silver(spark, folder)).checkpoint(eager=True)
+def positions(spark, folder, paths: DataFrame | None = None) -> DataFrame:
+    """Silver bars of the series with backtest paths, numbered. Scoring reads
+    them in several joins (actuals, anchor closes, history), so they are built
+    once and checkpointed to the shared folder."""
+    paths = _t(spark, folder, "sample_paths") if paths is None else paths
+    return backtest.path_positions(build_silver(spark, folder), paths).checkpoint(eager=True)
 
 
 def select_anchors(spark, folder):
@@ -456,13 +496,20 @@ def replay_candles(spark, folder):
     return backtest.replay_candles(_t(spark, folder, "sample_paths"), positions(spark, folder))
 
 
-def backtest_report(spark, folder):
-    paths = _t(spark, folder, "sample_paths")
-    pos = positions(spark, folder)
+def backtest_report(spark, folder, symbol="QVELUSDT", interval="1h"):
+    """Only the reported series is scored."""
+    paths = _t(spark, folder, "sample_paths").where((F.col("symbol") == symbol) & (F.col("interval") == interval))
+    pos = positions(spark, folder, paths)
     steps = backtest.scored_steps(paths, pos)
     per = backtest.anchor_metrics(paths, pos, steps=steps)
     return backtest.backtest_report(backtest.backtest_metrics(paths, pos, per_anchor=per),
-                                    backtest.horizon_curve(paths, pos, steps=steps))
+                                    backtest.horizon_curve(paths, pos, steps=steps), symbol, interval)
+
+
+def forecast_trades(spark, folder):
+    """Trades on the stored backtest forecasts, one position at a time per series."""
+    steps = backtest.scored_steps(_t(spark, folder, "sample_paths"), positions(spark, folder))
+    return simulation.forecast_trades(steps)
 
 
 def band_scale_fit(spark, folder):
@@ -479,6 +526,16 @@ def lake_refresh(spark, folder):
     return refresh.refresh_report(spark, refresh.refresh(spark, folder, lake.new_lake_root(spark)))
 
 
+def refresh_with_forecasts(spark, folder):
+    """A full refresh into a fresh lake with forecasts and backtests; the rows behind each served view."""
+    from candlelake.plans import refresh
+    from candlelake.sources import lake
+    configure(spark)
+    root = lake.new_lake_root(spark)
+    refresh.refresh_with_forecasts(spark, folder, root)
+    return refresh.view_report(spark, root)
+
+
 def built_lake(spark, folder) -> str:
     from candlelake.plans import refresh
     from candlelake.sources import lake

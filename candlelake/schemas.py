@@ -7,8 +7,8 @@ such as ``interval=1d`` would otherwise be inferred as numbers.
 SILVER = (
     "symbol string, base_asset string, quote_asset string, interval string, open_time_utc timestamp, "
     "close_time_utc timestamp, open double, high double, low double, close double, volume double, "
-    "quote_volume double, trade_count bigint, ingestion_time_utc timestamp, landed_path string, pos int, "
-    "month string")
+    "quote_volume double, trade_count bigint, ingestion_time_utc timestamp, response_id bigint, landed_path string, "
+    "pos int, month string")
 
 DAILY = (
     "symbol string, date date, open double, high double, low double, close double, volume double, "

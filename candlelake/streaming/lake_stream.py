@@ -42,15 +42,17 @@ def _partition_filter(keys: list[tuple[str, str]]):
     return reduce(lambda a, b: a | b, conds)
 
 
-def merge_silver(spark: SparkSession, envelopes: DataFrame, silver_path: str) -> dict:
-    """Merge one batch of envelopes into stored silver.
+def merge_silver(spark: SparkSession, envelopes: DataFrame, silver_path: str, responses: bool = False) -> dict:
+    """Merge one batch of envelopes into stored silver; with ``responses``,
+    they are ingested exchange responses, named by their fetch id.
 
     Only the (interval, month) partitions holding new candles are read,
     merged and replaced. Returns the touched partitions and symbols (both
     bounded by the batch's series and months, not its rows), and each
     touched symbol's newest open time in the batch.
     """
-    new = lake.with_month(candles.conform_klines(candles.bronze_scan(envelopes, candles.SILVER_KLINE_FIELDS))).cache()
+    klines = candles.bronze_scan(envelopes, candles.SILVER_KLINE_FIELDS)
+    new = lake.with_month(candles.conform_klines(klines, klines["fetch_id"] if responses else None)).cache()
     keys = [(r["interval"], r["month"]) for r in new.select("interval", "month").distinct().collect()]
     newest = [(r["symbol"], r["newest"]) for r in
               new.groupBy("symbol").agg(F.max("open_time_utc").alias("newest")).collect()]
