@@ -50,3 +50,6 @@ HISTORY_START = "2026-01-05 00:00:00"
 
 # Fee share of a simulated trade, for its entry and exit together.
 ROUND_TRIP_FEE = 0.002
+
+# Share of closes that a trusted forecaster's band covers at least (the band aims at 0.8).
+TRUSTED_COVERAGE = 0.64

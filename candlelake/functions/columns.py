@@ -82,7 +82,7 @@ def path_folder_value(path: Column | str, name: str) -> Column:
 
 
 def packed_order(ts: Column | str, tiebreak: Column | str) -> Column:
-    """Order by (ts, tiebreak) with one scalar.
+    """Order by (ts, tiebreak) with one scalar; a null tie-breaker comes first.
 
     The microsecond timestamp and a BIGINT tie-breaker are packed into a
     DECIMAL(38,0) that sorts exactly like the pair. ``min_by``/``max_by``
@@ -90,7 +90,8 @@ def packed_order(ts: Column | str, tiebreak: Column | str) -> Column:
     ordering key would force a sort-based aggregate.
     """
     micros = F.unix_micros(col_of(ts)).cast("decimal(38,0)")
-    shifted = (col_of(tiebreak).cast("decimal(38,0)") + F.lit(str(2 ** 63)).cast("decimal(38,0)"))
+    shifted = F.coalesce(col_of(tiebreak).cast("decimal(38,0)") + F.lit(str(2 ** 63)).cast("decimal(38,0)"),
+                         F.lit("0").cast("decimal(38,0)"))
     return (micros * F.lit(str(10 ** 20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
 
 

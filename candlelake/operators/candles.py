@@ -134,38 +134,40 @@ def kept_trades(trades: DataFrame) -> DataFrame:
     """Valid trades, each (symbol, trade_id) once.
 
     A replayed trade keeps its earliest receipt; copies received at the same
-    instant prefer one that carries a quantity, then the larger quantity,
-    then the higher price, so the choice never depends on input order. The
+    instant prefer one that carries a quantity, then the larger quantity, the
+    higher price and the earlier trade time, so the choice never depends on input order. The
     dedup is an aggregate, so repeats combine map-side.
     """
     valid = trades.where(F.col("price") > 0)
-    order = F.struct("received_at", F.col("qty").isNull(), (-F.col("qty")), (-F.col("price")))
+    order = F.struct("received_at", F.col("qty").isNull(), (-F.col("qty")), (-F.col("price")), "trade_time")
     first = valid.groupBy("symbol", "trade_id").agg(
         F.min_by(F.struct("price", "qty", "trade_time", "received_at"), order).alias("t"))
     return first.select("symbol", "trade_id", "t.price", "t.qty", "t.trade_time", "t.received_at")
 
 
-def resample_ticks(ticks: DataFrame, seconds: int, interval: str,
-                   time_col: str = "trade_time", tiebreak_col: str | None = "trade_id") -> DataFrame:
+def resample_ticks(ticks: DataFrame, seconds: int, interval: str, time_col: str = "trade_time",
+                   tiebreak_col: str = "trade_id", repeated: bool = False) -> DataFrame:
     """OHLCV bars from ticks in UTC-aligned, half-open buckets.
 
     ``ticks`` has symbol, price, qty and a time column. Open and close are
     the prices of the earliest and latest tick, ties broken by the smallest
-    and largest ``tiebreak_col``. Volume sums skip null quantities.
+    and largest ``tiebreak_col``. Where that is ``repeated``, the lowest price
+    opens and the highest closes. Volume sums skip null quantities.
     """
-    if tiebreak_col is None:
-        order = F.unix_micros(F.col(time_col))
-    else:
-        order = packed_order(time_col, tiebreak_col)
+    order = packed_order(time_col, tiebreak_col)
     bucketed = ticks.select(
         "symbol", "price", "qty",
         bucket_start(time_col, seconds).alias("open_time_utc"),
         order.alias("_order"))
+    first, last = F.min_by("price", "_order"), F.max_by("price", "_order")
+    if repeated:
+        by_price = F.struct("_order", "price")
+        first, last = F.min(by_price)["price"], F.max(by_price)["price"]
     bars = bucketed.groupBy("symbol", "open_time_utc").agg(
-        F.min_by("price", "_order").alias("open"),
+        first.alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", "_order").alias("close"),
+        last.alias("close"),
         F.sum("qty").alias("volume"),
         F.sum(F.col("price") * F.col("qty")).alias("quote_volume"),
         F.count(F.lit(1)).alias("trade_count"),
@@ -190,14 +192,13 @@ def event_ticks(events: DataFrame) -> DataFrame:
         F.concat(F.upper("event_type"), F.lit("USDT")).alias("symbol"),
         F.col("value").alias("price"),
         (F.get_json_object("props", "$.k").cast("double") + F.lit(1.0)).alias("qty"),
-        F.col("ts").cast("timestamp").alias("trade_time"),
+        F.col("ts").cast("timestamp").alias("trade_time"), "event_id",
     )
 
 
 def events_hourly_candles(events: DataFrame) -> DataFrame:
-    """Hourly candles from event ticks; timestamps are unique, so time alone
-    orders the ticks."""
-    return resample_ticks(event_ticks(events), 3600, "1h", tiebreak_col=None)
+    """Hourly candles from event ticks. Events of one time are ordered by id, then price."""
+    return resample_ticks(event_ticks(events), 3600, "1h", tiebreak_col="event_id", repeated=True)
 
 
 def lineitem_daily_candles(lineitem: DataFrame) -> DataFrame:

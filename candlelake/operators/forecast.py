@@ -36,16 +36,18 @@ def forecast_median(paths: DataFrame) -> DataFrame:
 
 
 def forecast_band(paths: DataFrame, widen: bool = True, q_low: float = config.BAND_QUANTILE_LOW,
-                  q_high: float = config.BAND_QUANTILE_HIGH) -> DataFrame:
+                  q_high: float = config.BAND_QUANTILE_HIGH, attributes: tuple[str, ...] = ()) -> DataFrame:
     """Centre (median close) and uncertainty band of each forecast step.
 
     With median ``m`` and interpolated quantiles, the band is
     ``m - s*(m - Q(q_low))`` to ``m + s*(Q(q_high) - m)`` where ``s`` is the
     interval's band scale (1.0 when ``widen`` is false); it is not floored.
+    ``attributes`` are columns that all rows of a run share, to be kept.
     """
     q = clean_paths(paths).groupBy(*PATH_KEY).agg(
         F.min("forecast_time").alias("forecast_time"),
-        F.percentile("pred_close", F.array(F.lit(q_low), F.lit(0.5), F.lit(q_high))).alias("q")) \
+        F.percentile("pred_close", F.array(F.lit(q_low), F.lit(0.5), F.lit(q_high))).alias("q"),
+        *[F.min(a).alias(a) for a in attributes]) \
         .where(F.col("q").isNotNull())
     s = band_scale("interval") if widen else F.lit(1.0)
     m = F.col("q")[1]
@@ -54,7 +56,7 @@ def forecast_band(paths: DataFrame, widen: bool = True, q_low: float = config.BA
         m.alias("pred_close"),
         (m - s * (m - F.col("q")[0])).alias("pred_close_low"),
         (m + s * (F.col("q")[2] - m)).alias("pred_close_high"),
-        F.col("q")[0].alias("q_low"), F.col("q")[2].alias("q_high"),
+        F.col("q")[0].alias("q_low"), F.col("q")[2].alias("q_high"), *attributes,
     )
 
 

@@ -15,7 +15,7 @@ from candlelake import config
 from candlelake.operators import (backfill, backtest, candles, feeds, forecast, metrics, portfolio, quality, simulation,
                                   storage, trading)
 from candlelake.operators.series import series_positions
-from candlelake.plans import reports, routing
+from candlelake.plans import reports, routing, track_record
 from candlelake.session import configure
 from candlelake.sources.tables import read_table
 
@@ -506,6 +506,15 @@ def backtest_report(spark, folder, symbol="QVELUSDT", interval="1h"):
                                     backtest.horizon_curve(paths, pos, steps=steps), symbol, interval)
 
 
+def forecast_track_record(spark, folder):
+    """Whether the matured forecasts of each series and setting beat a persistence baseline after fees."""
+    from candlelake.sources import lake
+    configure(spark)
+    root = lake.new_lake_root(spark)
+    track_record.record_outcomes(_t(spark, folder, "sample_paths"), build_silver(spark, folder), root)
+    return track_record.refresh_track_record(spark, root)
+
+
 def forecast_trades(spark, folder):
     """Trades on the stored backtest forecasts, one position at a time per series."""
     steps = backtest.scored_steps(_t(spark, folder, "sample_paths"), positions(spark, folder))
@@ -615,6 +624,17 @@ def stream_tick_candles(spark, folder):
     return tick_stream.read_candles(spark, root).select(*candles.CANDLE_COLUMNS)
 
 
+def stream_tick_candles_late(spark, folder):
+    """One-minute candles after a late batch has revised earlier days: first the trades
+    received on their own day, then all others."""
+    from candlelake.streaming import tick_stream
+    root = _stream_root(spark)
+    for step, only in (("on_time", tick_stream.on_time()), ("late", ~tick_stream.on_time())):
+        tick_stream.stream_tick_candles(spark, folder, root, f"{root}/_checkpoints/{step}", file_glob="trades.parquet",
+                                        only=only).awaitTermination()
+    return tick_stream.read_candles(spark, root).select(*candles.CANDLE_COLUMNS, "late_trades")
+
+
 # Forecaster runs ---------------------------------------------------------------
 
 def forecast_paths(spark, folder):

@@ -40,6 +40,11 @@ def _on_silver(name: str, module: str = "operators") -> str:
     return compose(load(module, name), silver_candles=silver_candles_sql())
 
 
+def ingested_candles_sql() -> str:
+    """Silver over landed envelopes and fetched responses, without the response ids."""
+    return compose(silver_candles_sql(), kline_envelopes=load("plans", "ingested_envelopes"))
+
+
 def reference_queries() -> dict[str, str]:
     return {
         "build_silver": silver_candles_sql(),
@@ -74,5 +79,7 @@ def reference_queries() -> dict[str, str]:
                                          daily_metrics=load("operators", "daily_metrics")),
         "storage_usage": load("operators", "storage_usage"),
         "forecast_median": load("operators", "forecast_median"),
+        "feed_reconciliation": _on_silver("feed_reconciliation"),
+        "backfill_plan": _on_silver("backfill_plan"),
         "question_routing": load("plans", "question_routing"),
     }

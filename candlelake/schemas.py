@@ -28,4 +28,8 @@ TRADE_LEDGER = (
 MINUTE_CANDLES = (
     "symbol string, interval string, open_time_utc timestamp, close_time_utc timestamp, open double, "
     "high double, low double, close double, volume double, quote_volume double, trade_count bigint, "
-    "trade_date date")
+    "late_trades bigint, trade_date date")
+
+FORECAST_OUTCOMES = (
+    "run_id bigint, symbol string, interval string, anchor_time timestamp, step int, run_kind string, mode string, "
+    "lookback int, pred double, lo double, hi double, actual double, anchor double, prev double")

@@ -31,6 +31,8 @@ TABLES = {
     "asset_backtest_forecasts": ("gold/asset_backtest_forecasts", "v_asset_backtest_forecasts"),
     "asset_backtest_metrics": ("gold/asset_backtest_metrics", "v_asset_backtest_metrics"),
     "asset_backtest_horizon": ("gold/asset_backtest_horizon", "v_asset_backtest_horizon"),
+    "forecast_outcomes": ("gold/forecast_outcomes", None),
+    "forecast_track_record": ("gold/forecast_track_record", None),
     "silver_rejects": ("quarantine/silver_rejects", None),
     "symbol_newest": ("quality/symbol_newest", None),
 }

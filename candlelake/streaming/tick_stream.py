@@ -1,25 +1,22 @@
 """One-minute candles maintained from the live trade stream.
 
-Trades may arrive days late or more than once. Each micro-batch is merged
-into a ledger of kept trades (partitioned by trade date), so a trade seen
-in an earlier batch counts once; then only the buckets the batch touched
-are recomputed from the ledger and upserted into the candle table. There is
-no watermark cut-off, and both steps are idempotent, so a replayed batch
-after a failure or restart changes nothing.
+Trades may arrive days late or more than once, even under another trade time.
+A ledger holds each kept trade once, by trade date. A micro-batch revises the buckets
+of its trades and of their copies in the ledger. Candles are stored before the
+ledger, so that a batch replayed after a failure finds the ledger as it was and
+gives the same candles; replayed later, it changes nothing. There is no watermark cut-off.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake import schemas
 from candlelake.functions.columns import bucket_start
 from candlelake.operators.candles import kept_trades, resample_ticks
-from candlelake.sources import lake
+from candlelake.sources import lake, versions
 
 
 def trade_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
@@ -36,45 +33,52 @@ def trade_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def _dates_filter(dates):
-    return reduce(lambda a, b: a | b, [F.col("trade_date") == F.lit(d) for d in dates])
-
-
 def merge_trades(spark: SparkSession, batch: DataFrame, root: str, seconds: int = 60,
                  interval: str = "1m") -> None:
-    """Merge one batch of trades into the ledger and upsert touched candles."""
-    ledger_path = f"{root}/trade_ledger"
-    candle_path = f"{root}/candles_{interval}"
-    new = kept_trades(batch).withColumn("trade_date", F.to_date("trade_time")).cache()
-    dates = [r["trade_date"] for r in new.select("trade_date").distinct().collect()]
-    if not dates:
-        new.unpersist()
+    """Merge one batch of trades into the candle table and the ledger."""
+    ledger_path, candle_path = f"{root}/trade_ledger", f"{root}/candles_{interval}"
+    new = kept_trades(batch).withColumn("trade_date", F.to_date("trade_time")).checkpoint()
+    first, last = new.agg(F.min("trade_id"), F.max("trade_id")).first()
+    if first is None:
         return
-    stored = lake.read_or_default(spark, ledger_path, schema=schemas.TRADE_LEDGER)
-    combined = new
-    if stored is not None:
-        combined = stored.where(_dates_filter(dates)).unionByName(new)
-    merged = kept_trades(combined).withColumn("trade_date", F.to_date("trade_time"))
-    lake.write_partitions(merged, ledger_path, ("trade_date",))
-
-    ledger = lake.read_or_default(spark, ledger_path, schema=schemas.TRADE_LEDGER).where(_dates_filter(dates))
-    touched = new.select("symbol", bucket_start("trade_time", seconds).alias("open_time_utc")).distinct()
-    ticks = ledger.withColumn("open_time_utc", bucket_start("trade_time", seconds)) \
-        .join(touched, ["symbol", "open_time_utc"], "left_semi").drop("open_time_utc")
-    fresh = resample_ticks(ticks, seconds, interval).withColumn("trade_date", F.to_date("open_time_utc"))
+    ledger = lake.read_or_default(spark, ledger_path, spark.createDataFrame([], schemas.TRADE_LEDGER),
+                                  schema=schemas.TRADE_LEDGER)
+    # Trade ids grow with time: most files of other days are skipped by their statistics.
+    copies = ledger.where(F.col("trade_id").between(first, last)).join(new, ["symbol", "trade_id"], "left_semi")
+    touched = new.select("symbol", "trade_time").unionByName(copies.select("symbol", "trade_time")).select(
+        "symbol", bucket_start("trade_time", seconds).alias("open_time_utc")).distinct().checkpoint()
+    # At most one value for each day that the batch reaches.
+    dates = [r[0] for r in touched.select(F.to_date("open_time_utc")).distinct().collect()]
+    folders = [f"trade_date={d}" for d in dates]
+
+    merged = kept_trades(ledger.where(F.col("trade_date").isin(dates)).unionByName(new)).checkpoint()
+    ticks = merged.withColumn("open_time_utc", bucket_start("trade_time", seconds)) \
+        .join(touched, ["symbol", "open_time_utc"], "left_semi")
+    late = ticks.groupBy("symbol", "open_time_utc").agg(F.count_if(~on_time()).alias("late_trades"))
+    fresh = resample_ticks(ticks.drop("open_time_utc"), seconds, interval).join(late, ["symbol", "open_time_utc"]) \
+        .withColumn("trade_date", F.to_date("open_time_utc"))
     old = lake.read_or_default(spark, candle_path, schema=schemas.MINUTE_CANDLES)
     if old is not None:
-        kept = old.where(_dates_filter(dates)).join(touched, ["symbol", "open_time_utc"], "left_anti")
-        fresh = kept.unionByName(fresh)
-    lake.write_partitions(fresh, candle_path, ("trade_date",))
-    new.unpersist()
+        fresh = old.where(F.col("trade_date").isin(dates)).join(touched, ["symbol", "open_time_utc"], "left_anti") \
+            .unionByName(fresh)
+    versions.write(fresh, candle_path, ("trade_date",), versions.REPLACE_PARTITIONS, emptied=folders)
+    versions.write(merged.withColumn("trade_date", F.to_date("trade_time")), ledger_path, ("trade_date",),
+                   versions.REPLACE_PARTITIONS, emptied=folders)
+
+
+def on_time() -> Column:
+    """Whether a trade was received by the end of its day (UTC)."""
+    return F.to_date("received_at") <= F.to_date("trade_time")
 
 
 def stream_tick_candles(spark: SparkSession, source: str, root: str, checkpoint: str,
                         files_per_batch: int | None = None, available_now: bool = True,
-                        file_glob: str | None = None) -> StreamingQuery:
-    """Start the trade stream maintaining one-minute candles under ``root``."""
+                        file_glob: str | None = None, only: Column | None = None) -> StreamingQuery:
+    """Start the trade stream maintaining one-minute candles under ``root``,
+    from all trades or ``only`` some of them."""
     trades = trade_stream(spark, source, files_per_batch, file_glob)
+    if only is not None:
+        trades = trades.where(only)
     writer = trades.writeStream.foreachBatch(
         lambda batch, batch_id: merge_trades(batch.sparkSession, batch, root)
     ).option("checkpointLocation", checkpoint)

@@ -97,9 +97,9 @@ def test_hourly_resample_matches_minute_rollup(spark, sf001):
 def test_event_candles_skip_events_without_time(spark):
     t = dt.datetime(2026, 1, 1, 10, 15)
     events = spark.createDataFrame(
-        [("btc", 100.0, '{"k": 1}', t), ("btc", 104.0, '{"k": 0}', t + dt.timedelta(minutes=30)),
-         ("btc", 500.0, '{"k": 9}', None), ("btc", 0.0, '{"k": 2}', t)],
-        "event_type string, value double, props string, ts timestamp")
+        [(5, "btc", 100.0, '{"k": 1}', t), (1, "btc", 104.0, '{"k": 0}', t + dt.timedelta(minutes=30)),
+         (2, "btc", 500.0, '{"k": 9}', None), (3, "btc", 0.0, '{"k": 2}', t)],
+        "event_id long, event_type string, value double, props string, ts timestamp")
     out = candles.events_hourly_candles(events).collect()
     assert len(out) == 1
     bar = out[0]
@@ -108,6 +108,23 @@ def test_event_candles_skip_events_without_time(spark):
     assert bar.volume == 3.0 and bar.trade_count == 2
 
 
+def test_events_of_one_time_are_ordered_by_id_then_price(spark):
+    t = dt.datetime(2026, 1, 1, 10, 15)
+    events = spark.createDataFrame([(i, "btc", price, '{"k": 1}', t) for i, price in ((2, 5.0), (1, 7.0), (1, 6.0), (3, 8.0), (3, 9.0), (2, 20.0))],
+                                   "event_id long, event_type string, value double, props string, ts timestamp")
+    (bar,) = candles.events_hourly_candles(events).collect()
+    assert (bar.open, bar.high, bar.low, bar.close) == (6.0, 20.0, 5.0, 9.0)
+
+
+def test_a_candle_without_close_time_still_opens_its_day(spark):
+    rows = spark.createDataFrame([("A", "1h", dt.datetime(2026, 1, 1, hour), close, 1.0, 2.0, 1.0, 2.0, 1.0, 1.0, 1)
+                                  for hour, close in ((0, None), (1, dt.datetime(2026, 1, 1, 2)))],
+                                 "symbol string, interval string, open_time_utc timestamp, close_time_utc timestamp, open double, high double, "
+                                 "low double, close double, volume double, quote_volume double, trade_count long")
+    rows = rows.withColumn("open", F.hour("open_time_utc").cast("double"))
+    assert metrics.daily_ohlcv(rows).first().open == 0.0
+
+
 def test_order_lines_without_ship_date_give_no_day(spark):
     lines = spark.sql("SELECT * FROM VALUES (1L, 1, 10.0D, 2.0D, 'A', DATE'2026-01-05'), (2L, 1, 99.0D, 1.0D, 'A', NULL) "
                       "AS t(l_orderkey, l_linenumber, l_extendedprice, l_quantity, l_returnflag, l_shipdate)")

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from candlelake.operators import backtest, candles, forecast
-from candlelake.plans import ingest, refresh
+from candlelake.plans import ingest, refresh, track_record
 from candlelake.sources import lake, landing
 from candlelake.sources.tables import read_table
 
@@ -76,3 +76,26 @@ def test_refresh_with_forecasts_fills_all_views_and_repeats(spark, sf001, scratc
     broken = refresh.refresh_forecasts(spark, paths.drop("pred_close"), scratch_dir)
     assert all(rows is None and error for _, rows, error in broken)
     assert {r.view: r.rows for r in refresh.view_report(spark, scratch_dir).collect()} == first
+
+
+def test_outcomes_are_stored_once(spark, sf01, scratch_dir):
+    paths, silver = read_table(spark, sf01, "sample_paths"), candles.build_silver(read_table(spark, sf01, "kline_envelopes"))
+    early = silver.where("open_time_utc < '2026-05-01 00:00:00'")
+    first = track_record.record_outcomes(paths, early, scratch_dir)
+    second = track_record.record_outcomes(paths, silver, scratch_dir)
+    assert first > 0 and second > 0 and track_record.record_outcomes(paths, silver, scratch_dir) == 0
+    assert first + second == track_record.matured_steps(paths, silver).count()
+    assert track_record.refresh_track_record(spark, scratch_dir).count() > 0
+
+
+def test_track_record_by_hand(spark):
+    # Made-up outcomes of two hourly forecasts, the second without a candle before its anchor.
+    rows = [(1, "A", "1h", 23, "live", "sampled", 256, 11.0, 9.0, 12.0, 10.0, 8.0, 7.0),
+            (1, "A", "1h", 24, "live", "sampled", 256, 9.0, 8.0, 9.5, 10.0, 8.0, 9.0),
+            (2, "A", "1h", 24, "live", "sampled", 256, 10.0, 8.0, 12.0, 10.0, 8.0, None),
+            (3, "B", "1h", 2, "live", "sampled", 256, 10.0, 8.0, 12.0, 10.0, 8.0, 7.0)]
+    table = spark.createDataFrame(rows, "run_id long, symbol string, interval string, step int, run_kind string, mode string, lookback int, "
+                                        "pred double, lo double, hi double, actual double, anchor double, prev double")
+    (row,) = track_record.track_record(table).collect()
+    assert (row.symbol, row.n_forecasts, row.directional_accuracy, row.baseline_accuracy, row.avg_move, row.passed) == ("A", 1, 1.0, 0.0, 0.25, True)
+    assert abs(row.mape - 0.2 / 3) < 1e-12 and abs(row.band_coverage - 2 / 3) < 1e-12 and abs(row.net_edge - 0.248) < 1e-12

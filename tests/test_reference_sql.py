@@ -37,6 +37,8 @@ KEYS = {
     "nav_breakdown": ["portfolio_id", "rank"],
     "exposure_listing": ["portfolio_id", "rank"],
     "nav_change": ["portfolio_id", "rank"],
+    "feed_reconciliation": ["symbol", "interval"],
+    "backfill_plan": ["symbol", "interval", "start_time"],
 }
 
 
@@ -48,3 +50,12 @@ def test_job_matches_reference_sql(spark, name, scale):
     got = getattr(jobs, name)(spark, folder)
     expected = duck(folder, oracle.reference_queries()[name])
     assert_frames_match(got, expected, KEYS[name], list(got.columns))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingested_candles_match_reference_sql(spark, scale):
+    from helpers import data_root
+    folder = f"{data_root()}/{scale}"
+    got = jobs.exchange_ingest(spark, folder)
+    assert got.where("response_id IS NOT NULL").count() > 0
+    assert_frames_match(got.drop("response_id"), duck(folder, oracle.ingested_candles_sql()), ["symbol", "interval", "open_time_utc"])

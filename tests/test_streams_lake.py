@@ -294,3 +294,23 @@ def test_readers_keep_the_old_rows_until_the_switch(spark, scratch_dir, monkeypa
     with pytest.raises(RuntimeError):
         monkeypatch.setattr(versions._Files, "newest", lambda files: 1)
         versions.write(rows(0, 1, "a"), path, ("part",))
+
+
+def test_a_late_copy_moves_its_trade_to_another_day(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    def at(text):
+        return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+    # Made-up trades: the copy of trade 1 was received earlier and belongs to the day before.
+    schema = "trade_id long, symbol string, price double, qty double, trade_time timestamp, received_at timestamp"
+    first = spark.createDataFrame([(1, "AUSDT", 10.0, 1.0, at("2026-05-02 10:00:05"), at("2026-05-02 11:00:00")),
+                                   (2, "AUSDT", 20.0, 1.0, at("2026-05-01 10:00:00"), at("2026-05-01 10:00:00"))], schema)
+    second = spark.createDataFrame([(1, "AUSDT", 11.0, 1.0, at("2026-05-01 10:00:09"), at("2026-05-02 10:30:00"))], schema)
+    for batch in (first, second, second):
+        tick_stream.merge_trades(spark, batch, scratch_dir)
+        spark.catalog.clearCache()
+    got = tick_stream.read_candles(spark, scratch_dir)
+    assert_frames_match(got.select(*candles.CANDLE_COLUMNS), candles.ohlc_resample(first.unionByName(second), 60, "1m").toPandas(),
+                        ["symbol", "open_time_utc"])
+    assert [(r.trade_count, r.late_trades) for r in got.collect()] == [(2, 1)]
