@@ -152,28 +152,28 @@ def lookback_context(candles: DataFrame, lookback: int = config.BACKTEST_LOOKBAC
                         "open", "high", "low", "close", "volume")
 
 
-def amount_feature(context: DataFrame) -> DataFrame:
-    """Traded amount per context bar (volume times the mean price) and
-    whether the whole context is free of missing prices and volumes."""
-    ctx = Window.partitionBy(*SERIES)
+def with_amount(context: DataFrame) -> DataFrame:
+    """Context bars with their traded ``amount`` (volume times the mean price) and
+    whether the whole context is ``valid``: free of missing prices and volumes."""
     missing = (F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull()
                | F.col("close").isNull() | F.col("volume").isNull())
-    complete = F.min(F.when(missing, 0).otherwise(1)).over(ctx) == 1
-    return context.select(
-        *SERIES, "pos", "open_time_utc",
-        (F.col("volume") * (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4).alias("amount"),
-        complete.alias("valid"))
+    return context.withColumns({
+        "amount": F.col("volume") * (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4,
+        "valid": F.min(F.when(missing, 0).otherwise(1)).over(Window.partitionBy(*SERIES)) == 1})
+
+
+def amount_feature(context: DataFrame) -> DataFrame:
+    """Traded amount per context bar, and whether the forecaster may use its context."""
+    return with_amount(context).select(*SERIES, "pos", "open_time_utc", "amount", "valid")
 
 
 def context_zscore(context: DataFrame, clip: float = 5.0, eps: float = 1e-5) -> DataFrame:
     """Per valid context and feature, clipped z-scores: (x - mean) /
     (population deviation + eps), clipped to +-clip."""
-    feats = context.join(amount_feature(context).select(*SERIES, "pos", "amount", "valid"), [*SERIES, "pos"]) \
-        .where("valid")
     ctx = Window.partitionBy(*SERIES)
 
     def z(c):
         raw = (F.col(c) - F.avg(c).over(ctx)) / (F.stddev_pop(c).over(ctx) + F.lit(eps))
         return F.least(F.greatest(raw, F.lit(-clip)), F.lit(clip))
 
-    return feats.select(*SERIES, "pos", *[z(c).alias("z_" + c) for c in FEATURES])
+    return with_amount(context).where("valid").select(*SERIES, "pos", *[z(c).alias("z_" + c) for c in FEATURES])

@@ -114,17 +114,11 @@ def calendar_features(candles: DataFrame) -> DataFrame:
 
 def price_ticker(candles: DataFrame, interval: str = "1d") -> DataFrame:
     """Each symbol's latest close and its percent change from the candle
-    before it. Only the two newest candles per symbol matter, so they are
-    picked with aggregates rather than a window over the whole series."""
-    bars = candles.where(F.col("interval") == interval).select(
-        "symbol", "open_time_utc", "close")
-    newest = bars.groupBy("symbol").agg(
-        F.max("open_time_utc").alias("open_time_utc"),
-        F.max_by("close", "open_time_utc").alias("last_close"))
-    before = bars.join(newest.select("symbol", F.col("open_time_utc").alias("_latest")), "symbol") \
-        .where(F.col("open_time_utc") < F.col("_latest")) \
-        .groupBy("symbol").agg(F.max_by("close", "open_time_utc").alias("prev"))
-    out = newest.join(before, "symbol", "left")
-    return out.select(
-        "symbol", "open_time_utc", "last_close",
-        (ratio(F.col("last_close") - F.col("prev"), F.col("prev")) * 100).alias("change_pct"))
+    before it. Only the two newest candles of a symbol leave each task."""
+    newest = Window.partitionBy("symbol").orderBy(F.desc("open_time_utc"))
+    bars = candles.where(F.col("interval") == interval).select("symbol", "open_time_utc", "close") \
+        .withColumn("rank", F.row_number().over(newest)).where("rank <= 2")
+    last, before = (F.max(F.when(F.col("rank") == rank, F.col("close"))) for rank in (1, 2))
+    return bars.groupBy("symbol").agg(
+        F.max("open_time_utc").alias("open_time_utc"), last.alias("last_close"),
+        (ratio(last - before, before) * 100).alias("change_pct"))

@@ -214,14 +214,17 @@ def approx_daily_unique_trades(spark, folder):
 
 def breaks(spark, folder, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """The suite reads silver five times (row checks, key counts, staleness,
-    day moves, listed symbols); silver is built once and checkpointed to the
-    shared folder so the bronze scan and deduplication shuffle run once."""
+    day moves, listed symbols); silver is built once and stored in the
+    shared folder, from where each check reads only the columns it needs."""
     silver_df = _silver_once(spark, folder)
     return quality.quality_suite(silver_df, _t(spark, folder, "instruments"), as_of)
 
 
 def _silver_once(spark, folder) -> DataFrame:
-    return build_silver(spark, folder).checkpoint(eager=True)
+    from candlelake.session import run_dir
+    rows, path = build_silver(spark, folder), run_dir(spark, "silver")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _row_check(spark, folder, check):
@@ -299,7 +302,7 @@ def break_listing(spark, folder):
 
 
 def stale_alerts(spark, folder):
-    return quality.stale_alerts(breaks(spark, folder))
+    return quality.stale_alerts(dq_stale(spark, folder))
 
 
 def breaks_by_severity(spark, folder):

@@ -120,20 +120,14 @@ class ExchangeReader(DataSourceReader):
         """The latest usable recorded response to this request, or the latest
         failed one where none is usable."""
         import pyarrow as pa
-        import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
-        table = pq.read_table(self.replay, columns=["endpoint", "symbol", "interval", "request_params",
-                                                    "requested_at", "http_status", "body"],
-                              filters=[("endpoint", "=", req.endpoint)])
+        # The reader leaves out the row groups of other endpoints and series.
+        asked = [("endpoint", "=", req.endpoint)] + [
+            (name, "=", value) for name, value in (("symbol", req.symbol), ("interval", req.interval)) if value is not None]
+        table = pq.read_table(self.replay, columns=["request_params", "requested_at", "http_status", "body"], filters=asked)
         at = table.schema.get_field_index("requested_at")     # files may hold UTC times without a zone
-        table = table.set_column(at, "requested_at", table["requested_at"].cast(pa.timestamp("us", "UTC")))
-        mask = pc.equal(table["endpoint"], req.endpoint)
-        if req.symbol is not None:
-            mask = pc.and_(mask, pc.equal(table["symbol"], req.symbol))
-        if req.interval is not None:
-            mask = pc.and_(mask, pc.equal(table["interval"], req.interval))
-        rows = table.filter(mask).to_pylist()
+        rows = table.set_column(at, "requested_at", table["requested_at"].cast(pa.timestamp("us", "UTC"))).to_pylist()
         if rows:
             latest = max(rows, key=lambda r: (usable(r["http_status"], r["body"]), r["requested_at"]))
             yield (req.endpoint, req.symbol, req.interval, latest["request_params"], latest["requested_at"],

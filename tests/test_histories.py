@@ -7,7 +7,8 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from candlelake.operators import backfill, candles, feeds, portfolio, quality, simulation
+from candlelake.operators import backfill, candles, feeds, forecast, portfolio, quality, simulation
+from candlelake.plans import jobs
 from candlelake.sources.tables import read_table
 
 START = datetime(2026, 1, 5, tzinfo=timezone.utc)
@@ -124,3 +125,21 @@ def test_reconciliation_counts_both_feeds(spark):
                                     ("C", "1h", at(0), 1.0)], bars)
     found = {tuple(r) for r in feeds.feed_reconciliation(ours, theirs).collect()}
     assert found == {("A", "1h", 4, 5, 4, 2, 0.175, 0.25), ("B", "1h", 1, 0, 0, 0, None, None), ("C", "1h", 0, 1, 0, 0, None, None)}
+
+
+def test_context_features_by_hand(spark):
+    rows = [("A", "1h", 0, START, 1.0, 2.0, 0.0, 1.0, 10.0), ("A", "1h", 1, START, 3.0, 4.0, 2.0, 3.0, 10.0),
+            ("B", "1h", 0, START, 1.0, 2.0, 0.0, 1.0, 10.0), ("B", "1h", 1, START, 3.0, None, 2.0, 3.0, 10.0)]
+    context = spark.createDataFrame(rows, "symbol string, interval string, pos int, open_time_utc timestamp, open double, high double, "
+                                          "low double, close double, volume double")
+    amounts = {(r.symbol, r.pos): (r.amount, r.valid) for r in forecast.amount_feature(context).collect()}
+    assert amounts == {("A", 0): (10.0, True), ("A", 1): (30.0, True), ("B", 0): (10.0, False), ("B", 1): (None, False)}
+    scores = {r.pos: r for r in forecast.context_zscore(context).collect()}
+    assert set(scores) == {0, 1}
+    assert scores[0].z_open == -1 / (1 + 1e-5) and scores[1].z_amount == 10 / (10 + 1e-5) and scores[0].z_volume == 0.0
+
+
+def test_stale_alerts_need_only_the_stale_check(spark, sf001):
+    silver, later = jobs.build_silver(spark, sf001), "2026-06-01 00:00:00"
+    alone = quality.stale_alerts(quality.stale_breaks(silver, later)).collect()
+    assert alone and alone == quality.stale_alerts(quality.quality_suite(silver, read_table(spark, sf001, "instruments"), later)).collect()
