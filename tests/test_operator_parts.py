@@ -48,8 +48,9 @@ def test_landed_kline_envelopes_read_back_as_decoded_klines(spark, odd):
     landed = feeds.land_kline_envelopes(responses)
     assert landed.count() == landed.select("fetch_id").distinct().count()
     back = candles.bronze_scan(landed)
-    decoded = feeds.decode_kline_responses(responses).where(
-        F.col("symbol").isNotNull() & F.col("interval").isNotNull())
+    # The series is the one asked for, also where the response's own columns are empty.
+    decoded = feeds.decode_kline_responses(responses).withColumns(
+        {name: F.get_json_object("request_params", f"$.{name}") for name in ("symbol", "interval")})
     cols = ["fetch_id", "symbol", "interval", "pos", *candles.KLINE_FIELDS]
     expected = decoded.withColumnRenamed("response_id", "fetch_id").select(*cols).toPandas()
     assert_frames_match(back.select(*cols), expected, ["fetch_id", "pos"])
