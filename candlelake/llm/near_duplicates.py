@@ -3,9 +3,10 @@
 A text is a weighted set of five-word shingles. Improved consistent weighted
 sampling draws samples that two texts share with a probability equal to their
 weighted Jaccard similarity. Texts that agree on a whole band of samples meet
-in a bucket. There they are compared with leaders of the bucket until no two
-classes of it are left uncompared. Members of one class need no comparison, so
-a group of copies costs about its size and not its square.
+in a bucket and are compared with two leaders of it. Members of one class need
+no comparison with each other. Those still in different classes meet again by their
+rarest shingles, of which similar texts always share one, until no two that could be
+similar are left uncompared. So a group of copies costs about its size and not its square.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ COUNTERS = 1 << 16
 # members outweigh what they have in common.
 RARE_SHARE = 0.5
 
+# Counters that order the shingles of texts without a class by frequency. Sharing a
+# counter can only cost comparisons, never a link.
+ORDER_COUNTERS = 1 << 20
+
 
 class ShingleWeights:
     """Weight of each shingle of a text: (1 + ln tf) * ln(1 + 1 / share of texts)."""
@@ -118,22 +123,28 @@ def band_keys(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def shingle_weights(coded: DataFrame) -> ShingleWeights:
-    """Weights from the document frequencies over all coded texts."""
+def shingle_counts(coded: DataFrame, counters: int) -> tuple[np.ndarray, int]:
+    """How many of the coded texts hold a shingle of each counter, and how many have words."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, texts = np.zeros(COUNTERS, np.int64), 0
+        counts, texts = np.zeros(counters, np.int64), 0
         for batch in batches:
             for codes in code_lists(batch.column(0)):
-                counts[np.unique((shingles(codes) % np.uint64(COUNTERS)).astype(np.intp))] += 1
+                counts[np.unique((shingles(codes) % np.uint64(counters)).astype(np.intp))] += 1
                 texts += len(codes) > 0
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], texts))], ["slot", "n"])
 
     rows = (coded.select("codes").mapInArrow(counted, "slot long, n long")
             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    totals = np.zeros(COUNTERS + 1)     # the last one, slot -1, counts texts
+    totals = np.zeros(counters + 1, np.int64)     # the last one, slot -1, counts texts
     totals[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    return ShingleWeights(totals[:-1] / max(totals[-1], 1))
+    return totals[:-1], int(totals[-1])
+
+
+def shingle_weights(coded: DataFrame) -> ShingleWeights:
+    """Weights from the document frequencies over all coded texts."""
+    counts, texts = shingle_counts(coded, COUNTERS)
+    return ShingleWeights(counts / max(texts, 1))
 
 
 def _bands(codes: Column, weights: ShingleWeights) -> Column:
@@ -144,6 +155,43 @@ def _bands(codes: Column, weights: ShingleWeights) -> Column:
     return drawn(codes)
 
 
+def rare_shingles(found: np.ndarray, weights: np.ndarray, counts: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles that make up just over 1 - ``similar`` of a text's weight, without
+    those of no other text, and for each the greatest weight of a partner.
+
+    The rarest shingle that two similar texts share is among these of both, as one that
+    shares none of them shares less than ``similar`` of the weight. All rarer ones are then not
+    shared. What is left must be ``similar`` of the union, so it bounds the partner's weight.
+    """
+    seen = counts[(found % np.uint64(len(counts))).astype(np.intp)]
+    order = np.lexsort((found, seen))
+    total = weights[order].cumsum()
+    first = order[:np.searchsorted(total, (1 - similar + 1e-9) * total[-1], "right") + 1]
+    left = total[-1] - total[:len(first)] + weights[first]
+    most = left * (1 + 1 / similar) - total[-1] * (1 - 1e-9)
+    held = seen[first] > 1
+    return found[first[held]], most[held]
+
+
+def _rare_buckets(texts: DataFrame, weights: ShingleWeights, similar: float) -> DataFrame:
+    """Buckets (band, content, total, most) in which any two similar texts meet, one for each rare
+    shingle. Two members can be similar only if the ``total`` weight of each is at most the other's ``most``."""
+    counts = np.minimum(shingle_counts(texts, ORDER_COUNTERS)[0], 2 ** 32 - 1).astype(np.uint32)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weighed = [weights.weigh(codes) for codes in code_lists(batch.column(1))]
+            bands, most = zip(*(rare_shingles(*w, counts, similar) for w in weighed))
+            text = np.repeat(np.arange(len(weighed)), [len(b) for b in bands])
+            total = np.array([w.sum() for _, w in weighed])[text]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(bands).view(np.int64)), batch.column(0).take(pa.array(text)),
+                                              pa.array(total), pa.array(np.concatenate(most))], ["band", "content", "total", "most"])
+
+    rare = stored(texts.select("content", "codes").mapInArrow(placed, "band long, content binary, total double, most double"), "rare")
+    least = rare.groupBy("band").agg(F.count("*").alias("members"), F.min("total").alias("least")).where("members > 1")
+    return stored(rare.join(least, "band").where("least <= most").drop("members", "least"), "members")
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights) -> DataFrame:
     """The pairs (a, b) with their similarity, stored."""
     @F.arrow_udf("double")
@@ -171,9 +219,10 @@ def linked_classes(members: DataFrame, texts: DataFrame, weights: ShingleWeights
     Each round names leaders, compares them with the members of their bucket that are
     in other classes, and joins classes by the links found. The first leader is any
     member, the second the one closest to it, which lies nearer to the middle of a group
-    of copies. Then ever more members lead, linked or not, until those of a bucket that
-    have not led are all in one class: every pair of a bucket has then been compared or
-    is in one class. The largest class of a bucket can wait for the others to lead.
+    of copies. Texts of buckets that still hold several classes then move to the buckets
+    of their rare shingles. There ever more members lead, linked or not, until those of a
+    bucket that have not led are all in one class: every pair of a bucket has then been
+    compared or is in one class. The largest class of a bucket can wait for the others to lead.
     """
     named = stored(members.select("content", F.col("content").alias("root")).distinct(), "classes")
     compared: list[DataFrame] = []
@@ -189,6 +238,12 @@ def linked_classes(members: DataFrame, texts: DataFrame, weights: ShingleWeights
             leaders = met.join(compared[0], ["a", "b"]).groupBy("band").agg(F.max_by("content", "similarity").alias("leader"))
         else:
             waiting = placed.join(led.withColumnRenamed("leader", "content"), ["band", "content"], "left_anti")
+            if turn == 2:
+                several = waiting.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+                unsettled = waiting.join(several, "band", "left_semi").select("content").distinct()
+                members = _rare_buckets(stored(texts.join(unsettled, "content", "left_semi"), "unsettled"), weights, similar)
+                placed = waiting = members.join(named, "content")
+                led = None
             largest = (waiting.groupBy("band", "root").count()
                        .groupBy("band").agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("classes"))
                        .where("classes > 1").select("band", F.col("most.root").alias("largest")))
@@ -199,7 +254,12 @@ def linked_classes(members: DataFrame, texts: DataFrame, weights: ShingleWeights
         if turn > 1 and leaders.isEmpty():
             return named
         leading = leaders.join(named.select(F.col("content").alias("leader"), F.col("root").alias("leader_root")), "leader")
-        pairs = (placed.join(leading, "band").where("root != leader_root")
+        fitting = "root != leader_root"
+        if turn > 1:
+            leading = leading.join(members.select("band", F.col("content").alias("leader"), F.col("total").alias("leader_total"),
+                                                  F.col("most").alias("leader_most")), ["band", "leader"])
+            fitting += " AND total <= leader_most AND leader_total <= most"
+        pairs = (placed.join(leading, "band").where(fitting)
                  .select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct())
         if compared:
             pairs = pairs.join(reduce(DataFrame.unionAll, compared), ["a", "b"], "left_anti")
