@@ -53,6 +53,27 @@ def test_copies_of_copies_share_a_class(spark):
     assert {r.class_id for r in near_duplicates.classes(documents).collect()} == {0}
 
 
+def test_similar_texts_meet_by_a_rare_shingle():
+    draw = np.random.default_rng(8)
+    weights = near_duplicates.ShingleWeights(draw.random(near_duplicates.COUNTERS))
+    first = draw.integers(0, 1 << 32, 150).astype(np.uint64)
+    texts = [first]
+    for _ in range(120):     # edited copies of edited copies, some longer or shorter
+        text = texts[draw.integers(len(texts))].copy()
+        text[draw.integers(0, len(text), draw.integers(0, 4))] = draw.integers(0, 40)
+        texts.append(text[draw.integers(0, 15):] if draw.random() < 0.3 else np.append(text, draw.integers(0, 40, draw.integers(0, 9)).astype(np.uint64)))
+    weighed = [weights.weigh(text) for text in texts]
+    slots = np.concatenate([np.unique(found % np.uint64(512)) for found, _ in weighed]).astype(np.intp)
+    rare = [dict(zip(*near_duplicates.rare_shingles(*w, np.bincount(slots, minlength=512), 0.8))) for w in weighed]
+    similar = 0
+    for a in range(len(texts)):
+        for b in range(a):
+            if weights.similarity(texts[a], texts[b]) >= 0.8:
+                similar += 1
+                assert any(weighed[a][1].sum() <= rare[b][s] and weighed[b][1].sum() <= rare[a][s] for s in rare[a].keys() & rare[b].keys())
+    assert similar > 100
+
+
 def test_leaked_items_are_found(spark):
     item = " ".join(WORDS[:30])
     documents = spark.createDataFrame([(1, "before " + item + " after"), (2, " ".join(WORDS[100:150])), (3, None)], "doc_id long, text string")
