@@ -48,6 +48,14 @@ REQUEST_BARS = 1000
 # The recorded window starts here; missing candles are fetched again from this time on.
 HISTORY_START = "2026-01-05 00:00:00"
 
+# A candle value may differ from the exchange's own statistic by this share.
+TICKER_TOLERANCE = 0.001
+
+# Hours of the fast and slow means of simulated strategies, and the fee share of each change of position.
+FAST_MEANS = (6, 12, 24)
+SLOW_MEANS = (48, 96, 168)
+POSITION_FEE = 0.001
+
 # Fee share of a simulated trade, for its entry and exit together.
 ROUND_TRIP_FEE = 0.002
 

@@ -26,6 +26,12 @@ def decimal_text(c: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.cast("double"))
 
 
+def epoch_millis(c: Column | str) -> Column:
+    """Read epoch milliseconds from exchange text; null unless they are a time of the years 1 to 9999."""
+    value = decimal_text(c)
+    return F.when(value.between(-62135596800000, 253402300799999), F.timestamp_millis(value.cast("long")))
+
+
 def ratio(num: Column | str, den: Column | str) -> Column:
     """num / den, null when either side is null or den is zero."""
     return F.try_divide(col_of(num), col_of(den))

@@ -7,8 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.columns import decimal_text, epoch_millis
 from candlelake.operators.candles import kept_trades
 
+TRADE_FIELDS = "struct<id: string, price: string, qty: string, time: string, isBuyerMaker: string>"
+
 
 def top_traded_symbols(trades: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC date, the ``k`` symbols with the highest traded value
@@ -44,3 +47,34 @@ def approx_daily_unique_trades(trades: DataFrame, lg_registers: int = 16) -> Dat
         F.hll_sketch_estimate(F.hll_sketch_agg("trade_id", lg_registers)).alias("estimate"))
     return daily.select("symbol", "date", "rows_received",
                         F.least("estimate", "rows_received").cast("long").alias("unique_trades"))
+
+
+def offered_trades(envelopes: DataFrame) -> DataFrame:
+    """Every object of landed recent-trades responses as a typed trade, with the ``reason``
+    why it is none, or null. An unreadable quantity or maker flag is null."""
+    objects = envelopes.select(
+        F.col("fetch_id").alias("response_id"), F.col("ingestion_time_utc").alias("received_at"),
+        F.nullif(F.get_json_object("request_params", "$.symbol"), F.lit("")).alias("symbol"),
+        F.posexplode(F.from_json("payload", "array<string>")).alias("pos", "object")) \
+        .withColumn("t", F.from_json("object", TRADE_FIELDS))
+    whole, maker = F.trim("t.id"), F.lower("t.isBuyerMaker")
+    typed = objects.select(
+        "response_id", "received_at", "symbol", "pos", "object",
+        F.when(whole.rlike("^[0-9]+$"), whole.try_cast("long")).alias("trade_id"), decimal_text("t.price").alias("price"),
+        decimal_text("t.qty").alias("qty"), epoch_millis("t.time").alias("trade_time"),
+        F.when(maker.isin("true", "false"), maker == "true").alias("is_buyer_maker"))
+    reason = (F.when(F.col("symbol").isNull(), "no_symbol").when(F.col("trade_id").isNull(), "unreadable_id")
+              .when(F.col("trade_time").isNull(), "unreadable_time").when(F.col("price").isNull(), "unreadable_price")
+              .when(F.col("price") <= 0, "price_not_positive"))
+    return typed.withColumn("reason", reason)
+
+
+def missing_trades(offered: DataFrame, trades: DataFrame) -> DataFrame:
+    """Offered trades, each (symbol, trade_id) once, that ``trades`` lacks. The first response that gives
+    a trade wins. ``trades`` is only looked up for the offered ids, which may be few."""
+    key = ["symbol", "trade_id"]
+    values = F.struct("price", "qty", "trade_time", "is_buyer_maker", "received_at", "response_id")
+    first = offered.where(F.col("reason").isNull()).groupBy(*key).agg(
+        F.min_by(values, F.struct("received_at", "response_id", "pos")).alias("t"))
+    known = trades.select(*key).join(first.select(*key), key, "left_semi")
+    return first.join(known, key, "left_anti").select(*key, "t.*")

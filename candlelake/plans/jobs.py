@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import config
-from candlelake.operators import (backfill, backtest, candles, feeds, forecast, metrics, portfolio, quality, simulation,
-                                  storage, trading)
+from candlelake.operators import (audit, backfill, backtest, candles, feeds, forecast, metrics, patterns, portfolio, quality,
+                                  risk, simulation, storage, strategies, trading)
 from candlelake.operators.series import series_positions
 from candlelake.plans import reports, routing, track_record
 from candlelake.session import configure
@@ -161,6 +161,40 @@ def portfolio_nav_history(spark, folder):
     return portfolio.nav_history(_t(spark, folder, "positions"), daily_table(spark, folder))
 
 
+def portfolio_risk(spark, folder):
+    """What each portfolio could lose in a day, by replaying past market days on today's holdings."""
+    days = daily_table(spark, folder)
+    return risk.portfolio_risk(portfolio.portfolio_exposures(_t(spark, folder, "positions"), days), days)
+
+
+def return_correlations(spark, folder):
+    """How strongly each pair of assets moves together, by their daily returns."""
+    return risk.return_correlations(daily_table(spark, folder))
+
+
+def refresh_changes(spark, folder, first_until="2026-05-04 00:00:00"):
+    """Days added and restated by a second refresh of the daily metrics. The first one sees
+    the envelopes ingested before ``first_until`` or at an unknown time, the second sees all."""
+    from candlelake.plans import changes
+    from candlelake.sources import lake
+    configure(spark)
+    root, envelopes = lake.new_lake_root(spark), _t(spark, folder, "kline_envelopes")
+    ingested = F.col("metadata.ingestion_time_utc")
+    changes.publish_daily(envelopes.where(ingested.isNull() | (ingested < F.lit(first_until).cast("timestamp"))), root)
+    changes.publish_daily(envelopes, root)
+    return changes.latest_changes(spark, root)
+
+
+def strategy_sweep(spark, folder):
+    """Moving-average strategies over a grid of settings on every asset, against holding it."""
+    return strategies.strategy_sweep(build_silver(spark, folder))
+
+
+def similar_patterns(spark, folder):
+    """Past price patterns nearest to each asset's latest one, and what followed them."""
+    return patterns.similar_patterns(_silver_once(spark, folder))
+
+
 def asset_catalog(spark, folder):
     return portfolio.asset_catalog(_t(spark, folder, "positions"), _t(spark, folder, "instruments"))
 
@@ -342,6 +376,26 @@ def exchange_ingest(spark, folder):
     return ingest.ingested_candles(spark, root)
 
 
+def ticker_audit(spark, folder):
+    """Hourly candles against the exchange's 24-hour statistics, landed in a fresh lake's bronze."""
+    from candlelake.sources import lake, landing
+    configure(spark)
+    root = lake.new_lake_root(spark)
+    landing.land_snapshots(_t(spark, folder, "feed_responses"), root)
+    tickers = landing.read_snapshots(spark, root).where(F.col("feed") == "ticker")
+    return audit.audit_tickers(audit.ticker_statistics(tickers), build_silver(spark, folder))
+
+
+def trade_recovery(spark, folder):
+    """Trades of recorded recent-trades responses that the trade stream missed."""
+    from candlelake.plans import recovery
+    from candlelake.sources import lake
+    configure(spark)
+    root = lake.new_lake_root(spark)
+    recovery.recover_trades(_t(spark, folder, "feed_responses"), _t(spark, folder, "trades"), root)
+    return recovery.recovered_trades(spark, root)
+
+
 def feed_reconciliation(spark, folder):
     """Candle counts and close differences of the secondary feed per series."""
     return feeds.feed_reconciliation(build_silver(spark, folder), feeds.latest_feed_bars(_t(spark, folder, "bar_feed")))
@@ -638,6 +692,16 @@ def stream_tick_candles_late(spark, folder):
     return tick_stream.read_candles(spark, root).select(*candles.CANDLE_COLUMNS, "late_trades")
 
 
+def stream_band_breaches(spark, folder):
+    """Forecasts whose uncertainty band live trades have left; the alerts after the last batch."""
+    from candlelake.streaming import band_stream
+    root = _stream_root(spark)
+    bands = forecast_band(spark, folder).checkpoint()
+    band_stream.stream_band_breaches(spark, folder, bands, root, f"{root}/_checkpoints/bands",
+                                     file_glob="trades.parquet").awaitTermination()
+    return band_stream.read_alerts(spark, root)
+
+
 # Forecaster runs ---------------------------------------------------------------
 
 def forecast_paths(spark, folder):
@@ -658,6 +722,17 @@ def walk_forward(spark, folder):
     return forecasting.walk_forward(build_silver(spark, folder))["metrics"]
 
 
+def trained_forecasts(spark, folder, cut_off="2026-04-15 00:00:00"):
+    """One-step forecasts with a band for every candle since ``cut_off``, by a model trained on the candles before."""
+    from candlelake.operators import trained
+    from candlelake.sources import lake
+    configure(spark)
+    table = f"{lake.new_lake_root(spark)}/models/next_close"
+    candles_ = build_silver(spark, folder)
+    trained.store_model(trained.fit(candles_, cut_off), table)
+    return trained.forecast(candles_, trained.stored_model(spark, table), cut_off)
+
+
 # Exchange sources ----------------------------------------------------------------
 
 def _recorded_series(spark, folder, endpoint):

@@ -30,6 +30,16 @@ MINUTE_CANDLES = (
     "high double, low double, close double, volume double, quote_volume double, trade_count bigint, "
     "late_trades bigint, trade_date date")
 
+DAILY_BREACHES = (
+    "run_id bigint, symbol string, interval string, anchor_time timestamp, breaches bigint, "
+    "earliest struct<trade_time: timestamp, trade_id: bigint, step: int, price: double, side: string>, trade_date date")
+
+BAND_ALERTS = (
+    "run_id bigint, symbol string, interval string, anchor_time timestamp, step int, trade_id bigint, "
+    "trade_time timestamp, price double, side string, breaches bigint")
+
+FORECASTER = "scope string, cut_off timestamp, bars bigint, usual_move double, pull double, low double, high double"
+
 FORECAST_OUTCOMES = (
     "run_id bigint, symbol string, interval string, anchor_time timestamp, step int, run_kind string, mode string, "
     "lookback int, pred double, lo double, hi double, actual double, anchor double, prev double")

@@ -33,14 +33,13 @@ def trade_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def merge_trades(spark: SparkSession, batch: DataFrame, root: str, seconds: int = 60,
-                 interval: str = "1m") -> None:
-    """Merge one batch of trades into the candle table and the ledger."""
-    ledger_path, candle_path = f"{root}/trade_ledger", f"{root}/candles_{interval}"
+def revised_days(spark: SparkSession, batch: DataFrame, ledger_path: str, seconds: int) -> tuple[DataFrame, DataFrame, list] | None:
+    """What a batch of trades changes: all trades of the days it reaches, each kept once; the
+    buckets (symbol, open_time_utc) of ``seconds`` to build anew; and the days. None for a batch without trades."""
     new = kept_trades(batch).withColumn("trade_date", F.to_date("trade_time")).checkpoint()
     first, last = new.agg(F.min("trade_id"), F.max("trade_id")).first()
     if first is None:
-        return
+        return None
     ledger = lake.read_or_default(spark, ledger_path, spark.createDataFrame([], schemas.TRADE_LEDGER),
                                   schema=schemas.TRADE_LEDGER)
     # Trade ids grow with time: most files of other days are skipped by their statistics.
@@ -49,9 +48,22 @@ def merge_trades(spark: SparkSession, batch: DataFrame, root: str, seconds: int
         "symbol", bucket_start("trade_time", seconds).alias("open_time_utc")).distinct().checkpoint()
     # At most one value for each day that the batch reaches.
     dates = [r[0] for r in touched.select(F.to_date("open_time_utc")).distinct().collect()]
-    folders = [f"trade_date={d}" for d in dates]
+    return kept_trades(ledger.where(F.col("trade_date").isin(dates)).unionByName(new)).checkpoint(), touched, dates
+
+
+def replace_days(rows: DataFrame, table: str, dates: list) -> None:
+    """Replace the table's rows of the given days, with a ``trade_date``, by these."""
+    versions.write(rows, table, ("trade_date",), versions.REPLACE_PARTITIONS, emptied=[f"trade_date={d}" for d in dates])
 
-    merged = kept_trades(ledger.where(F.col("trade_date").isin(dates)).unionByName(new)).checkpoint()
+
+def merge_trades(spark: SparkSession, batch: DataFrame, root: str, seconds: int = 60,
+                 interval: str = "1m") -> None:
+    """Merge one batch of trades into the candle table and the ledger."""
+    ledger_path, candle_path = f"{root}/trade_ledger", f"{root}/candles_{interval}"
+    revised = revised_days(spark, batch, ledger_path, seconds)
+    if revised is None:
+        return
+    merged, touched, dates = revised
     ticks = merged.withColumn("open_time_utc", bucket_start("trade_time", seconds)) \
         .join(touched, ["symbol", "open_time_utc"], "left_semi")
     late = ticks.groupBy("symbol", "open_time_utc").agg(F.count_if(~on_time()).alias("late_trades"))
@@ -61,9 +73,8 @@ def merge_trades(spark: SparkSession, batch: DataFrame, root: str, seconds: int
     if old is not None:
         fresh = old.where(F.col("trade_date").isin(dates)).join(touched, ["symbol", "open_time_utc"], "left_anti") \
             .unionByName(fresh)
-    versions.write(fresh, candle_path, ("trade_date",), versions.REPLACE_PARTITIONS, emptied=folders)
-    versions.write(merged.withColumn("trade_date", F.to_date("trade_time")), ledger_path, ("trade_date",),
-                   versions.REPLACE_PARTITIONS, emptied=folders)
+    replace_days(fresh, candle_path, dates)
+    replace_days(merged.withColumn("trade_date", F.to_date("trade_time")), ledger_path, dates)
 
 
 def on_time() -> Column:
