@@ -254,6 +254,8 @@ def composed_page(rng: np.random.Generator) -> str:
                      "<ul data-main>" + f"<li data-main>{prose(2, 20)}</li>" * 3 + "</ul>",
                      f"<table data-main><tr data-main><td data-main>{prose(1, 6)}</td><td data-main>{prose(1, 6)}</td></tr></table>")
         body += some(0.015)
+    if rng.random() < 0.2:      # a short note, of which menus and footers make up most of the page
+        body = f"<h1 data-main>{prose(1, 6)}</h1>" * int(rng.random() < 0.85) + f"<p data-main>{prose(1, 12)}</p>" * int(rng.integers(1, 3))
     article = pick(f"<article data-main>{body}</article>", f"<article data-main>{body}</article>", f"<main data-main>{body}</main>",
                    f"<div data-main class='{pick(*PARTS['content'].split())}'>{body}</div>", f"<div data-main>{body}</div>")
     if rng.random() < 0.4:
