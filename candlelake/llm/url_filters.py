@@ -51,6 +51,27 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             .select("list_name", "target", F.col("listed_at").alias("valid_from"), "valid_to"))
 
 
+def entries_in_force(asked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """(list_name, target, at, entry) for every asked (target, at) and each list whose latest entry
+    for the target, as of that time, still holds.
+
+    Asked times and entries of a target go through one window for each day, which takes over
+    the latest entry of the days before. A target that most captures ask for is thus spread
+    over days, and no time meets more than one entry of a list.
+    """
+    key, entry = ["list_name", "target"], "struct<valid_from: timestamp, valid_to: timestamp>"
+    wanted = asked.join(intervals.select(*key).distinct(), "target").select(*key, "at", F.lit(None).cast(entry).alias("entry"), F.lit(True).alias("asked"))
+    listed_then = intervals.select(*key, F.col("valid_from").alias("at"), F.struct("valid_from", "valid_to").cast(entry).alias("entry"), F.lit(False).alias("asked"))
+    events = wanted.unionByName(listed_then).withColumn("day", F.to_date("at"))
+    before = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (events.groupBy(*key, "day").agg(F.max("entry").alias("entry"))
+                .select(*key, F.col("day").cast("timestamp").alias("at"), F.max("entry").over(before).alias("entry"), F.lit(False).alias("asked"), "day"))
+    so_far = Window.partitionBy(*key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = events.unionByName(openings).select(*key, "at", "asked", F.max("entry").over(so_far).alias("entry"))
+    holds = F.col("entry.valid_to").isNull() | (F.col("at") < F.col("entry.valid_to"))
+    return latest.where(F.col("asked") & F.col("entry").isNotNull() & holds).drop("asked")
+
+
 def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id", url: str = "url", fetched: str = "fetched_at") -> DataFrame:
     """(key, url, fetched, blocked, matches) for every capture.
 
@@ -62,9 +83,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id"
     """
     rows = captures.select(F.col(key).alias(key), F.col(url).alias(url), F.col(fetched).alias(fetched))
     asked = rows.where(F.col(fetched).isNotNull()).select(F.col(fetched).alias("at"), F.explode(targets(F.col(url))).alias("target")).distinct()
-    intervals = validity_intervals(entries)
-    active = (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
-    hits = asked.join(intervals, "target").where(active).select("target", "at", F.struct("list_name", "target", "valid_from").alias("match"))
+    hits = entries_in_force(asked, validity_intervals(entries)).select(
+        "target", "at", F.struct("list_name", "target", F.col("entry.valid_from").alias("valid_from")).alias("match"))
     found = (rows.select(url, fetched, F.explode(targets(F.col(url))).alias("target")).distinct()
              .join(hits.withColumnRenamed("at", fetched), ["target", fetched])
              .groupBy(url, fetched).agg(F.array_sort(F.collect_set("match")).alias("matches")))
