@@ -1,8 +1,8 @@
 """Web archives (WARC) of captured pages, and their index in global order.
 
 Each task writes archives of compressed records, and beside each archive a run:
-its captures sorted by URL key and time. Tasks then merge all runs, each for
-one range of keys, with a loser tree. The result lists the capture history of
+its captures sorted by URL key and time. Many runs are first merged in groups. Tasks then
+merge the runs that are left, each for one range of keys, with a loser tree. The result lists the capture history of
 every URL in order and tells where each record lies.
 """
 
@@ -13,6 +13,7 @@ import gzip
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,12 +27,14 @@ ARCHIVE_BYTES = 256 << 20
 LEAST_REVISITED_BYTES = 1000    # smaller payloads are stored again
 CAPTURES_PER_RANGE = 20_000
 CUTS_PER_RUN = 32
+MOST_RUNS = 256                 # that a task merges at a time, as a rule
 
 CAPTURE = pa.schema([("url_key", pa.string()), ("time", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
                      ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 CAPTURE_TYPES = "url_key string, time string, page_id long, url string, archive string, offset long, length long"
 RUN = pa.schema([("run", pa.string()), ("captures", pa.int64()),
                  ("cuts", pa.list_(pa.struct([("url_key", pa.string()), ("time", pa.string()), ("page_id", pa.int64())])))])
+RUN_TYPES = "run string, captures long, cuts array<struct<url_key: string, time: string, page_id: long>>"
 RECORD_TYPES = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
@@ -147,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str, fetched: Column | None = None)
                                                [{"url_key": c[0], "time": c[1], "page_id": c[2]} for c in captures[::step]]}], RUN)
 
     return stored(planned.select("page_id", "url", "payload", "digest", "url_key", "time", "refers_to").mapInArrow(
-        written, "run string, captures long, cuts array<struct<url_key: string, time: string, page_id: long>>"), "runs")
+        written, RUN_TYPES), "runs")
 
 
 def _run(path: str, low: tuple | None, high: tuple | None) -> Iterator[tuple]:
@@ -166,10 +169,37 @@ def _run(path: str, low: tuple | None, high: tuple | None) -> Iterator[tuple]:
                     yield row
 
 
+def _batches(captures: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while rows := list(islice(captures, 5000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CAPTURE)], schema=CAPTURE)
+
+
+def fewer_runs(runs: DataFrame) -> DataFrame:
+    """At most ``MOST_RUNS`` runs with the same captures. Each pass merges groups of about half as many
+    into one run each, so the passes grow with the logarithm of the number of runs."""
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = [run for batch in batches for run in batch.to_pylist()]
+        if not group:
+            return
+        total = sum(run["captures"] for run in group)
+        path, cuts, at, step = f"{group[0]['run'].rsplit('/', 1)[0]}/{uuid.uuid4().hex}.run", [], 0, max(1, total // CUTS_PER_RUN)
+        system, name = file_system(path)
+        with system.open_output_stream(name) as out, pq.ParquetWriter(out, CAPTURE) as file:
+            for batch in _batches(iter(LoserTree([_run(run["run"], None, None) for run in group]))):
+                file.write_batch(batch)
+                cuts += batch.select(["url_key", "time", "page_id"]).take(pa.array(range(-at % step, len(batch), step), pa.int64())).to_pylist()
+                at += len(batch)
+        yield pa.RecordBatch.from_pylist([{"run": path, "captures": total, "cuts": cuts}], RUN)
+
+    while (count := runs.count()) > MOST_RUNS:
+        runs = stored(runs.select("run", "captures").repartition(-(-2 * count // MOST_RUNS), "run").mapInArrow(merged, RUN_TYPES), "runs")
+    return runs
+
+
 def merged_index(runs: DataFrame) -> DataFrame:
     """All captures in order by URL key, time and page id, over the partitions and
     within them. The driver sees a few keys of each run, from which it cuts the ranges."""
-    listed = runs.collect()
+    listed = fewer_runs(runs).collect()
     keys = sorted(tuple(cut) for run in listed for cut in run.cuts)
     count = max(1, -(-sum(run.captures for run in listed) // CAPTURES_PER_RANGE))
     cuts = sorted({keys[len(keys) * i // count] for i in range(1, count)}) if keys else []
@@ -179,14 +209,7 @@ def merged_index(runs: DataFrame) -> DataFrame:
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch.column(0).to_pylist():
-                rows: list[tuple] = []
-                for row in LoserTree([_run(path, *ranges[number]) for path in paths]):
-                    rows.append(row)
-                    if len(rows) == 5000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CAPTURE)], schema=CAPTURE)
-                        rows = []
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CAPTURE)], schema=CAPTURE)
+                yield from _batches(iter(LoserTree([_run(path, *ranges[number]) for path in paths])))
 
     return runs.sparkSession.range(0, len(ranges), 1, len(ranges)).mapInArrow(merged, CAPTURE_TYPES)
 
