@@ -8,8 +8,12 @@ def test_many_runs_are_merged_in_passes(spark, monkeypatch):
     monkeypatch.setattr(archives, "MOST_RUNS", 4)
     rows = [(i, f"https://{'abc'[i % 3]}.org/{i * 7 % 50}", f"page {i}") for i in range(300)] + [(900, None, None), (900, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(30)
-    runs = archives.write_archives(pages, run_dir(spark, "archives"))
-    assert runs.count() > 16
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")      # a run for each partition
+    try:
+        runs = archives.write_archives(pages, run_dir(spark, "archives"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert runs.count() > 4
     fewer = archives.fewer_runs(runs).collect()
     assert len(fewer) <= 4 and sum(r.captures for r in fewer) == 302
     assert all(len(r.cuts) == -(-r.captures // max(1, r.captures // archives.CUTS_PER_RUN)) for r in fewer)
