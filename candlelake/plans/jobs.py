@@ -17,7 +17,7 @@ from candlelake.operators import (audit, backfill, backtest, candles, feeds, for
 from candlelake.operators.series import series_positions
 from candlelake.plans import reports, routing, track_record
 from candlelake.session import configure
-from candlelake.sources.tables import read_table
+from candlelake.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -644,8 +644,8 @@ def stream_silver(spark, folder):
     from candlelake.sources import lake
     from candlelake.streaming import lake_stream
     root = _stream_root(spark)
-    lake_stream.stream_silver(spark, folder, root, f"{root}/_checkpoints/silver",
-                              file_glob="kline_envelopes.parquet").awaitTermination()
+    lake_stream.stream_silver(spark, table_path(folder, "kline_envelopes"), root,
+                              f"{root}/_checkpoints/silver").awaitTermination()
     return candles.silver_view(lake.read_silver(spark, lake.table_path(root, "market_candles")))
 
 
@@ -749,7 +749,6 @@ def source_klines(spark, folder):
     """Recent klines for every recorded series, read through the exchange
     source (replaying recorded responses) and decoded into kline fields."""
     from candlelake.sources import exchange
-    from candlelake.sources.tables import table_path
     exchange.register(spark)
     symbols, intervals = _recorded_series(spark, folder, "/api/v3/klines")
     raw = (spark.read.format("exchange").option("endpoint", "/api/v3/klines")
@@ -762,7 +761,6 @@ def source_market_feeds(spark, folder):
     """24-hour tickers, recent trades and exchange info as raw JSON rows,
     read through the exchange source (replaying recorded responses)."""
     from candlelake.sources import exchange
-    from candlelake.sources.tables import table_path
     exchange.register(spark)
     out = None
     for endpoint in ("/api/v3/ticker/24hr", "/api/v3/trades", "/api/v3/exchangeInfo"):

@@ -21,20 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from candlelake import config, schemas
 from candlelake.operators import candles, metrics, portfolio, quality
 from candlelake.sources import lake
+from candlelake.sources.tables import stream_parquet
 
 
 def envelope_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                     file_glob: str | None = None) -> DataFrame:
-    """Landed envelopes as a file stream (Parquet files in the ``source`` folder,
-    optionally only those matching ``file_glob``)."""
-    batch_reader = spark.read if file_glob is None else spark.read.option("pathGlobFilter", file_glob)
-    schema = batch_reader.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    """Landed envelopes as a file stream (see :func:`candlelake.sources.tables.stream_parquet`)."""
+    return stream_parquet(spark, source, files_per_batch, file_glob)
 
 
 def _partition_filter(keys: list[tuple[str, str]]):

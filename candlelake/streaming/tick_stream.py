@@ -17,20 +17,13 @@ from candlelake import schemas
 from candlelake.functions.columns import bucket_start
 from candlelake.operators.candles import kept_trades, resample_ticks
 from candlelake.sources import lake, versions
+from candlelake.sources.tables import stream_parquet
 
 
 def trade_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                  file_glob: str | None = None) -> DataFrame:
-    """Trades as a file stream (Parquet files in the ``source`` folder,
-    optionally only those matching ``file_glob``)."""
-    batch_reader = spark.read if file_glob is None else spark.read.option("pathGlobFilter", file_glob)
-    schema = batch_reader.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    """Trades as a file stream (see :func:`candlelake.sources.tables.stream_parquet`)."""
+    return stream_parquet(spark, source, files_per_batch, file_glob)
 
 
 def revised_days(spark: SparkSession, batch: DataFrame, ledger_path: str, seconds: int) -> tuple[DataFrame, DataFrame, list] | None:
