@@ -655,8 +655,8 @@ def stream_gold(spark, folder):
     from candlelake.sources import lake
     from candlelake.streaming import lake_stream
     root = _stream_root(spark)
-    lake_stream.stream_gold(spark, folder, root, f"{root}/_checkpoints/gold", _t(spark, folder, "positions"),
-                            file_glob="kline_envelopes.parquet").awaitTermination()
+    lake_stream.stream_gold(spark, table_path(folder, "kline_envelopes"), root, f"{root}/_checkpoints/gold",
+                            _t(spark, folder, "positions")).awaitTermination()
     return lake.read_or_default(spark, lake.table_path(root, "asset_daily_metrics"), schema=schemas.DAILY) \
         .select(*metrics.DAILY_COLUMNS)
 

@@ -46,6 +46,7 @@ def tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job, columns, expected", [
     ("stream_silver", ("symbol", "close"), [("AUSDT", 11.0), ("AUSDT", 11.0)]),
+    ("stream_gold", ("symbol", "volume"), [("AUSDT", 5.0), ("AUSDT", 5.0)]),
 ])
 def test_streams_read_every_part_file(spark, tables, job, columns, expected):
     assert sorted(map(tuple, getattr(jobs, job)(spark, tables).select(*columns).collect())) == expected
