@@ -666,9 +666,8 @@ def stream_quality(spark, folder):
     from candlelake.sources import lake
     from candlelake.streaming import lake_stream
     root = _stream_root(spark)
-    lake_stream.stream_quality(spark, folder, root, f"{root}/_checkpoints/quality",
-                               _t(spark, folder, "instruments"), config.DEFAULT_AS_OF,
-                               file_glob="kline_envelopes.parquet").awaitTermination()
+    lake_stream.stream_quality(spark, table_path(folder, "kline_envelopes"), root, f"{root}/_checkpoints/quality",
+                               _t(spark, folder, "instruments"), config.DEFAULT_AS_OF).awaitTermination()
     return lake.read_or_default(spark, lake.table_path(root, "data_quality_breaks")).select(*quality.BREAK_COLUMNS)
 
 
