@@ -675,8 +675,8 @@ def stream_tick_candles(spark, folder):
     """One-minute candles maintained from the trade stream; the table after the last batch."""
     from candlelake.streaming import tick_stream
     root = _stream_root(spark)
-    tick_stream.stream_tick_candles(spark, folder, root, f"{root}/_checkpoints/ticks",
-                                    file_glob="trades.parquet").awaitTermination()
+    tick_stream.stream_tick_candles(spark, table_path(folder, "trades"), root,
+                                    f"{root}/_checkpoints/ticks").awaitTermination()
     return tick_stream.read_candles(spark, root).select(*candles.CANDLE_COLUMNS)
 
 

@@ -48,6 +48,7 @@ def tables(spark, tmp_path_factory):
     ("stream_silver", ("symbol", "close"), [("AUSDT", 11.0), ("AUSDT", 11.0)]),
     ("stream_gold", ("symbol", "volume"), [("AUSDT", 5.0), ("AUSDT", 5.0)]),
     ("stream_quality", ("check_name", "symbol"), [("missing_asset_reference", "BUSDT"), ("stale_price", "AUSDT")]),
+    ("stream_tick_candles", ("close", "trade_count"), [(10.0, 1), (99.0, 1)]),
 ])
 def test_streams_read_every_part_file(spark, tables, job, columns, expected):
     assert sorted(map(tuple, getattr(jobs, job)(spark, tables).select(*columns).collect())) == expected
