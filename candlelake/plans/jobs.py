@@ -686,7 +686,7 @@ def stream_tick_candles_late(spark, folder):
     from candlelake.streaming import tick_stream
     root = _stream_root(spark)
     for step, only in (("on_time", tick_stream.on_time()), ("late", ~tick_stream.on_time())):
-        tick_stream.stream_tick_candles(spark, folder, root, f"{root}/_checkpoints/{step}", file_glob="trades.parquet",
+        tick_stream.stream_tick_candles(spark, table_path(folder, "trades"), root, f"{root}/_checkpoints/{step}",
                                         only=only).awaitTermination()
     return tick_stream.read_candles(spark, root).select(*candles.CANDLE_COLUMNS, "late_trades")
 
