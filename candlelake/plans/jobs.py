@@ -696,8 +696,8 @@ def stream_band_breaches(spark, folder):
     from candlelake.streaming import band_stream
     root = _stream_root(spark)
     bands = forecast_band(spark, folder).checkpoint()
-    band_stream.stream_band_breaches(spark, folder, bands, root, f"{root}/_checkpoints/bands",
-                                     file_glob="trades.parquet").awaitTermination()
+    band_stream.stream_band_breaches(spark, table_path(folder, "trades"), bands, root,
+                                     f"{root}/_checkpoints/bands").awaitTermination()
     return band_stream.read_alerts(spark, root)
 
 

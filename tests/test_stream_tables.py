@@ -50,6 +50,7 @@ def tables(spark, tmp_path_factory):
     ("stream_quality", ("check_name", "symbol"), [("missing_asset_reference", "BUSDT"), ("stale_price", "AUSDT")]),
     ("stream_tick_candles", ("close", "trade_count"), [(10.0, 1), (99.0, 1)]),
     ("stream_tick_candles_late", ("close", "late_trades"), [(10.0, 0), (99.0, 1)]),
+    ("stream_band_breaches", ("trade_id", "side", "breaches"), [(2, "above", 1)]),
 ])
 def test_streams_read_every_part_file(spark, tables, job, columns, expected):
     assert sorted(map(tuple, getattr(jobs, job)(spark, tables).select(*columns).collect())) == expected
