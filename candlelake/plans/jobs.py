@@ -734,10 +734,19 @@ def trained_forecasts(spark, folder, cut_off="2026-04-15 00:00:00"):
 
 # Exchange sources ----------------------------------------------------------------
 
-def _recorded_series(spark, folder, endpoint):
+def _recording(spark, folder) -> str:
+    """Recorded responses stored for replay."""
+    from candlelake.session import run_dir
+    from candlelake.sources import exchange
+    responses = _t(spark, folder, "feed_responses")
+    path = run_dir(spark, "recording")
+    exchange.store_recording(responses, path)
+    return path
+
+
+def _recorded_series(spark, recording, endpoint):
     """Series present among recorded responses (bounded by the number of series)."""
-    from pyspark.sql import functions as F
-    rows = _t(spark, folder, "feed_responses").where(F.col("endpoint") == endpoint) \
+    rows = spark.read.parquet(recording).where(F.col("endpoint") == endpoint) \
         .select("symbol", "interval").distinct().collect()
     symbols = sorted({r["symbol"] for r in rows if r["symbol"]})
     intervals = sorted({r["interval"] for r in rows if r["interval"]})
@@ -749,10 +758,11 @@ def source_klines(spark, folder):
     source (replaying recorded responses) and decoded into kline fields."""
     from candlelake.sources import exchange
     exchange.register(spark)
-    symbols, intervals = _recorded_series(spark, folder, "/api/v3/klines")
+    recording = _recording(spark, folder)
+    symbols, intervals = _recorded_series(spark, recording, "/api/v3/klines")
     raw = (spark.read.format("exchange").option("endpoint", "/api/v3/klines")
            .option("symbols", ",".join(symbols)).option("intervals", ",".join(intervals))
-           .option("transport", "replay").option("replay", table_path(folder, "feed_responses")).load())
+           .option("transport", "replay").option("replay", recording).load())
     return feeds.decode_kline_responses(raw)
 
 
@@ -761,10 +771,11 @@ def source_market_feeds(spark, folder):
     read through the exchange source (replaying recorded responses)."""
     from candlelake.sources import exchange
     exchange.register(spark)
+    recording = _recording(spark, folder)
     out = None
     for endpoint in ("/api/v3/ticker/24hr", "/api/v3/trades", "/api/v3/exchangeInfo"):
-        symbols, _ = _recorded_series(spark, folder, endpoint)
+        symbols, _ = _recorded_series(spark, recording, endpoint)
         df = (spark.read.format("exchange").option("endpoint", endpoint).option("symbols", ",".join(symbols))
-              .option("transport", "replay").option("replay", table_path(folder, "feed_responses")).load())
+              .option("transport", "replay").option("replay", recording).load())
         out = df if out is None else out.unionByName(df)
     return out

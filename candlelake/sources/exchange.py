@@ -4,6 +4,8 @@
 symbol (ticker, trades), each in its own input partition, so many series
 are fetched in parallel. Rows are raw responses; decoding them into candles
 is a Spark projection (see :func:`candlelake.operators.feeds.decode_kline_responses`).
+A replay deals the requests over a fixed number of tasks, each of which reads the
+recorded responses to its own requests (see :func:`store_recording`).
 
 Options:
   endpoint   /api/v3/klines (default), /api/v3/ticker/24hr, /api/v3/trades or /api/v3/exchangeInfo
@@ -12,8 +14,8 @@ Options:
   limit      bars or trades per request, at most 1000 (the default)
   transport  "http" (default) or "replay"
   base_url   the exchange's REST root (http transport)
-  replay     Parquet file of recorded responses (replay transport): columns
-             endpoint, symbol, interval, requested_at, http_status, body
+  replay     Parquet file or folder of recorded responses (replay transport): columns
+             endpoint, symbol, interval, request_params, requested_at, http_status, body
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ import urllib.parse
 import urllib.request
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # Interval labels the kline endpoint accepts (case-sensitive: 1M is a month).
@@ -35,6 +38,9 @@ ENDPOINTS = ("/api/v3/klines", "/api/v3/ticker/24hr", "/api/v3/trades", "/api/v3
 MAX_LIMIT = 1000
 TIMEOUT_SECONDS = 30
 
+# Tasks of a replay. Each opens the recorded files once for all of its requests.
+REPLAY_TASKS = 32
+
 RESPONSE_SCHEMA = ("endpoint string, symbol string, interval string, request_params string, "
                    "requested_at timestamp, http_status int, body string")
 
@@ -52,6 +58,13 @@ class Request(InputPartition):
         self.endpoint, self.symbol, self.interval, self.params = endpoint, symbol, interval, params
 
 
+class Recorded(InputPartition):
+    """Requests to one endpoint that are answered from the recording together."""
+
+    def __init__(self, requests: list[Request]):
+        self.requests = requests
+
+
 class ExchangeDataSource(DataSource):
     @classmethod
     def name(cls) -> str:
@@ -86,6 +99,14 @@ class ExchangeReader(DataSourceReader):
             raise ValueError(f"invalid intervals {bad}; accepted: {KLINE_INTERVALS}")
 
     def partitions(self):
+        requests = self._requests()
+        if self.transport != "replay":
+            return requests
+        requests.sort(key=lambda r: (r.symbol or "", r.interval or ""))
+        each = max(1, -(-len(requests) // REPLAY_TASKS))
+        return [Recorded(requests[i:i + each]) for i in range(0, len(requests), each)]
+
+    def _requests(self) -> list[Request]:
         if self.endpoint == "/api/v3/klines":
             return [Request(self.endpoint, s, i, {"symbol": s, "interval": i, "limit": self.limit})
                     for s in self.symbols for i in self.intervals]
@@ -96,9 +117,9 @@ class ExchangeReader(DataSourceReader):
             return [Request(self.endpoint, s, None, {"symbol": s, "limit": self.limit}) for s in self.symbols]
         return [Request(self.endpoint, s, None, {"symbol": s}) for s in self.symbols]
 
-    def read(self, partition: Request):
-        if self.transport == "replay":
-            yield from self._replayed(partition)
+    def read(self, partition: Request | Recorded):
+        if isinstance(partition, Recorded):
+            yield from self._replayed(partition.requests)
         else:
             yield self._fetch(partition)
 
@@ -116,22 +137,47 @@ class ExchangeReader(DataSourceReader):
             status, body = 0, json.dumps({"error": str(err)})
         return (req.endpoint, req.symbol, req.interval, json.dumps(req.params), now, status, body)
 
-    def _replayed(self, req: Request):
-        """The latest usable recorded response to this request, or the latest
+    def _replayed(self, requests: list[Request]):
+        """For each request the latest usable recorded response, or the latest
         failed one where none is usable."""
         import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        # The reader leaves out the row groups of other endpoints and series.
-        asked = [("endpoint", "=", req.endpoint)] + [
-            (name, "=", value) for name, value in (("symbol", req.symbol), ("interval", req.interval)) if value is not None]
-        table = pq.read_table(self.replay, columns=["request_params", "requested_at", "http_status", "body"], filters=asked)
-        at = table.schema.get_field_index("requested_at")     # files may hold UTC times without a zone
-        rows = table.set_column(at, "requested_at", table["requested_at"].cast(pa.timestamp("us", "UTC"))).to_pylist()
-        if rows:
-            latest = max(rows, key=lambda r: (usable(r["http_status"], r["body"]), r["requested_at"]))
-            yield (req.endpoint, req.symbol, req.interval, latest["request_params"], latest["requested_at"],
-                   latest["http_status"], latest["body"])
+        import pyarrow.dataset as ds
+        from pyarrow import fs
+
+        # Requests to one endpoint all name the same columns. The bounds let the
+        # reader leave out the row groups of other series.
+        named = [name for name in ("symbol", "interval") if getattr(requests[0], name) is not None]
+        wanted = ds.field("endpoint") == requests[0].endpoint
+        for name in named:
+            values = sorted({getattr(r, name) for r in requests})
+            wanted &= (ds.field(name) >= values[0]) & (ds.field(name) <= values[-1]) & ds.field(name).isin(values)
+        system, path = fs.FileSystem.from_uri(self.replay) if ":/" in self.replay else (None, self.replay)
+        recorded = ds.dataset(path, filesystem=system, format="parquet", partitioning="hive")
+        columns = [*named, "request_params", "requested_at", "http_status", "body"]
+        latest: dict[tuple, tuple] = {}
+        for batch in recorded.to_batches(columns=columns, filter=wanted, batch_size=256, batch_readahead=2, fragment_readahead=1):
+            keys = zip(*(batch[name].to_pylist() for name in named)) if named else [()] * len(batch)
+            times = batch["requested_at"].cast(pa.timestamp("us", "UTC")).to_pylist()     # files may hold UTC times without a zone
+            for row, (key, at) in enumerate(zip(keys, times)):
+                good, newest, _ = latest.get(key, (False, None, None))
+                newer = key not in latest or (at is not None, at) > (newest is not None, newest)
+                if good and not newer:
+                    continue
+                params, status, body = (batch[name][row].as_py() for name in ("request_params", "http_status", "body"))
+                now = usable(status, body)
+                if now > good or (now == good and newer):
+                    latest[key] = now, at, (params, at, status, body)
+        for request in requests:
+            found = latest.get(tuple(getattr(request, name) for name in named))
+            if found:
+                yield (request.endpoint, request.symbol, request.interval, *found[2])
+
+
+def store_recording(responses: DataFrame, path: str) -> None:
+    """Store responses for replay, sorted by request and the newest first. Small row
+    groups let a task of the replay read little more than its own requests."""
+    order = ["endpoint", "symbol", "interval", F.desc("requested_at"), "response_id"]
+    responses.repartitionByRange(*order).sortWithinPartitions(*order).write.option("parquet.block.size", 4 << 20).parquet(path)
 
 
 def register(spark: SparkSession) -> None:

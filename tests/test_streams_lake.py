@@ -141,6 +141,20 @@ def test_exchange_source_prefers_usable_responses(spark, scratch_dir):
     assert {(r.symbol, r.http_status, r.body) for r in reader.load().collect()} == {("AUSDT", 200, '{"n": 1}'), ("BUSDT", 500, "")}
 
 
+def test_exchange_source_replays_many_series_in_few_tasks(spark, scratch_dir):
+    # Made-up responses: three of each of 300 symbols, the newest of them broken.
+    spark.range(900).selectExpr(
+        "id AS response_id", "'/api/v3/ticker/24hr' AS endpoint", "concat('S', id % 300) AS symbol", "CAST(NULL AS STRING) AS interval",
+        "'{}' AS request_params", "timestamp_seconds(id) AS requested_at", "200 AS http_status",
+        "if(id < 600, concat('[', id, ']'), '[') AS body").createOrReplaceTempView("made_up_responses")
+    exchange.store_recording(spark.table("made_up_responses"), f"{scratch_dir}/recording")
+    exchange.register(spark)
+    replayed = (spark.read.format("exchange").option("endpoint", "/api/v3/ticker/24hr").option("transport", "replay")
+                .option("symbols", ",".join(f"S{i}" for i in range(301))).option("replay", f"{scratch_dir}/recording").load())
+    assert replayed.rdd.getNumPartitions() <= exchange.REPLAY_TASKS
+    assert {(r.symbol, r.body) for r in replayed.collect()} == {(f"S{i}", f"[{300 + i}]") for i in range(300)}
+
+
 def test_exchange_source_rejects_too_large_a_limit():
     with pytest.raises(ValueError, match="limit"):
         exchange.ExchangeReader({"symbols": "AUSDT", "limit": "1001", "base_url": "https://exchange.example"})
