@@ -47,8 +47,11 @@ def _append(judged: DataFrame, table: str, partitions: tuple[str, ...]) -> int:
     """Append judged responses; bodies are kept of the unusable ones only."""
     landing = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
     rows = judged.withColumn("landing", landing).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    # A busy series is split over writer tasks by the id.
-    return versions.write(rows.repartitionByRange(*partitions, "fetch_id"), table, partitions, versions.APPEND)
+    # A busy series is split over writer tasks by the id. Their number is given, as adaptive execution
+    # goes by bytes and would leave the many small files to one task.
+    tasks = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = (*partitions, "fetch_id")
+    return versions.write(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), table, partitions, versions.APPEND)
 
 
 def land_snapshots(responses: DataFrame, lake_root: str) -> int:

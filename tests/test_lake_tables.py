@@ -99,3 +99,13 @@ def test_track_record_by_hand(spark):
     (row,) = track_record.track_record(table).collect()
     assert (row.symbol, row.n_forecasts, row.directional_accuracy, row.baseline_accuracy, row.avg_move, row.passed) == ("A", 1, 1.0, 0.0, 0.25, True)
     assert abs(row.mape - 0.2 / 3) < 1e-12 and abs(row.band_coverage - 2 / 3) < 1e-12 and abs(row.net_edge - 0.248) < 1e-12
+
+
+def test_small_responses_are_landed_by_several_tasks(spark, scratch_dir):
+    # Made-up responses: one ticker of each of 64 symbols.
+    responses = spark.range(64).selectExpr(
+        "id AS response_id", "'/api/v3/ticker/24hr' AS endpoint", "concat('S', id) AS symbol", "CAST(NULL AS STRING) AS interval",
+        "'{}' AS request_params", "timestamp'2026-01-05 01:00:00' AS requested_at", "200 AS http_status", "'{}' AS body")
+    assert landing.land_snapshots(responses, scratch_dir) == 64
+    tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in landing.read_snapshots(spark, scratch_dir).inputFiles()}
+    assert len(tasks) > 1
