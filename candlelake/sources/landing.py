@@ -16,11 +16,15 @@ from candlelake.sources import versions
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
-SNAPSHOT_FOLDER = "bronze/exchange/snapshots"
-SNAPSHOT_PARTITIONS = ("landing", "feed", "symbol", "date")
+# Symbols share a few folders for each date, and lie sorted in them. A folder for each
+# symbol and date would hold one small file for nearly every response.
+SYMBOL_GROUPS = 4
+
+SNAPSHOT_FOLDER = "bronze/exchange/grouped_snapshots"
+SNAPSHOT_PARTITIONS = ("landing", "feed", "symbol_group", "date")
 SNAPSHOTS = ("fetch_id bigint, endpoint string, ingestion_time_utc timestamp, request_params string, http_status int, "
              "response_count bigint, payload string, reason string, body string, "
-             "landing string, feed string, symbol string, date date")
+             "symbol string, landing string, feed string, symbol_group int, date date")
 
 KLINE_FOLDER = "bronze/exchange/kline_responses"
 KLINE_PARTITIONS = ("landing", "symbol", "interval", "date")
@@ -43,14 +47,14 @@ def _not_landed(responses: DataFrame, log: DataFrame | None) -> DataFrame:
     return once.join(seen, "response_id", "left_anti")
 
 
-def _append(judged: DataFrame, table: str, partitions: tuple[str, ...]) -> int:
-    """Append judged responses; bodies are kept of the unusable ones only."""
+def _append(judged: DataFrame, table: str, partitions: tuple[str, ...], series: tuple[str, ...]) -> int:
+    """Append judged responses, sorted by ``series`` in each folder; bodies are kept of the unusable ones only."""
     landing = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
     rows = judged.withColumn("landing", landing).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
     # A busy series is split over writer tasks by the id. Their number is given, as adaptive execution
     # goes by bytes and would leave the many small files to one task.
     tasks = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = (*partitions, "fetch_id")
+    order = (*partitions, *series, "fetch_id")
     return versions.write(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), table, partitions, versions.APPEND)
 
 
@@ -60,15 +64,16 @@ def land_snapshots(responses: DataFrame, lake_root: str) -> int:
     judged = feeds.classify_snapshots(_not_landed(responses, versions.read(spark, table, SNAPSHOTS)))
     feed = F.when(F.col("endpoint").endswith("/trades"), "trades").otherwise("ticker")
     rows = judged.withColumn("feed", feed).withColumn("date", F.to_date("ingestion_time_utc")) \
-        .withColumn("payload", F.when(F.col("reason").isNull(), F.col("payload")))
-    return _append(rows, table, SNAPSHOT_PARTITIONS)
+        .withColumn("payload", F.when(F.col("reason").isNull(), F.col("payload"))) \
+        .withColumn("symbol_group", F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_GROUPS)).cast("int"))
+    return _append(rows, table, SNAPSHOT_PARTITIONS, ("symbol",))
 
 
 def read_snapshots(spark: SparkSession, lake_root: str, landing: str = ACCEPTED) -> DataFrame:
     """Landed ticker and trades envelopes, or the quarantined responses with their reasons;
-    filters on feed, symbol and date prune folders."""
+    filters on feed and date prune folders, those on symbol skip row groups."""
     stored = versions.read(spark, f"{lake_root}/{SNAPSHOT_FOLDER}", SNAPSHOTS)
-    return (spark.createDataFrame([], SNAPSHOTS) if stored is None else stored).where(F.col("landing") == landing)
+    return (spark.createDataFrame([], SNAPSHOTS) if stored is None else stored).where(F.col("landing") == landing).drop("symbol_group")
 
 
 def land_klines(responses: DataFrame, lake_root: str) -> int:
@@ -76,7 +81,7 @@ def land_klines(responses: DataFrame, lake_root: str) -> int:
     spark, table = responses.sparkSession, f"{lake_root}/{KLINE_FOLDER}"
     judged = feeds.classify_klines(_not_landed(responses, versions.read(spark, table, KLINES)))
     rows = judged.select("*", "metadata.symbol", "metadata.interval", F.to_date("metadata.ingestion_time_utc").alias("date"))
-    return _append(rows, table, KLINE_PARTITIONS)
+    return _append(rows, table, KLINE_PARTITIONS, ())
 
 
 def read_klines(spark: SparkSession, lake_root: str, landing: str = ACCEPTED) -> DataFrame:

@@ -109,3 +109,16 @@ def test_small_responses_are_landed_by_several_tasks(spark, scratch_dir):
     assert landing.land_snapshots(responses, scratch_dir) == 64
     tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in landing.read_snapshots(spark, scratch_dir).inputFiles()}
     assert len(tasks) > 1
+
+
+
+def test_landed_responses_of_many_symbols_share_files(spark, scratch_dir):
+    # Made-up responses: one ticker and one kline response of each of 200 symbols on one day.
+    responses = spark.range(400).selectExpr(
+        "id AS response_id", "if(id < 200, '/api/v3/ticker/24hr', '/api/v3/klines') AS endpoint", "concat('S', id % 200) AS symbol",
+        "if(id < 200, NULL, '1h') AS interval", "'{}' AS request_params", "timestamp'2026-01-05 01:00:00' AS requested_at",
+        "200 AS http_status", "if(id < 200, '{}', '[]') AS body")
+    assert landing.land_snapshots(responses, scratch_dir) == 200
+    for landed in (landing.read_snapshots(spark, scratch_dir),):
+        assert landed.select("symbol").distinct().count() == 200
+        assert len(landed.inputFiles()) <= 20
