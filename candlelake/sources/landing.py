@@ -26,8 +26,8 @@ SNAPSHOTS = ("fetch_id bigint, endpoint string, ingestion_time_utc timestamp, re
              "response_count bigint, payload string, reason string, body string, "
              "symbol string, landing string, feed string, symbol_group int, date date")
 
-KLINE_FOLDER = "bronze/exchange/kline_responses"
-KLINE_PARTITIONS = ("landing", "symbol", "interval", "date")
+KLINE_FOLDER = "bronze/exchange/kline_responses_by_date"
+KLINE_PARTITIONS = ("landing", "date")
 KLINES = ("fetch_id bigint, landed_path string, metadata struct<source: string, endpoint: string, symbol: string, "
           "interval: string, ingestion_time_utc: timestamp, request_params: string, response_count: bigint>, "
           "data array<struct<open_time: bigint, open: string, high: string, low: string, close: string, "
@@ -77,11 +77,11 @@ def read_snapshots(spark: SparkSession, lake_root: str, landing: str = ACCEPTED)
 
 
 def land_klines(responses: DataFrame, lake_root: str) -> int:
-    """Append kline responses as envelopes by series and landing date; returns how many were new."""
+    """Append kline responses as envelopes by landing date and series; returns how many were new."""
     spark, table = responses.sparkSession, f"{lake_root}/{KLINE_FOLDER}"
     judged = feeds.classify_klines(_not_landed(responses, versions.read(spark, table, KLINES)))
     rows = judged.select("*", "metadata.symbol", "metadata.interval", F.to_date("metadata.ingestion_time_utc").alias("date"))
-    return _append(rows, table, KLINE_PARTITIONS, ())
+    return _append(rows, table, KLINE_PARTITIONS, ("symbol", "interval"))
 
 
 def read_klines(spark: SparkSession, lake_root: str, landing: str = ACCEPTED) -> DataFrame:

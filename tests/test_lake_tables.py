@@ -118,7 +118,7 @@ def test_landed_responses_of_many_symbols_share_files(spark, scratch_dir):
         "id AS response_id", "if(id < 200, '/api/v3/ticker/24hr', '/api/v3/klines') AS endpoint", "concat('S', id % 200) AS symbol",
         "if(id < 200, NULL, '1h') AS interval", "'{}' AS request_params", "timestamp'2026-01-05 01:00:00' AS requested_at",
         "200 AS http_status", "if(id < 200, '{}', '[]') AS body")
-    assert landing.land_snapshots(responses, scratch_dir) == 200
-    for landed in (landing.read_snapshots(spark, scratch_dir),):
+    assert landing.land_snapshots(responses, scratch_dir) == landing.land_klines(responses, scratch_dir) == 200
+    for landed in (landing.read_snapshots(spark, scratch_dir), landing.read_klines(spark, scratch_dir)):
         assert landed.select("symbol").distinct().count() == 200
         assert len(landed.inputFiles()) <= 20
