@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.inputs import corpus_table
-from candlelake.llm.vocabulary import WordTable, tokenizer_file
+from candlelake.llm.vocabulary import WordTable, id_bytes, tokenizer_file
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
@@ -36,9 +36,9 @@ def piece_table(model: sentencepiece.SentencePieceProcessor) -> WordTable:
         raise ValueError("pieces of this model reach over spaces, so its words can't be segmented one by one")
     lone = model.encode(MARK + "a")[:-1] or [model.piece_to_id(MARK)]
 
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> list[bytes]:
         # The library puts the missing marker before each word, but not before nothing.
-        return [ids if word else lone for word, ids in zip(words, model.encode(words, num_threads=1))]
+        return id_bytes(ids if word else lone for word, ids in zip(words, model.encode(words, num_threads=1)))
 
     return WordTable(marked_words, encode)
 

@@ -12,9 +12,13 @@ array operations, one per selector.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlelake.llm.inputs import corpus_table, file_system, stored
-from candlelake.llm.vocabulary import WordTable, tokenizer_file
+from candlelake.llm.vocabulary import WordTable, id_bytes, tokenizer_file
 from candlelake.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -34,6 +38,23 @@ MAGIC = b"IDS8"
 # after the last marks an escape: the next word is one id of up to 64 bits.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 ESCAPE = len(COUNTS)
+LIMITS = np.array([1 << (60 // count) for count in COUNTS], np.uint64)
+
+# How a tokenizer must treat a text so that its words can be cut into lower-case parts.
+NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+SPLITTER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+
+# Texts of only these Latin and Cyrillic letters, digits, marks and spaces are cut. None of
+# the characters combines with a neighbour, and each has one lower-case form wherever it stands.
+PLAIN = re.compile("[\t\n\r -~\xa0¡-©«-±´-¸»¿-įı-ſЀ-ҁ‐-‧‰-⁞]*")
+LETTERS = "a-zµß-öø-ſЀ-ҁ"
+PART = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[0-9]|[^\t\n\r \xa00-9{LETTERS}]+")
+
+# Distinct parts that one Python worker remembers at a time.
+REMEMBERED_PARTS = 350_000
 
 BLOCK_IDS = 1 << 17
 FILE_BYTES = 64 << 20
@@ -45,12 +66,14 @@ def pack(ids: np.ndarray) -> np.ndarray:
     """The words of a list of uint64 ids: each takes as many ids as fit."""
     size = len(ids)
     best = np.full(size, ESCAPE, np.int8)
+    needed = np.searchsorted(LIMITS, ids, "right").astype(np.int8)     # the first selector whose part holds an id
+    most, reach = needed, 1
     for selector in range(ESCAPE - 1, -1, -1):
-        count = COUNTS[selector]
-        if count > size:
+        if COUNTS[selector] > size:
             break
-        large = np.concatenate([[0], np.cumsum(ids >> np.uint64(60 // count) != 0)])
-        fits = np.flatnonzero(large[count:] == large[:-count])
+        while reach < COUNTS[selector]:     # ``most`` is the greatest need of ``reach`` ids in a row
+            most, reach = np.maximum(most[:-1], needed[reach:]), reach + 1
+        fits = np.flatnonzero(most <= selector)
         if not len(fits):
             break
         best[fits] = selector
@@ -65,12 +88,13 @@ def pack(ids: np.ndarray) -> np.ndarray:
     words = np.zeros(len(starts) + int((chosen == ESCAPE).sum()), np.uint64)
     for selector in np.unique(chosen):
         rows = chosen == selector
-        words[places[rows]] = np.uint64(selector) << np.uint64(60)
+        first, packed = starts[rows], np.uint64(selector) << np.uint64(60)
         if selector == ESCAPE:
-            words[places[rows] + 1] = ids[starts[rows]]
-            continue
-        for slot in range(COUNTS[selector]):
-            words[places[rows]] |= ids[starts[rows] + slot] << np.uint64(slot * (60 // COUNTS[selector]))
+            words[places[rows] + 1] = ids[first]
+        else:
+            for slot in range(COUNTS[selector]):
+                packed = packed | ids[first + slot] << np.uint64(slot * (60 // COUNTS[selector]))
+        words[places[rows]] = packed
     return words
 
 
@@ -95,8 +119,9 @@ def unpack(words: np.ndarray) -> np.ndarray:
             ids[starts[rows]] = words[places[rows] + 1]
             continue
         width = 60 // COUNTS[selector]
+        first, packed = starts[rows], words[places[rows]]
         for slot in range(COUNTS[selector]):
-            ids[starts[rows] + slot] = (words[places[rows]] >> np.uint64(slot * width)) & np.uint64((1 << width) - 1)
+            ids[first + slot] = (packed >> np.uint64(slot * width)) & np.uint64((1 << width) - 1)
     return ids
 
 
@@ -108,11 +133,65 @@ def _block(keys: list[int | None], coded: list[bytes]) -> bytes:
                      lengths.astype("<i8").tobytes(), words.astype("<u8").tobytes()])
 
 
-def word_table(path: str) -> WordTable:
-    """Ids of a tokenizer that drops white space, so words are coded one by one."""
+def byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return dict(zip([*printed, *sorted(set(range(256)).difference(printed))], [*printed, *range(256, 512)]))
+
+
+class PartTable(dict):
+    """Ids of the lower-case parts that a tokenizer finds in texts, each coded once.
+
+    Parts repeat far more often than words with their capitals and punctuation, and go
+    straight to the tokenizer's model. Words that are not plain stay whole, for the tokenizer,
+    after a space that it drops.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, byte_letters()
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= REMEMBERED_PARTS:
+            self.clear()
+        if part[0] == " ":
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        else:
+            spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        self[part] = coded = array("I", ids).tobytes()
+        return coded
+
+    def plain(self, text: str) -> bool:
+        return PLAIN.fullmatch(text) is not None and not any(token in text for token in self.added)
+
+    def parts(self, text: str) -> list[str]:
+        if self.plain(text):
+            return PART.findall(text.lower())
+        return [part for word in words(text) for part in (PART.findall(word.lower()) if self.plain(word) else [" " + word])]
+
+    def code(self, texts: list[str]) -> list[bytes]:
+        return [b"".join(map(self.__getitem__, self.parts(text))) for text in texts]
+
+
+def words(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
+
+
+def word_table(path: str) -> WordTable | PartTable:
+    """Ids of a tokenizer that drops white space, so words are coded one by one, or
+    part by part where its settings are those that ``PART`` follows. A Python worker
+    keeps the table for its next tasks, until the file changes."""
+    return _loaded_table(path, os.stat(path).st_mtime_ns)
+
+
+@lru_cache(maxsize=1)
+def _loaded_table(path: str, changed: int) -> WordTable | PartTable:
     tokenizer = Tokenizer.from_file(path)
-    return WordTable(lambda text: text.replace("\n", " ").split(" "),
-                     lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+    steps = [json.loads(step.__getstate__()) if step else None for step in (tokenizer.normalizer, tokenizer.pre_tokenizer)]
+    if steps == [NORMALIZER, SPLITTER]:
+        return PartTable(tokenizer)
+    return WordTable(words, lambda new: id_bytes(e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)))
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, text: str = "text", key: str = "doc_id") -> DataFrame:

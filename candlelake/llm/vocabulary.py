@@ -8,7 +8,7 @@ once gives the same ids at a fraction of the time.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -27,10 +27,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def id_bytes(lists: Iterable[list[int]]) -> list[bytes]:
+    """Each list of ids as bytes of little-endian 32-bit integers."""
+    return [np.array(ids, "<u4").tobytes() for ids in lists]
+
+
 class WordTable:
-    """Ids of distinct words, as bytes of little-endian 32-bit integers."""
+    """Ids of distinct words, as ``id_bytes``."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]]) -> None:
         self.split, self.encode, self.ids = split, encode, {}
 
     def code(self, texts: list[str]) -> list[bytes]:
@@ -42,6 +47,6 @@ class WordTable:
             new = list(set().union(*split))
         for start in range(0, len(new), WORDS_AT_ONCE):
             part = new[start:start + WORDS_AT_ONCE]
-            self.ids.update(zip(part, (np.array(ids, "<u4").tobytes() for ids in self.encode(part))))
+            self.ids.update(zip(part, self.encode(part)))
         known = self.ids.__getitem__
         return [b"".join(map(known, words)) for words in split]

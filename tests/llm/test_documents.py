@@ -67,6 +67,21 @@ def test_token_files_equal_the_library(spark):
         start += len(ids)
 
 
+def test_parts_of_texts_get_the_ids_of_whole_texts():
+    """Characters beside each other as no real text has them, made up for the test."""
+    from tokenizers import Tokenizer
+    path = tokenizer_file(token_files.TOKENIZER)
+    tokenizer, draw = Tokenizer.from_file(path), random.Random(8)
+    letters = [chr(c) for c in range(0x2100)] + ["'s", "'LL", "İ", "J\u030c", "<|endoftext|>", " ", "the"] * 40
+    texts = ["".join(draw.choices(letters, k=12)) for _ in range(3000)]
+    texts += ["".join(draw.choices([x for x in letters if token_files.PLAIN.fullmatch(x)], k=12)) for _ in range(3000)]
+    table = token_files.word_table(path)
+    coded = [memoryview(ids).cast("I").tolist() for ids in table.code(texts)]
+    assert coded == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert "the" in table and "The" not in table     # one entry for every way to write a word
+    assert token_files.word_table(path) is table
+
+
 def test_toxic_sentences_are_located(spark):
     draw = random.Random(4)
     calm, harsh = [f"calm{i}" for i in range(60)], [f"harsh{i}" for i in range(8)]
