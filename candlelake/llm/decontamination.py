@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.inputs import as_one_column, corpus_table, stored
-from candlelake.llm.shingles import SHINGLE_WORDS, code_lists, shingles, word_codes
+from candlelake.llm.shingles import SHINGLE_WORDS, WordCodes, code_lists, shingles
 
 COVERED = 0.8
 
@@ -81,54 +81,75 @@ def tiles(item: np.ndarray, text: np.ndarray, least: int = SHINGLE_WORDS) -> lis
     return found
 
 
-def _known_seeds(codes: Column, bits: np.ndarray) -> Column:
+def _seeds(codes: np.ndarray) -> np.ndarray:
+    return shingles(codes) if len(codes) >= SHINGLE_WORDS else np.empty(0, np.uint64)
+
+
+# A task has a Python process, with its own table of words, for every function in a row. So each
+# function below takes texts, not the codes of another one. Those whose results are filtered count
+# as nondeterministic, as Spark would otherwise call them once for the filter and once more for the result.
+
+
+def _known_seeds(text: Column, bits: np.ndarray) -> Column:
+    """The distinct seeds of each text that the table ``bits`` knows."""
     @F.arrow_udf("array<bigint>")
     def known(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = WordCodes()
         for batch in batches:
             rows = []
-            for row in code_lists(batch):
-                seeds = shingles(row) if len(row) >= SHINGLE_WORDS else np.empty(0, np.uint64)
+            for seeds in (_seeds(words.of(t)) for t in batch.to_pylist()):
                 slot = (seeds % np.uint64(SEED_BITS)).astype(np.intp)
                 rows.append(np.unique(seeds[(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1]).view(np.int64))
             yield pa.array(rows, pa.list_(pa.int64()))
-    return known(codes)
+    return known.asNondeterministic()(text)
 
 
-def _item_seeds(codes: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def seeds(batch: pa.Array) -> pa.Array:
-        return pa.array([shingles(c).view(np.int64) if len(c) >= SHINGLE_WORDS else [] for c in code_lists(batch)], pa.list_(pa.int64()))
-    return seeds(codes)
+def _coded_items(text: Column) -> Column:
+    """The word codes of each item and its seeds in order."""
+    @F.arrow_udf("struct<codes: array<bigint>, seeds: array<bigint>>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = WordCodes()
+        for batch in batches:
+            codes = [words.of(t) for t in batch.to_pylist()]
+            lists = [pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64())) for rows in (codes, map(_seeds, codes))]
+            yield pa.StructArray.from_arrays(lists, ["codes", "seeds"])
+    return coded(text)
+
+
+def _tiled(item: Column, text: Column) -> Column:
+    """The tiles of each item, given by its word codes, and text."""
+    @F.arrow_udf("array<struct<item_start: int, text_start: int, words: int>>")
+    def tiled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("item_start", pa.int32()), ("text_start", pa.int32()), ("words", pa.int32())]))
+        words = WordCodes()
+        for items, texts in batches:
+            yield pa.array([[dict(zip(("item_start", "text_start", "words"), t)) for t in tiles(codes, words.of(whole))]
+                            for codes, whole in zip(code_lists(items), texts.to_pylist())], kind)
+    return tiled.asNondeterministic()(item, text)
 
 
 def _searched(documents: DataFrame, benchmark: DataFrame, text: str, item_text: str) -> tuple[DataFrame, DataFrame]:
     """Documents with ``seeds``, those they may share with an item; and the
     stored items (item, codes, seeds)."""
-    items = stored(benchmark.select(F.struct(*[benchmark[f"`{c}`"] for c in benchmark.columns]).alias("item"), word_codes(benchmark[item_text]).alias("codes"))
-                   .withColumn("seeds", _item_seeds(F.col("codes"))).withColumn("number", F.monotonically_increasing_id()), "items")
+    items = stored(benchmark.select(F.struct(*[benchmark[f"`{c}`"] for c in benchmark.columns]).alias("item"), _coded_items(benchmark[item_text]).alias("coded"))
+                   .select("item", "coded.codes", "coded.seeds", F.monotonically_increasing_id().alias("number")), "items")
     used = items.select(F.explode("seeds").alias("seed")).select(F.pmod("seed", F.lit(SEED_BITS)).cast("int").alias("slot")).distinct().toPandas()["slot"]
     flags = np.zeros(SEED_BITS, bool)
     flags[used.to_numpy(np.intp)] = True
-    return documents.withColumn("seeds", _known_seeds(word_codes(documents[text]), np.packbits(flags))), items
+    return documents.withColumn("seeds", _known_seeds(documents[text], np.packbits(flags))), items
 
 
 def _leaks(suspects: DataFrame, items: DataFrame, text: str, covered: float) -> DataFrame:
     """(row, item, coverage, tiles) for the stored suspects and the items they leak."""
-    @F.arrow_udf("array<struct<item_start: int, text_start: int, words: int>>")
-    def tiled(item: pa.Array, codes: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("item_start", pa.int32()), ("text_start", pa.int32()), ("words", pa.int32())]))
-        return pa.array([[dict(zip(("item_start", "text_start", "words"), t)) for t in tiles(a, b)]
-                         for a, b in zip(code_lists(item), code_lists(codes))], kind)
-
     seeds = items.select("number", F.size("codes").alias("words"), F.explode("seeds").alias("seed"))
     # No tile lies outside the seeds, so items with too few of them are settled here.
     pairs = (suspects.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").groupBy("row", "number")
              .agg(F.count("*").alias("shared"), F.first("words").alias("words"))
              .where(F.col("shared") * SHINGLE_WORDS >= F.lit(covered) * F.col("words")).select("row", "number"))
-    both = (pairs.join(suspects.select("row", word_codes(F.col(text)).alias("text_codes")), "row")
+    both = (pairs.join(suspects.select("row", F.col(text).alias("whole")), "row")
             .join(items.select("number", "item", "codes"), "number"))
     share = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["words"]) / F.size("codes")
-    return (both.withColumn("tiles", tiled("codes", "text_codes")).withColumn("coverage", share)
+    return (both.withColumn("tiles", _tiled(F.col("codes"), F.col("whole"))).withColumn("coverage", share)
             .where(F.col("coverage") >= covered).select("row", "item", "coverage", "tiles"))
 
 

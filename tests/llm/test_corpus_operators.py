@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from candlelake.llm import archives, decontamination, near_duplicates, page_text, token_files, url_filters
+from candlelake.llm.inputs import stored
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -82,6 +83,21 @@ def test_leaked_items_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(documents, items).collect()) == [2, 3]
 
 
+def test_no_task_needs_two_python_processes_to_find_leaks(spark, monkeypatch, capsys):
+    plans = []
+
+    def planned(rows, label):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return stored(rows, label)
+
+    monkeypatch.setattr(decontamination, "stored", planned)
+    rows = spark.createDataFrame([(1, " ".join(WORDS[:30]))], "doc_id long, text string")
+    leaks = planned(decontamination.leaked_items(rows, rows), "leaks")
+    assert leaks.count() == 1
+    assert [plan.count("EvalPython") for plan in plans] == [1, 1, 1]     # items, suspects, leaks
+
+
 def test_listed_paths_match_in_their_case(spark):
     time = datetime(2026, 1, 2)
     captures = spark.createDataFrame([(1, "https://Example.com/Story", time), (2, "https://example.com/story", time),
